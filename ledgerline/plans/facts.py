@@ -91,8 +91,11 @@ def customer_year_totals(t: SalesTables) -> DataFrame:
     Equal to summing ``sales_lines`` by ``(custid, year)``, but lines are first
     totalled per order and orders per customer-year, so the customer join sees
     at most one row per customer and year.  Columns: ``custid``,
-    ``companyname``, ``country``, ``year``, ``net``.
+    ``companyname``, ``country``, ``year``, ``net``.  When the bundle carries
+    a precomputed copy (``t.customer_year``) that copy is used.
     """
+    if getattr(t, "customer_year", None) is not None:
+        return t.customer_year
     per_order = order_totals(t.order_details)
     orders = t.sales_orders.select("orderid", "custid", F.year("orderdate").alias("year"))
     per_year = per_order.join(orders, "orderid").groupBy("custid", "year").agg(F.sum("net").alias("net"))

@@ -33,7 +33,14 @@ AMOUNTS = ("freight_value", "order_value", "billable_value")
 
 def orders_report_exact(t: SalesTables) -> DataFrame:
     """The orders report with its three amounts still exact decimals."""
-    grouped = billable_totals(billed_orders(t), REPORT_GROUP, charge="freight", amount="net")
+    return orders_report_from_billed(billed_orders(t))
+
+
+def orders_report_from_billed(billed: DataFrame) -> DataFrame:
+    """The orders report (exact amounts) from rows holding the nine group values
+    with a ``freight`` and a ``net``: single orders, or partial group totals
+    whose freight is already a maximum and net already a sum."""
+    grouped = billable_totals(billed, REPORT_GROUP, charge="freight", amount="net")
     return grouped.select(
         F.col("companyname").alias("customer_name"),
         F.col("contactname").alias("customer_contact_name"),
@@ -68,25 +75,37 @@ def orders_report(t: SalesTables) -> DataFrame:
 
 def customer_sales_exact(t: SalesTables, years: Sequence[int] = YEARS) -> DataFrame:
     """Exact net sales per company name and year (unordered)."""
-    totals = customer_year_totals(t)
+    return customer_sales_from_totals(customer_year_totals(t), years)
+
+
+def customer_sales_from_totals(totals: DataFrame, years: Sequence[int] = YEARS) -> DataFrame:
+    """Yearly sales per company name from ``(companyname, year, net)`` totals
+    at any finer grain (per customer, or partial totals of a stream)."""
     return sum_by_year(totals, ["companyname"], "year", "net", years).withColumnRenamed(
         "companyname", "customer_name"
     )
 
 
+def order_by_last_year(sales: DataFrame, key: str, years: Sequence[int]) -> DataFrame:
+    cols = [f"sales_{y}" for y in years]
+    return as_doubles(sales, cols).orderBy(F.desc_nulls_last(cols[-1]), F.asc_nulls_first(key))
+
+
 def customer_sales_by_year(t: SalesTables, years: Sequence[int] = YEARS) -> DataFrame:
     """Net sales per customer name in each year, largest last-year sales first.
 
     Customers sharing a name merge.  A name with lines only in other years
     shows 0.  Ties in the last year are ordered by name.
     """
-    cols = [f"sales_{y}" for y in years]
-    exact = customer_sales_exact(t, years)
-    return as_doubles(exact, cols).orderBy(F.desc_nulls_last(cols[-1]), F.asc_nulls_first("customer_name"))
+    return order_by_last_year(customer_sales_exact(t, years), "customer_name", years)
 
 
 def country_sales_exact(t: SalesTables, year: int = YEAR) -> DataFrame:
-    totals = customer_year_totals(t)
+    return country_sales_from_totals(customer_year_totals(t), year)
+
+
+def country_sales_from_totals(totals: DataFrame, year: int = YEAR) -> DataFrame:
+    """Sales per raw country in ``year`` from ``(country, year, net)`` totals."""
     return sum_by_year(totals, ["country"], "year", "net", [year])
 
 
@@ -95,10 +114,7 @@ def sales_by_country(t: SalesTables, year: int = YEAR) -> DataFrame:
 
     Countries are not renamed: ``UK`` and ``United Kingdom`` are two rows.
     """
-    col = f"sales_{year}"
-    return as_doubles(country_sales_exact(t, year), [col]).orderBy(
-        F.desc_nulls_last(col), F.asc_nulls_first("country")
-    )
+    return order_by_last_year(country_sales_exact(t, year), "country", [year])
 
 
 def sales_by_country_by_year(t: SalesTables) -> DataFrame:

@@ -36,6 +36,9 @@ class SalesTables:
     products: DataFrame
     sales_orders: DataFrame
     order_details: DataFrame
+    # Optional precomputed exact sales per (customer, year), shared by the
+    # yearly, country and top-customer reports when they run together.
+    customer_year: DataFrame | None = None
 
     def table(self, name: str) -> DataFrame:
         return getattr(self, name)
