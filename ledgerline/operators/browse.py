@@ -97,7 +97,9 @@ def number_rows(df: DataFrame, keys: Sequence[Column], row_col: str = "row_no")
     first number (a window over one row per partition), and rows are numbered
     by their index inside their partition.
     """
-    ordered = reliable_checkpoint(df.orderBy(*keys))
+    # The sort samples its input before it shuffles; reading a materialised
+    # copy keeps the upstream plan from running twice.
+    ordered = reliable_checkpoint(reliable_checkpoint(df).orderBy(*keys))
     located = ordered.withColumn("_part", F.spark_partition_id()).withColumn(
         "_index", F.monotonically_increasing_id()
     )

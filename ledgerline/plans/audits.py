@@ -2,55 +2,72 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerline.functions.expressions import date_text, display_name, net_amount
 from ledgerline.operators.joins import broadcast_if_small
 from ledgerline.operators.quality import shared_values
-from ledgerline.plans.facts import REPORT_GROUP, billed_orders, customer_year_totals, orders_with_customers
+from ledgerline.plans.facts import REPORT_GROUP, billed_orders, orders_with_customers
 from ledgerline.sources.tables import SalesTables
 
 ORDER_REASONS = ("order_no_lines", "order_unknown_customer", "order_unknown_employee", "order_unknown_shipper")
 LINE_REASONS = ("line_unknown_order", "line_unknown_product")
 
 
-def _flagged(df: DataFrame, keys: DataFrame, on: str, flag: str, small: bool = False) -> DataFrame:
-    """``df`` plus a boolean ``flag``: whether ``df[on]`` matches a key of ``keys``."""
-    marked = keys.select(F.col(on).alias(f"_{flag}_key")).distinct().withColumn(flag, F.lit(True))
-    if small:
-        marked = broadcast_if_small(marked)
-    joined = df.join(marked, df[on] == marked[f"_{flag}_key"], "left").drop(f"_{flag}_key")
-    return joined.withColumn(flag, F.coalesce(F.col(flag), F.lit(False)))
+def _marked(keys: DataFrame, on: str, flag: str) -> DataFrame:
+    """Distinct non-null ``on`` keys with ``flag`` = true, broadcast after a size check."""
+    marked = keys.select(on).where(F.col(on).isNotNull()).distinct().withColumn(flag, F.lit(True))
+    return broadcast_if_small(marked)
+
+
+def _known(flag: str) -> Column:
+    return F.coalesce(F.col(flag), F.lit(False))
 
 
 def dropped_rows_audit(t: SalesTables) -> DataFrame:
     """Count, per reason, the orders and lines the orders report's inner joins drop.
 
-    One pass over the orders (left joins to the distinct line order ids and
-    to the customer, employee and shipper keys) and one over the lines give
-    all six counts; a row meeting several reasons counts under each.
+    The lines are read once: per order id, the number of lines and of lines
+    with an unknown product (partial aggregation before the shuffle).  One
+    full outer join of those per-order counts with the orders then gives
+    orders without lines and lines without an order; customer, employee and
+    shipper keys are matched on the way.  A row meeting several reasons
+    counts under each.
     """
-    orders = t.sales_orders.select("orderid", "custid", "empid", "shipperid")
-    orders = _flagged(orders, t.order_details, "orderid", "has_lines")
-    orders = _flagged(orders, t.customers, "custid", "known_customer")
-    orders = _flagged(orders, t.employees, "empid", "known_employee", small=True)
-    orders = _flagged(orders, t.shippers, "shipperid", "known_shipper", small=True)
-    order_counts = orders.agg(
-        F.count_if(~F.col("has_lines")).alias("order_no_lines"),
-        F.count_if(~F.col("known_customer")).alias("order_unknown_customer"),
-        F.count_if(~F.col("known_employee")).alias("order_unknown_employee"),
-        F.count_if(~F.col("known_shipper")).alias("order_unknown_shipper"),
+    products = _marked(t.products, "productid", "known_product")
+    per_order = (
+        t.order_details.select("orderid", "productid")
+        .join(products, "productid", "left")
+        .groupBy("orderid")
+        .agg(
+            F.count(F.lit(1)).alias("lines"),
+            F.count_if(~_known("known_product")).alias("unknown_product_lines"),
+        )
+        .withColumn("has_lines", F.lit(True))
+    )
+    customers = t.customers.select("custid").where(F.col("custid").isNotNull()).distinct().withColumn(
+        "known_customer", F.lit(True)
+    )
+    orders = (
+        t.sales_orders.select("orderid", "custid", "empid", "shipperid")
+        .join(customers, "custid", "left")
+        .join(_marked(t.employees, "empid", "known_employee"), "empid", "left")
+        .join(_marked(t.shippers, "shipperid", "known_shipper"), "shipperid", "left")
+        .withColumn("is_order", F.lit(True))
     )
-    lines = t.order_details.select("orderid", "productid")
-    lines = _flagged(lines, t.sales_orders, "orderid", "known_order")
-    lines = _flagged(lines, t.products, "productid", "known_product", small=True)
-    line_counts = lines.agg(
-        F.count_if(~F.col("known_order")).alias("line_unknown_order"),
-        F.count_if(~F.col("known_product")).alias("line_unknown_product"),
+    both = orders.join(per_order, "orderid", "full_outer")
+    is_order, has_lines = _known("is_order"), _known("has_lines")
+    counts = both.agg(
+        F.count_if(is_order & ~has_lines).alias("order_no_lines"),
+        F.count_if(is_order & ~_known("known_customer")).alias("order_unknown_customer"),
+        F.count_if(is_order & ~_known("known_employee")).alias("order_unknown_employee"),
+        F.count_if(is_order & ~_known("known_shipper")).alias("order_unknown_shipper"),
+        F.coalesce(F.sum(F.when(~is_order, F.col("lines"))), F.lit(0)).alias("line_unknown_order"),
+        F.coalesce(F.sum("unknown_product_lines"), F.lit(0)).alias("line_unknown_product"),
     )
-    return order_counts.unpivot([], list(ORDER_REASONS), "reason", "rows").unionByName(
-        line_counts.unpivot([], list(LINE_REASONS), "reason", "rows")
+    return counts.unpivot([], [*ORDER_REASONS, *LINE_REASONS], "reason", "rows").select(
+        "reason", F.col("rows").cast("long")
     )
 
 
@@ -76,20 +93,37 @@ def merged_order_groups(t: SalesTables) -> DataFrame:
 
 def reconcile_year_totals(t: SalesTables) -> DataFrame:
     """Per order year: net of all sales lines, net billed by the orders report,
-    and the difference the report's extra joins drop."""
-    lines = customer_year_totals(t).groupBy("year").agg(F.sum("net").alias("lines_total"))
-    billed = (
-        billed_orders(t)
-        .groupBy(F.year("orderdate").alias("year"))
-        .agg(F.sum("net").alias("report_total"))
+    and the difference the report's extra joins drop.
+
+    One pass over the lines totals each order twice - all lines, and lines of
+    known products - and one join with the orders (customer required,
+    employee and shipper marked) splits the totals by year.
+    """
+    products = _marked(t.products, "productid", "known_product")
+    per_order = (
+        t.order_details.join(products, "productid", "left")
+        .groupBy("orderid")
+        .agg(
+            F.sum(net_amount()).alias("net"),
+            F.sum(F.when(_known("known_product"), net_amount())).alias("known_net"),
+        )
+    )
+    orders = (
+        orders_with_customers(t)
+        .select("orderid", "empid", "shipperid", F.year("orderdate").alias("year"))
+        .join(_marked(t.employees, "empid", "known_employee"), "empid", "left")
+        .join(_marked(t.shippers, "shipperid", "known_shipper"), "shipperid", "left")
+    )
+    billed = _known("known_employee") & _known("known_shipper")
+    totals = per_order.join(orders, "orderid").groupBy("year").agg(
+        F.sum("net").alias("lines_total"),
+        F.coalesce(F.sum(F.when(billed, F.col("known_net"))), F.lit(0)).alias("report_total"),
     )
-    joined = lines.join(billed, "year", "left")
-    report = F.coalesce(F.col("report_total"), F.lit(0))
-    return joined.select(
+    return totals.select(
         F.col("year").cast("int"),
         F.col("lines_total").cast("double"),
-        report.cast("double").alias("report_total"),
-        (F.coalesce(F.col("lines_total"), F.lit(0)) - report).cast("double").alias("dropped"),
+        F.col("report_total").cast("double"),
+        (F.coalesce(F.col("lines_total"), F.lit(0)) - F.col("report_total")).cast("double").alias("dropped"),
     )
 
 

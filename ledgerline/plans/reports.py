@@ -22,6 +22,7 @@ from ledgerline.operators.aggregates import (
 from ledgerline.operators.joins import broadcast_if_small
 from ledgerline.operators.ranking import top_n_with_ties
 from ledgerline.plans.facts import REPORT_GROUP, billed_orders, customer_year_totals
+from ledgerline.session import reliable_checkpoint
 from ledgerline.sources.tables import SalesTables
 
 YEARS = (2021, 2022, 2023)
@@ -150,13 +151,11 @@ def top_customers_per_year(t: SalesTables, years: Sequence[int] = (2020, 2021, 2
     scores its sales in that year, 0 when none.
     """
     totals = customer_year_totals(t)
-    candidates = totals.select("custid", "companyname").distinct()
-    # One row per candidate and reported year (a handful of years per customer).
-    grid = candidates.withColumn("year", F.explode(F.array(*[F.lit(y) for y in years])))
-    scored = (
-        grid.join(totals.select("custid", "year", "net"), ["custid", "year"], "left")
-        .groupBy("year", "custid", "companyname")
-        .agg(F.coalesce(F.sum("net"), F.lit(0)).alias("score"))
+    # One pass: a conditional sum per reported year, then one row per
+    # candidate and year (0 where the candidate had no sales that year).
+    wide = sum_by_year(totals, ["custid", "companyname"], "year", "net", years, prefix="y")
+    scored = wide.unpivot(["custid", "companyname"], [f"y{y}" for y in years], "year", "score").select(
+        "custid", "companyname", F.substring("year", 2, 4).cast("int").alias("year"), "score"
     )
     top = top_n_with_ties(scored, "score", n, by=["year"])
     return top.select(
@@ -169,7 +168,10 @@ def top_customer_orders(t: SalesTables, year: int = YEAR, n: int = TOP_N) -> Dat
 
     Orders without lines count; orders whose employee is unknown drop out.
     """
-    top = broadcast_if_small(top_customers_with_ties(t, year, n).select("custid", "companyname"))
+    # The top set is small except when a year ties at zero; materialise it
+    # once so the size check and the join do not recompute the ranking.
+    top = reliable_checkpoint(top_customers_with_ties(t, year, n).select("custid", "companyname"))
+    top = broadcast_if_small(top)
     employees = broadcast_if_small(t.employees.select("empid", display_name().alias("employee_name")))
     return (
         t.sales_orders.select("orderid", "custid", "empid", "orderdate")
