@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ledgerline.functions.expressions import canonical_country, display_name, net_amount
 from ledgerline.operators.browse import filter_rows
 from ledgerline.operators.quality import null_audit, repeated_rows, require_no_nulls
-from ledgerline.plans import audits, facts, reports, views
+from ledgerline.plans import activity, audits, facts, reports, views
 from ledgerline.sources.flags import read_flag_lookup as parse_flag_lookup
 from ledgerline.sources.tables import SalesTables, load_tables, read_flag_documents, table_row_counts
 
@@ -230,3 +230,17 @@ def conform_orders_report_strict(spark: SparkSession, tables_dir: str) -> DataFr
 def load_tables_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Read the six tables with declared types; one row count per table."""
     return table_row_counts(spark, tables(spark, tables_dir))
+
+
+# Yearly activity behind the reports.
+
+def employee_sales_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return activity.employee_sales_by_year(tables(spark, tables_dir))
+
+
+def product_sales_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return activity.product_sales_by_year(tables(spark, tables_dir))
+
+
+def shipper_freight_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return activity.shipper_freight_by_year(tables(spark, tables_dir))

@@ -445,3 +445,85 @@ WHERE customer_country IS NULL
    OR customer_country NOT IN (SELECT name FROM ({READ_FLAG_LOOKUP_SQL}) f)
 GROUP BY customer_country
 """
+
+LOAD_TABLES_FILES_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{t}' AS table_name, count(*) AS row_count FROM {t}"
+    for t in ("customers", "employees", "shippers", "products", "sales_orders", "order_details")
+)
+
+_FOUR_REPORTS = (
+    ("orders_report", ORDERS_REPORT_SQL),
+    ("customer_sales_by_year", CUSTOMER_SALES_BY_YEAR_SQL),
+    ("top_performers", TOP_PERFORMERS_SQL),
+    ("sales_by_country", SALES_BY_COUNTRY_SQL),
+)
+
+PUBLISH_REPORTS_JSON_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{name}' AS report_name, count(*) AS rows_written, count(*) > 0 AS published FROM ({q}) r"
+    for name, q in _FOUR_REPORTS
+)
+
+PUBLISH_ALL_REPORTS_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{name}' AS report_name, count(*) AS rows_written FROM ({q}) r" for name, q in _FOUR_REPORTS
+)
+
+
+def _arrow(cur: str, prev: str) -> str:
+    return f"CASE {_trend(f'CAST({cur} AS DOUBLE)', f'CAST({prev} AS DOUBLE)')} WHEN 'up' THEN '↑' WHEN 'down' THEN '↓' ELSE '' END"
+
+
+CUSTOMER_TREND_TEXT_SQL = f"""
+WITH s AS (
+  SELECT c.companyname AS customer_name,
+         {", ".join(f"SUM(CASE WHEN year(o.orderdate) = {y} THEN {NET} ELSE 0 END) AS s{y}" for y in (2021, 2022, 2023))}
+  FROM sales_orders o
+  JOIN order_details od ON o.orderid = od.orderid
+  JOIN customers c ON o.custid = c.custid
+  GROUP BY c.companyname
+)
+SELECT customer_name,
+       'USD ' || CAST(round(s2021, 2) AS VARCHAR) AS sales_2021_text,
+       CAST(round(s2022, 2) AS VARCHAR) || ' ' || {_arrow('s2022', 's2021')} AS cell_2022,
+       CAST(round(s2023, 2) AS VARCHAR) || ' ' || {_arrow('s2023', 's2022')} AS cell_2023
+FROM s
+"""
+
+SALES_MAP_SERIES_SQL = f"""
+WITH s AS (
+  SELECT c.country, SUM(CASE WHEN year(o.orderdate) = 2023 THEN {NET} ELSE 0 END) AS amount
+  FROM sales_orders o
+  JOIN order_details od ON o.orderid = od.orderid
+  JOIN customers c ON o.custid = c.custid
+  GROUP BY c.country
+)
+SELECT country AS location, CAST(amount AS DOUBLE) AS value,
+       '$' || format('{{:,.2f}}', round(amount, 2)) AS label
+FROM s
+"""
+
+EMPLOYEE_SALES_BY_YEAR_SQL = f"""
+SELECT e.empid, e.lastname || ', ' || e.firstname AS employee_name, CAST(year(o.orderdate) AS INTEGER) AS year,
+       count(DISTINCT o.orderid) AS orders, CAST(SUM({NET}) AS DOUBLE) AS sales
+FROM order_details od
+JOIN sales_orders o ON od.orderid = o.orderid
+JOIN customers c ON o.custid = c.custid
+JOIN employees e ON o.empid = e.empid
+GROUP BY e.empid, e.lastname, e.firstname, year(o.orderdate)
+"""
+
+PRODUCT_SALES_BY_YEAR_SQL = f"""
+SELECT od.productid, CAST(year(o.orderdate) AS INTEGER) AS year, count(*) AS lines,
+       CAST(SUM(od.qty) AS BIGINT) AS units, CAST(SUM({NET}) AS DOUBLE) AS sales
+FROM order_details od
+JOIN sales_orders o ON od.orderid = o.orderid
+JOIN customers c ON o.custid = c.custid
+GROUP BY od.productid, year(o.orderdate)
+"""
+
+SHIPPER_FREIGHT_BY_YEAR_SQL = """
+SELECT o.shipperid, s.companyname AS shipper_name, CAST(year(o.orderdate) AS INTEGER) AS year,
+       count(*) AS orders, CAST(SUM(o.freight) AS DOUBLE) AS freight
+FROM sales_orders o
+JOIN shippers s ON o.shipperid = s.shipperid
+GROUP BY o.shipperid, s.companyname, year(o.orderdate)
+"""
