@@ -126,10 +126,16 @@ def paginate(
     total_col: str = "total_rows",
 ) -> DataFrame:
     """One page (1-based) of ``df`` sorted by ``keys``, with row numbers and the
-    total row count on every row.  A page beyond the end is empty."""
+    total row count on every row.  A page beyond the end is empty.
+
+    Shallow pages come from a partial top-k in every task (only ``page *
+    size`` rows per task reach the final sort); deep pages use ``number_rows``.
+    """
     if page < 1 or size < 1:
         raise ValueError("page and size start at 1")
     first, last = (page - 1) * size + 1, page * size
+    # The page and the total both read the rows: materialise them once.
+    df = reliable_checkpoint(df)
     if last <= _TOP_K_PAGE_DEPTH:
         head = df.orderBy(*keys).limit(last)
         w = Window.orderBy(*keys)

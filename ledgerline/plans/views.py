@@ -17,6 +17,7 @@ from ledgerline.functions.expressions import (
 )
 from ledgerline.operators.browse import number_rows, paginate, sort_columns
 from ledgerline.operators.joins import lookup_enrich, lookup_filter, lookup_miss
+from ledgerline.session import reliable_checkpoint
 from ledgerline.plans.reports import (
     AMOUNTS,
     YEAR,
@@ -139,6 +140,7 @@ def top_performers_page(numbered: DataFrame, page: int = 1, size: int = 10) -> D
     """One page of the top performers table in list-position order; ``row_no``
     is the list position and ``total_rows`` the table's row count."""
     first, last = (page - 1) * size + 1, page * size
+    numbered = reliable_checkpoint(numbered)
     total = numbered.select(F.count(F.lit(1))).scalar()
     cols = [c for c in numbered.columns if c != "position"]
     return (

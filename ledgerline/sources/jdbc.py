@@ -15,7 +15,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerline.schema import SALES_TABLES, TABLE_COLUMNS
+from ledgerline.schema import TABLE_COLUMNS
 from ledgerline.sources.tables import SalesTables, conform_table
 
 PARTITION_COLUMNS = {"sales_orders": "orderid", "order_details": "orderid"}
@@ -77,9 +77,4 @@ def load_tables_jdbc(
     if "url" not in settings:
         raise ValueError("no JDBC url: set ledgerline.jdbc.url or pass settings")
     tables = tables or {}
-    return SalesTables(
-        **{
-            name: read_jdbc_table(spark, name, tables.get(name, name), settings, partitions)
-            for name in SALES_TABLES
-        }
-    )
+    return SalesTables(lambda name: read_jdbc_table(spark, name, tables.get(name, name), settings, partitions))

@@ -9,7 +9,6 @@ Columns are cast to the declared type only where the cast is lossless.
 from __future__ import annotations
 
 from collections.abc import Mapping
-from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,23 +21,35 @@ class TableSchemaError(ValueError):
     """A table lacks a declared column, or holds it in a type that would lose data."""
 
 
-@dataclass(frozen=True)
 class SalesTables:
     """The six sales tables as DataFrames with declared column types.
 
     Every report is a function of one ``SalesTables``; reading the tables once
     and passing the bundle around makes all reports of a run see one state.
+    Tables given as DataFrames are used as they are; the others are read on
+    first use through ``loader`` (so a job reads only the tables it needs).
+    ``customer_year`` optionally holds precomputed exact sales per (customer,
+    year), shared by the yearly, country and top-customer reports.
     """
 
-    customers: DataFrame
-    employees: DataFrame
-    shippers: DataFrame
-    products: DataFrame
-    sales_orders: DataFrame
-    order_details: DataFrame
-    # Optional precomputed exact sales per (customer, year), shared by the
-    # yearly, country and top-customer reports when they run together.
-    customer_year: DataFrame | None = None
+    def __init__(self, loader=None, customer_year: DataFrame | None = None, **frames: DataFrame):
+        unknown = set(frames) - set(SALES_TABLES)
+        if unknown:
+            raise TypeError(f"unknown tables: {sorted(unknown)}")
+        self._frames = dict(frames)
+        self._loader = loader
+        self.customer_year = customer_year
+
+    def __getattr__(self, name: str) -> DataFrame:
+        if name in SALES_TABLES:
+            frames = self.__dict__["_frames"]
+            if name not in frames:
+                loader = self.__dict__["_loader"]
+                if loader is None:
+                    raise AttributeError(f"table {name} was not given")
+                frames[name] = loader(name)
+            return frames[name]
+        raise AttributeError(name)
 
     def table(self, name: str) -> DataFrame:
         return getattr(self, name)
@@ -46,6 +57,9 @@ class SalesTables:
     def items(self):
         return [(name, self.table(name)) for name in SALES_TABLES]
 
+    def with_customer_year(self, customer_year: DataFrame) -> SalesTables:
+        return SalesTables(self._loader, customer_year, **self._frames)
+
 
 _INTEGRAL_DIGITS = {T.ByteType: 3, T.ShortType: 5, T.IntegerType: 10, T.LongType: 20}
 _INTEGRAL_RANK = {T.ByteType: 1, T.ShortType: 2, T.IntegerType: 3, T.LongType: 4}
@@ -126,7 +140,7 @@ def load_tables(
     filter push-down and column pruning for every report downstream.
     """
     paths = table_paths(location, fmt)
-    return SalesTables(**{name: read_table(spark, paths[name], name, fmt, **options) for name in SALES_TABLES})
+    return SalesTables(lambda name: read_table(spark, paths[name], name, fmt, **options))
 
 
 def read_flag_documents(spark: SparkSession, location: str, fmt: str = "parquet") -> DataFrame:
