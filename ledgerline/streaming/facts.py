@@ -76,6 +76,19 @@ def _partials(facts: DataFrame, t: SalesTables) -> dict[str, DataFrame]:
     }
 
 
+def _merge(name: str, partials: DataFrame) -> DataFrame:
+    """Fold partial totals of one kind into one row per key."""
+    if name == "order_groups":
+        return partials.groupBy(*REPORT_GROUP).agg(F.max("freight").alias("freight"), F.sum("net").alias("net"))
+    key = "country" if name == "country_year" else "companyname"
+    return partials.groupBy(key, "year").agg(F.sum("net").alias("net"))
+
+
+# Every this many batches the partial totals are folded into a snapshot, so a
+# report reads one snapshot plus at most this many partials.
+COMPACT_EVERY = 20
+
+
 def process_batch(
     store: BatchStore,
     batch: int,
@@ -83,6 +96,7 @@ def process_batch(
     new_lines: DataFrame,
     tables: Callable[[], SalesTables],
     cutoff: str | None = None,
+    compact_every: int = COMPACT_EVERY,
 ) -> bool:
     """Apply one batch of arrivals.  Returns False when the batch was already
     committed (a retry after the commit), True when it was applied now."""
@@ -95,7 +109,7 @@ def process_batch(
 
     new_orders.select(*ORDER_COLUMNS).write.mode("errorifexists").parquet(store.path("orders", batch, attempt))
     orders = store.read("orders", ORDERS_DDL, earlier, current=(batch, attempt))
-    pending = store.read("split", LINES_DDL, earlier[-1:], sub=f"/{MATCHED}=false") if earlier else None
+    pending = store.read("split", LINES_DDL, earlier[-1:], matched=False) if earlier else None
     candidates = new_lines.select(*LINE_COLUMNS)
     if pending is not None:
         candidates = candidates.unionByName(pending.select(*LINE_COLUMNS))
@@ -119,19 +133,38 @@ def process_batch(
     )
     split.write.mode("errorifexists").partitionBy(MATCHED).parquet(store.path("split", batch, attempt))
 
-    facts = store.read("split", FACT_DDL, [], current=(batch, attempt), sub=f"/{MATCHED}=true")
+    facts = store.read("split", FACT_DDL, [], current=(batch, attempt), matched=True)
     for name, partial in _partials(facts, t).items():
         partial.write.mode("errorifexists").parquet(store.path(name, batch, attempt))
-    store.commit(batch, attempt, cutoff)
+    snapshot = compact_every > 0 and len(earlier) + 1 >= compact_every and batch % compact_every == 0
+    if snapshot:
+        for name in PARTIALS:
+            folded = _merge(name, stored_partials(store, name, earlier, current=(batch, attempt)))
+            folded.write.mode("errorifexists").parquet(store.path(f"snapshot_{name}", batch, attempt))
+    store.commit(batch, attempt, cutoff, snapshot=snapshot)
     return True
 
 
 def stored_facts(store: BatchStore, commits: list[Commit] | None = None) -> DataFrame:
     """All matched fact rows of the committed batches."""
     commits = store.commits() if commits is None else commits
-    return store.read("split", FACT_DDL, commits, sub=f"/{MATCHED}=true")
+    return store.read("split", FACT_DDL, commits, matched=True)
 
 
-def stored_partials(store: BatchStore, name: str, commits: list[Commit] | None = None) -> DataFrame:
+def stored_partials(
+    store: BatchStore,
+    name: str,
+    commits: list[Commit] | None = None,
+    current: tuple[int, str] | None = None,
+) -> DataFrame:
+    """Partial totals of one kind covering the given commits: the latest
+    snapshot among them plus the partials of later batches."""
     commits = store.commits() if commits is None else commits
-    return store.read(name, PARTIALS[name], commits)
+    snaps = [c for c in commits if c.snapshot]
+    schema = PARTIALS[name]
+    if not snaps:
+        return store.read(name, schema, commits, current=current)
+    last = snaps[-1]
+    later = [c for c in commits if c.batch > last.batch]
+    base = store.read(f"snapshot_{name}", schema, [last])
+    return base.unionByName(store.read(name, schema, later, current=current))

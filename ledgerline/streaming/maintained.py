@@ -1,6 +1,6 @@
 """Keeping the sales fact and three reports up to date as rows arrive.
 
-Two drivers feed ``facts.process_batch``:
+Two entry points feed ``facts.process_batch``:
 
 * ``run_increment`` - a scheduled batch run that takes the rows loaded since
   the previous run (by ``loaded_at``) from the tables;
@@ -25,6 +25,7 @@ from pyspark.sql.types import StructType
 from ledgerline.plans import reports
 from ledgerline.sources.tables import load_tables
 from ledgerline.streaming.facts import (
+    COMPACT_EVERY,
     LINE_COLUMNS,
     LINES_DDL,
     ORDER_COLUMNS,
@@ -37,7 +38,13 @@ from ledgerline.streaming.facts import (
 from ledgerline.streaming.store import BatchStore
 
 
-def run_increment(spark: SparkSession, tables_dir: str, store_root: str, upto: str) -> bool:
+def run_increment(
+    spark: SparkSession,
+    tables_dir: str,
+    store_root: str,
+    upto: str,
+    compact_every: int = COMPACT_EVERY,
+) -> bool:
     """Add the rows loaded after the previous run and up to ``upto`` (an ISO
     timestamp, wall-clock).  Returns False if nothing was left to apply.
 
@@ -61,6 +68,7 @@ def run_increment(spark: SparkSession, tables_dir: str, store_root: str, upto: s
         t.order_details.where(window),
         lambda: load_tables(spark, tables_dir),
         cutoff=upto,
+        compact_every=compact_every,
     )
 
 
@@ -118,6 +126,7 @@ def start_maintenance(
     files_per_batch: int = 1,
     available_now: bool = True,
     processing_time: str | None = None,
+    compact_every: int = COMPACT_EVERY,
 ) -> StreamingQuery:
     """Start the streaming maintenance of the sales fact and report totals.
 
@@ -137,6 +146,7 @@ def start_maintenance(
                 batch_df.where(F.col("kind") == "order").select(*ORDER_COLUMNS),
                 batch_df.where(F.col("kind") == "line").select(*LINE_COLUMNS),
                 lambda: load_tables(batch_df.sparkSession, tables_dir),
+                compact_every=compact_every,
             )
         finally:
             batch_df.unpersist()

@@ -10,6 +10,10 @@ committed attempts, so a batch stopped halfway is invisible and simply runs
 again under a new attempt id; a batch already committed is skipped.  Nothing
 is ever overwritten or deleted, which keeps the store safe on object stores
 and against executor loss.
+
+Each kind is read as one partitioned folder (``batch`` and ``attempt`` are
+partition columns) restricted to the wanted attempts by a broadcast
+semi-join, so a read lists the folder once however many batches it holds.
 """
 
 from __future__ import annotations
@@ -19,6 +23,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from ledgerline.sinks.files import path_exists
 
@@ -30,6 +35,7 @@ class Commit:
     batch: int
     attempt: str
     cutoff: str | None
+    snapshot: bool
 
 
 class BatchStore:
@@ -51,21 +57,19 @@ class BatchStore:
         if not path_exists(self.spark, base):
             return []
         rows = (
-            self.spark.read.parquet(base)
+            self.spark.read.schema("cutoff string, snapshot boolean, batch int, attempt string")
+            .parquet(base)
             .groupBy("batch")
-            .agg(F.min_by(F.struct("attempt", "cutoff"), "attempt").alias("c"))
-            .select("batch", "c.attempt", "c.cutoff")
+            .agg(F.min_by(F.struct("attempt", "cutoff", "snapshot"), "attempt").alias("c"))
+            .select("batch", "c.attempt", "c.cutoff", "c.snapshot")
             .orderBy("batch")
             .collect()
         )
-        return [Commit(int(r["batch"]), r["attempt"], r["cutoff"]) for r in rows]
-
-    def commit(self, batch: int, attempt: str, cutoff: str | None = None) -> None:
-        row = self.spark.createDataFrame([(attempt, cutoff)], "attempt string, cutoff string")
-        row.drop("attempt").coalesce(1).write.mode("errorifexists").parquet(self.path(COMMITS, batch, attempt))
+        return [Commit(int(r["batch"]), r["attempt"], r["cutoff"], bool(r["snapshot"])) for r in rows]
 
-    def is_committed(self, batch: int) -> bool:
-        return any(c.batch == batch for c in self.commits())
+    def commit(self, batch: int, attempt: str, cutoff: str | None = None, snapshot: bool = False) -> None:
+        row = self.spark.createDataFrame([(cutoff, snapshot)], "cutoff string, snapshot boolean")
+        row.coalesce(1).write.mode("errorifexists").parquet(self.path(COMMITS, batch, attempt))
 
     def read(
         self,
@@ -73,14 +77,20 @@ class BatchStore:
         schema: str,
         commits: list[Commit],
         current: tuple[int, str] | None = None,
-        sub: str = "",
+        matched: bool | None = None,
     ) -> DataFrame:
-        """Union of ``kind`` data of the given commits (and of the current,
-        not yet committed attempt).  Missing folders (batches that wrote no
-        rows of this kind) are skipped."""
+        """Rows of ``kind`` written by the given commits (and by the current,
+        not yet committed attempt).  ``matched`` selects one side of a kind
+        written with a ``matched`` partition column."""
         keys = [(c.batch, c.attempt) for c in commits] + ([current] if current else [])
-        paths = [self.path(kind, b, a) + sub for b, a in keys]
-        paths = [p for p in paths if path_exists(self.spark, p)]
-        if not paths:
+        base = f"{self.root}/{kind}"
+        columns = [f.name for f in StructType.fromDDL(schema).fields]
+        if not keys or not path_exists(self.spark, base):
             return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(*paths)
+        extra = ", matched boolean" if matched is not None else ""
+        data = self.spark.read.schema(f"{schema}, batch int, attempt string{extra}").parquet(base)
+        wanted = self.spark.createDataFrame(keys, "batch int, attempt string")
+        data = data.join(F.broadcast(wanted), ["batch", "attempt"], "left_semi")
+        if matched is not None:
+            data = data.where(F.col("matched") == matched)
+        return data.select(*columns)

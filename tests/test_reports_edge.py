@@ -9,7 +9,7 @@ from ledgerline.operators.quality import NullCellError, require_no_nulls, requir
 from ledgerline.plans import reports, views
 from ledgerline.sources.flags import read_flag_lookup
 
-R1 = [
+EXPECTED_ORDERS = [
     ("Acme", "Ann", "United Kingdom", "Adams, Zoe", "Rep", "Fast", "A", "2023-01-01", "2023-01-29", 10.0, 150.0, 160.0),
     ("Acme", "Ann", "United Kingdom", "Adams, Zoe", "Rep", "Fast", "A", "2023-01-01", "2023-01-29", 6.0, 10.0, 16.0),
     ("Acme", "Ann", "United Kingdom", "Baker, Yan", "Manager", "Fast", "A", "2022-12-31", "2023-01-28", 5.0, 300.0, 305.0),
@@ -27,7 +27,7 @@ def t(spark):
 def test_orders_report_merges_groups_and_bills_freight_once(t):
     from collections import Counter
 
-    assert bag(reports.orders_report(t)) == Counter(R1)
+    assert bag(reports.orders_report(t)) == Counter(EXPECTED_ORDERS)
 
 
 def test_customer_sales_by_year_in_order(t):

@@ -104,6 +104,21 @@ def test_incremental_runs_equal_sales_lines_however_split(spark, data_dir):
         assert bag(maintained.sales_fact(spark, store)) == want
 
 
+def test_snapshots_fold_partials_without_changing_reports(spark, data_dir):
+    from ledgerline.sources.tables import load_tables
+
+    tables_dir = os.path.join(data_dir, "sf0.001")
+    store = fresh("store")
+    for upto in ("2021-01-01T00:00:00", "2022-01-01T00:00:00", "2023-01-01T00:00:00", "2024-01-01T00:00:00", "2030-01-01T00:00:00"):
+        maintained.run_increment(spark, tables_dir, store, upto, compact_every=2)
+    commits = BatchStore(spark, store).commits()
+    assert [c.batch for c in commits if c.snapshot] == [2, 4]
+    t = load_tables(spark, tables_dir)
+    assert rows(maintained.sales_by_country(spark, store)) == rows(reports.sales_by_country(t))
+    assert bag(maintained.customer_sales_by_year(spark, store)) == bag(reports.customer_sales_by_year(t))
+    assert bag(maintained.orders_report(spark, store)) == bag(reports.orders_report(t))
+
+
 def test_stopped_run_repeats_without_loss_or_doubles(spark, data_dir, monkeypatch):
     tables_dir = os.path.join(data_dir, "sf0.001")
     store = fresh("store")
