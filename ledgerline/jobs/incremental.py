@@ -27,5 +27,5 @@ def incremental_sales_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     and return the stored table; equals ``sales_lines`` as a multiset."""
     store = new_work_dir(spark, "incremental")
     for upto in yearly_cutoffs(spark, tables_dir):
-        run_increment(spark, tables_dir, store, upto)
+        run_increment(spark, tables_dir, store, upto, keep_totals=False)
     return sales_fact(spark, store)

@@ -97,9 +97,11 @@ def process_batch(
     tables: Callable[[], SalesTables],
     cutoff: str | None = None,
     compact_every: int = COMPACT_EVERY,
+    keep_totals: bool = True,
 ) -> bool:
     """Apply one batch of arrivals.  Returns False when the batch was already
-    committed (a retry after the commit), True when it was applied now."""
+    committed (a retry after the commit), True when it was applied now.
+    With ``keep_totals`` false only the fact table is maintained."""
     done = store.commits()
     if any(c.batch == batch for c in done):
         return False
@@ -133,6 +135,9 @@ def process_batch(
     )
     split.write.mode("errorifexists").partitionBy(MATCHED).parquet(store.path("split", batch, attempt))
 
+    if not keep_totals:
+        store.commit(batch, attempt, cutoff)
+        return True
     facts = store.read("split", FACT_DDL, [], current=(batch, attempt), matched=True)
     for name, partial in _partials(facts, t).items():
         partial.write.mode("errorifexists").parquet(store.path(name, batch, attempt))

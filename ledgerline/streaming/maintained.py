@@ -44,6 +44,7 @@ def run_increment(
     store_root: str,
     upto: str,
     compact_every: int = COMPACT_EVERY,
+    keep_totals: bool = True,
 ) -> bool:
     """Add the rows loaded after the previous run and up to ``upto`` (an ISO
     timestamp, wall-clock).  Returns False if nothing was left to apply.
@@ -69,6 +70,7 @@ def run_increment(
         lambda: load_tables(spark, tables_dir),
         cutoff=upto,
         compact_every=compact_every,
+        keep_totals=keep_totals,
     )
 
 
