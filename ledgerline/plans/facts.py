@@ -47,11 +47,6 @@ def orders_without_lines(sales_orders: DataFrame, order_details: DataFrame) -> D
     )
 
 
-def line_net(order_details: DataFrame) -> DataFrame:
-    """``orderid``, ``productid`` and the exact net amount of every line."""
-    return order_details.select("orderid", "productid", net_amount().alias("net"))
-
-
 def order_totals(order_details: DataFrame, products: DataFrame | None = None) -> DataFrame:
     """One row per order id with lines: the exact sum of its line nets.
 

@@ -77,12 +77,6 @@ ORDERS_REPORT_DDL = (
     "billable_value double"
 )
 
-SALES_LINES_DDL = (
-    "orderid bigint, custid bigint, companyname string, country string, empid bigint, "
-    "orderdate date, productid bigint, unitprice decimal(19,4), qty int, "
-    "discount decimal(4,3), net decimal(38,7)"
-)
-
 ORDER_DETAILS_DDL = (
     "orderid bigint, productid bigint, unitprice decimal(19,4), qty int, "
     "discount decimal(4,3), loaded_at timestamp_ntz"

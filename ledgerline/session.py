@@ -17,11 +17,17 @@ from pyspark.sql import SparkSession
 # Settings the jobs are designed for; a deployment passes them to its builder.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
+    # Start wide and let AQE merge small shuffle partitions to ~128 MB each.
+    "spark.sql.shuffle.partitions": "4000",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128m",
     # Hot customers and products: let AQE split oversized join partitions.
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.files.maxPartitionBytes": "256m",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.ansi.enabled": "true",
+    # Remove checkpoint files of DataFrames that are no longer referenced.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
 

@@ -23,6 +23,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from ledgerline.plans import reports
+from ledgerline.sinks.publish import publish_reports
 from ledgerline.sources.tables import load_tables
 from ledgerline.streaming.facts import (
     COMPACT_EVERY,
@@ -129,6 +130,8 @@ def start_maintenance(
     available_now: bool = True,
     processing_time: str | None = None,
     compact_every: int = COMPACT_EVERY,
+    publish_root: str | None = None,
+    publish: Sequence[str] = ("sales_by_country", "customer_sales_by_year"),
 ) -> StreamingQuery:
     """Start the streaming maintenance of the sales fact and report totals.
 
@@ -136,22 +139,30 @@ def start_maintenance(
     the declared ``sales_orders`` / ``order_details`` columns; customers,
     employees, shippers and products are re-read from ``tables_dir`` in every
     micro-batch.  State lives under ``state_root`` (store and checkpoint).
+    With ``publish_root``, the reports named in ``publish`` are published as
+    a new version after every applied micro-batch (see ``sinks.publish``).
     """
     store = BatchStore(spark, f"{state_root}/store")
+    readers = {"sales_by_country": sales_by_country, "customer_sales_by_year": customer_sales_by_year,
+               "orders_report": orders_report}
 
     def apply(batch_df: DataFrame, batch_id: int) -> None:
+        session = batch_df.sparkSession
         batch_df.persist()
         try:
-            process_batch(
+            applied = process_batch(
                 store,
                 batch_id,
                 batch_df.where(F.col("kind") == "order").select(*ORDER_COLUMNS),
                 batch_df.where(F.col("kind") == "line").select(*LINE_COLUMNS),
-                lambda: load_tables(batch_df.sparkSession, tables_dir),
+                lambda: load_tables(session, tables_dir),
                 compact_every=compact_every,
             )
         finally:
             batch_df.unpersist()
+        if applied and publish_root:
+            current = {name: readers[name](session, store.root) for name in publish}
+            publish_reports(session, current, publish_root, fmt="json")
 
     writer = (
         _arrivals(spark, orders_dir, lines_dir, files_per_batch)

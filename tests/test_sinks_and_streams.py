@@ -155,10 +155,13 @@ def test_streaming_maintenance_matches_batch_reports(spark, edge_dir):
             *LINE_COLUMNS
         ).coalesce(1).write.parquet(f"{root}/landing/lines/s={i}")
     query = maintained.start_maintenance(
-        spark, f"{root}/landing/orders", f"{root}/landing/lines", edge_dir, f"{root}/state"
+        spark, f"{root}/landing/orders", f"{root}/landing/lines", edge_dir, f"{root}/state",
+        publish_root=f"{root}/published",
     )
     query.awaitTermination()
     store = maintained.store_root(f"{root}/state")
+    published = read_published(spark, f"{root}/published", "sales_by_country", "country string, sales_2023 double")
+    assert bag(published) == bag(reports.sales_by_country(t))
     assert rows(maintained.sales_by_country(spark, store)) == rows(reports.sales_by_country(t))
     assert bag(maintained.customer_sales_by_year(spark, store)) == bag(reports.customer_sales_by_year(t))
     assert bag(maintained.orders_report(spark, store)) == bag(reports.orders_report(t))
