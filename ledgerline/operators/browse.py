@@ -89,6 +89,11 @@ def sort_columns(df: DataFrame, order: Sequence[tuple[str, str]], tiebreak: Sequ
     return keys + [F.asc_nulls_first(c) for c in rest]
 
 
+def sort_rows(df: DataFrame, order: Sequence[tuple[str, str]], tiebreak: Sequence[str] | None = None) -> DataFrame:
+    """``df`` sorted by the chosen columns, then the tiebreak columns (see ``sort_columns``)."""
+    return df.orderBy(*sort_columns(df, order, tiebreak))
+
+
 def number_rows(df: DataFrame, keys: Sequence[Column], row_col: str = "row_no") -> DataFrame:
     """Sort ``df`` by ``keys`` and number the rows from 1, without a single-task window.
 

@@ -80,21 +80,26 @@ def orders_report_money_text(t) -> DataFrame:
     return exact.select(*[money_text(c, "USD ").alias(c) if c in AMOUNTS else F.col(c) for c in exact.columns])
 
 
-def sales_map_series(t, year: int = YEAR) -> DataFrame:
-    """Country sales as map points: ``location``, ``value`` and a ``$1,234.50`` label.
+def map_series(df: DataFrame, location: str, value: str) -> DataFrame:
+    """Shape rows into map points: ``location``, ``value`` and a ``$1,234.50`` label.
 
-    ``value`` is the published amount read back from its text form with a
-    decimal comma allowed, which leaves a number unchanged.
+    ``value`` is the amount as published (a double), read back from its text
+    form with a decimal comma allowed, which leaves a number unchanged.  The
+    label rounds the exact amount half-up; null gives a null label.
     """
-    exact = country_sales_exact(t, year)
-    amount = F.col(f"sales_{year}")
-    return exact.select(
-        F.col("country").alias("location"),
+    amount = F.col(value)
+    return df.select(
+        F.col(location).alias("location"),
         parse_decimal_comma(amount.cast("double").cast("string")).alias("value"),
         money_text(amount, "$", grouping=True).alias("label"),
     )
 
 
+def sales_map_series(t, year: int = YEAR) -> DataFrame:
+    """Yearly country sales as map points."""
+    return map_series(country_sales_exact(t, year), "country", f"sales_{year}")
+
+
 def orders_grid_with_flags(report: DataFrame, lookup: DataFrame) -> DataFrame:
     """Every orders-report row with the flag image of its (unchanged) country."""
     return lookup_enrich(report, lookup, "customer_country", "name", "image", "flag")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import random
 from decimal import Decimal as D
 
@@ -165,3 +166,32 @@ def test_quality_operators(spark):
     assert sorted(rows(repeated_rows(df))) == [(1, "a", 2), (2, None, 2)]
     assert sorted(rows(null_audit(df))) == [("k", 0), ("v", 2)]
     assert rows(shared_values(df, "v", "k", "n", "ks")) == [("a", 2, [1, 1])]
+
+
+def test_read_lookup_from_a_json_file(spark, tmp_path):
+    # Made-up lookup file with a padded key and a repeated key.
+    path = tmp_path / "lookup.json"
+    entries = [{"name": " A\t", "image": "1"}, {"name": "B", "image": "2"}, {"name": "A", "image": "3"}]
+    path.write_text(json.dumps(entries, indent=1))
+    from ledgerline.sources.flags import read_lookup
+
+    assert sorted(rows(read_lookup(spark, str(path)))) == [("A", "3"), ("B", "2")]
+
+
+def test_conform_orders_and_checks_nulls(spark):
+    from ledgerline.operators.quality import NullCellError, conform
+
+    df = spark.createDataFrame([(1, "x", 2.0)], "id long, name string, extra double")
+    assert conform(df, "name string, id long", strict=True).collect()[0].asDict() == {"name": "x", "id": 1}
+    with pytest.raises(NullCellError, match="name"):
+        conform(spark.createDataFrame([(1, None)], "id long, name string"), "id long, name string", strict=True)
+
+
+def test_sort_rows_and_map_series(spark):
+    from ledgerline.operators.browse import sort_rows
+    from ledgerline.plans.views import map_series
+
+    df = spark.createDataFrame([("b", 2.0), (None, 1.0), ("a", None)], "c string, v double")
+    assert rows(sort_rows(df, [("v", "desc")])) == [("b", 2.0), (None, 1.0), ("a", None)]
+    amounts = spark.createDataFrame([("X", D("1234567.805")), ("Y", None)], "place string, amount decimal(38,7)")
+    assert rows(map_series(amounts, "place", "amount")) == [("X", 1234567.805, "$1,234,567.81"), ("Y", None, None)]
