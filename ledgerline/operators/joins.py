@@ -7,8 +7,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Dimension tables (employees, shippers, products) and lookups stay far below this.
-DEFAULT_BROADCAST_ROWS = 500_000
+# Dimension tables (employees, shippers, products), lookups and top-n sets stay
+# far below this; at a few hundred bytes per row the broadcast stays in the
+# tens of megabytes.
+DEFAULT_BROADCAST_ROWS = 100_000
 
 
 def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:

@@ -7,6 +7,9 @@ published copy is done by publishing a new version (see ``publish``).
 
 from __future__ import annotations
 
+import os
+import shutil
+
 from pyspark.sql import DataFrame, SparkSession
 
 # Marker for a null cell in CSV exports, so that an empty string and a null
@@ -65,15 +68,34 @@ def write_table(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
+def _filesystem(spark: SparkSession, path: str):
+    """The Hadoop file system holding ``path`` and the path object, or None
+    when the session has no JVM gateway (then only local paths are handled)."""
+    try:
+        sc = spark.sparkContext
+        hpath = sc._jvm.org.apache.hadoop.fs.Path(path)
+        return hpath.getFileSystem(sc._jsc.hadoopConfiguration()), hpath
+    except Exception:
+        return None
+
+
+def _local(path: str) -> str:
+    return path[len("file:"):] if path.startswith("file:") else path
+
+
 def delete_own_folder(spark: SparkSession, path: str) -> None:
     """Remove a folder this process created earlier in the same call."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    fs.delete(hpath, True)
+    found = _filesystem(spark, path)
+    if found is not None:
+        fs, hpath = found
+        fs.delete(hpath, True)
+    else:
+        shutil.rmtree(_local(path), ignore_errors=True)
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return bool(hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath))
+    found = _filesystem(spark, path)
+    if found is not None:
+        fs, hpath = found
+        return bool(fs.exists(hpath))
+    return os.path.exists(_local(path))
