@@ -1,11 +1,14 @@
 """Incremental maintenance of the sales fact from arriving orders and lines.
 
 Each batch brings new ``sales_orders`` rows and new ``order_details`` rows.
-Lines are matched against every order seen so far (and the current customer
-table); a line whose order, or whose order's customer, is not there yet is
-held in a pending set and retried in every later batch.  Matched lines are
-appended to the fact store, and each report keeps per-batch partial totals,
-so a report is the merge of its partials, never a rescan of all lines.
+New lines are matched against the orders seen so far (and the current
+customer table).  A line whose order is not there yet is held and only
+checked against the orders of later batches; a line whose order's customer
+is missing is held with its order and checked against the customer table
+again.  So no batch re-reads the whole order store for old unmatched lines.
+Matched lines are appended to the fact store, and each report keeps
+per-batch partial totals, so a report is the merge of its partials, never a
+rescan of all lines.
 
 The same step serves scheduled batch runs (``run_increment``: rows loaded
 since the previous run) and Structured Streaming (``streaming.maintained``).
@@ -59,7 +62,12 @@ PARTIALS = {
     ),
 }
 
-MATCHED = "matched"
+FACT_COLUMNS = [c.split()[0] for c in FACT_DDL.split(", ")]
+
+# Each line of a batch ends in one state: a fact, or held until its order or
+# its order's customer appears.
+STATE = "state"
+FACT, NO_ORDER, NO_CUSTOMER = "fact", "no_order", "no_customer"
 
 
 def _partials(facts: DataFrame, t: SalesTables) -> dict[str, DataFrame]:
@@ -110,35 +118,55 @@ def process_batch(
     t = tables()
 
     new_orders.select(*ORDER_COLUMNS).write.mode("errorifexists").parquet(store.path("orders", batch, attempt))
-    orders = store.read("orders", ORDERS_DDL, earlier, current=(batch, attempt))
-    pending = store.read("split", LINES_DDL, earlier[-1:], matched=False) if earlier else None
-    candidates = new_lines.select(*LINE_COLUMNS)
-    if pending is not None:
-        candidates = candidates.unionByName(pending.select(*LINE_COLUMNS))
-
-    # Only orders in the id range of the candidate lines can match; Parquet
-    # statistics skip the rest of the (ever growing) order store.
-    bounds = candidates.agg(F.min("orderid").alias("lo"), F.max("orderid").alias("hi")).first()
+    current = (batch, attempt)
+    previous = earlier[-1:]
+    order_side = [c for c in ORDER_COLUMNS if c not in ("orderid", "loaded_at")]
+
+    # New lines may belong to any order seen so far.  Only orders in their id
+    # range are read: order ids grow with time, so Parquet statistics skip
+    # the older part of the order store.
+    lines = new_lines.select(*LINE_COLUMNS)
+    bounds = lines.agg(F.min("orderid").alias("lo"), F.max("orderid").alias("hi")).first()
+    orders = store.read("orders", ORDERS_DDL, earlier, current=current)
     if bounds["lo"] is not None:
         orders = orders.where(F.col("orderid").between(bounds["lo"], bounds["hi"]))
-    customers = t.customers.select("custid", "companyname", "contactname", "country")
-    known = (
-        orders.drop("loaded_at")
-        .join(customers, "custid")
-        .withColumn("_known", F.lit(True))
+    orders = orders.drop("loaded_at").withColumn("_has_order", F.lit(True))
+    fresh = lines.join(orders, "orderid", "left")
+
+    # A line held for its order was checked against every earlier order when
+    # it arrived, so only this batch's orders can release it.
+    arrived_orders = (
+        store.read("orders", ORDERS_DDL, [], current=current).drop("loaded_at").withColumn("_has_order", F.lit(True))
+    )
+    held_for_order = store.read("split", FACT_DDL, previous, state=NO_ORDER).select(*LINE_COLUMNS)
+    released = held_for_order.join(arrived_orders, "orderid", "left")
+
+    # Lines held for their order's customer keep the order and are matched
+    # against the current customer table again.
+    held_for_customer = (
+        store.read("split", FACT_DDL, previous, state=NO_CUSTOMER)
+        .select(*LINE_COLUMNS, *order_side)
+        .withColumn("_has_order", F.lit(True))
+    )
+    candidates = fresh.unionByName(released).unionByName(held_for_customer)
+
+    customers = t.customers.select("custid", "companyname", "contactname", "country").withColumn(
+        "_known_customer", F.lit(True)
+    )
+    state = (
+        F.when(F.col("_has_order").isNull(), F.lit(NO_ORDER))
+        .when(F.col("_known_customer").isNull(), F.lit(NO_CUSTOMER))
+        .otherwise(F.lit(FACT))
     )
-    split = candidates.join(known, "orderid", "left").select(
-        "orderid", "custid", "companyname", "contactname", "country", "empid", "shipperid", "shipname",
-        "orderdate", "requireddate", "freight", "productid", "unitprice", "qty", "discount", "loaded_at",
-        net_amount().alias("net"),
-        F.coalesce(F.col("_known"), F.lit(False)).alias(MATCHED),
+    split = candidates.join(customers, "custid", "left").select(
+        *[c for c in FACT_COLUMNS if c != "net"], net_amount().alias("net"), state.alias(STATE)
     )
-    split.write.mode("errorifexists").partitionBy(MATCHED).parquet(store.path("split", batch, attempt))
+    split.write.mode("errorifexists").partitionBy(STATE).parquet(store.path("split", batch, attempt))
 
     if not keep_totals:
         store.commit(batch, attempt, cutoff)
         return True
-    facts = store.read("split", FACT_DDL, [], current=(batch, attempt), matched=True)
+    facts = store.read("split", FACT_DDL, [], current=current, state=FACT)
     for name, partial in _partials(facts, t).items():
         partial.write.mode("errorifexists").parquet(store.path(name, batch, attempt))
     snapshot = compact_every > 0 and len(earlier) + 1 >= compact_every and batch % compact_every == 0
@@ -153,7 +181,7 @@ def process_batch(
 def stored_facts(store: BatchStore, commits: list[Commit] | None = None) -> DataFrame:
     """All matched fact rows of the committed batches."""
     commits = store.commits() if commits is None else commits
-    return store.read("split", FACT_DDL, commits, matched=True)
+    return store.read("split", FACT_DDL, commits, state=FACT)
 
 
 def stored_partials(

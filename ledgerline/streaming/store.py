@@ -77,20 +77,20 @@ class BatchStore:
         schema: str,
         commits: list[Commit],
         current: tuple[int, str] | None = None,
-        matched: bool | None = None,
+        state: str | None = None,
     ) -> DataFrame:
         """Rows of ``kind`` written by the given commits (and by the current,
-        not yet committed attempt).  ``matched`` selects one side of a kind
-        written with a ``matched`` partition column."""
+        not yet committed attempt).  ``state`` selects one part of a kind
+        written with a ``state`` partition column."""
         keys = [(c.batch, c.attempt) for c in commits] + ([current] if current else [])
         base = f"{self.root}/{kind}"
         columns = [f.name for f in StructType.fromDDL(schema).fields]
         if not keys or not path_exists(self.spark, base):
             return self.spark.createDataFrame([], schema)
-        extra = ", matched boolean" if matched is not None else ""
+        extra = ", state string" if state is not None else ""
         data = self.spark.read.schema(f"{schema}, batch int, attempt string{extra}").parquet(base)
         wanted = self.spark.createDataFrame(keys, "batch int, attempt string")
         data = data.join(F.broadcast(wanted), ["batch", "attempt"], "left_semi")
-        if matched is not None:
-            data = data.where(F.col("matched") == matched)
+        if state is not None:
+            data = data.where(F.col("state") == state)
         return data.select(*columns)

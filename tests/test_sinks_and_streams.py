@@ -119,6 +119,21 @@ def test_snapshots_fold_partials_without_changing_reports(spark, data_dir):
     assert bag(maintained.orders_report(spark, store)) == bag(reports.orders_report(t))
 
 
+def test_lines_wait_for_a_customer_that_appears_later(spark, edge_dir):
+    from ledgerline.sources.tables import load_tables
+
+    t = load_tables(spark, edge_dir)
+    without = fresh("tables-without-customer-1")
+    for name, df in t.items():
+        (df.where(df.custid != 1) if name == "customers" else df).write.parquet(f"{without}/{name}.parquet")
+    store = fresh("store")
+    maintained.run_increment(spark, without, store, "2024-06-01T00:00:00")
+    first = bag(maintained.sales_fact(spark, store))
+    assert all(row[1] != 1 for row in first)
+    maintained.run_increment(spark, edge_dir, store, "2024-07-01T00:00:00")
+    assert bag(maintained.sales_fact(spark, store)) == bag(facts.sales_lines(t))
+
+
 def test_stopped_run_repeats_without_loss_or_doubles(spark, data_dir, monkeypatch):
     tables_dir = os.path.join(data_dir, "sf0.001")
     store = fresh("store")
