@@ -47,3 +47,33 @@ def test_top_n_is_a_bounded_top_k(spark, t):
     assert "TakeOrderedAndProject" in plan(top_n_with_ties(df, "score", 10))
     grouped = df.withColumn("g", df.custid % 3)
     assert "WindowGroupLimit" in plan(top_n_with_ties(grouped, "score", 10, by=["g"]))
+
+
+def test_hot_customers_split_by_adaptive_skew_join(spark, t):
+    """With several map tasks, the order-grain customer join splits the
+    partitions of the key accounts (thresholds lowered to this data size)."""
+    from ledgerline.sources.tables import SalesTables
+
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.shuffle.partitions": "64",
+    }
+    saved = {k: spark.conf.get(k, None) for k in settings}
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        spread = SalesTables(**{n: (d.repartition(8) if n == "sales_orders" else d) for n, d in t.items()})
+        df = facts.order_star(spread)
+        df.collect()
+        assert "SortMergeJoin(skew=true)" in plan(df)
+    finally:
+        for k, v in saved.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
