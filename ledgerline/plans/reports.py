@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerline.functions.expressions import canonical_country, date_text, display_name
+from ledgerline.functions.expressions import canonical_country, date_text, display_name, to_double
 from ledgerline.operators.aggregates import (
     billable_totals,
     pivot_lists,
@@ -59,7 +59,8 @@ def orders_report_from_billed(billed: DataFrame) -> DataFrame:
 
 
 def as_doubles(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    return df.select(*[F.col(c).cast("double").alias(c) if c in columns else F.col(c) for c in df.columns])
+    """Turn the exact amount ``columns`` into doubles, the published type."""
+    return df.select(*[to_double(c).alias(c) if c in columns else F.col(c) for c in df.columns])
 
 
 def orders_report(t: SalesTables) -> DataFrame:
