@@ -228,8 +228,9 @@ def conform_orders_report_strict(spark: SparkSession, tables_dir: str) -> DataFr
 
 
 def load_tables_files(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Read the six tables with declared types; one row count per table."""
-    return table_row_counts(spark, tables(spark, tables_dir))
+    """Read the six tables with declared types, checking the footer of every
+    file of every table; one row count per table."""
+    return table_row_counts(spark, load_tables(spark, tables_dir, mergeSchema="true"))
 
 
 # Yearly activity behind the reports.

@@ -13,6 +13,8 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import AnalysisException
 
 from ledgerline.schema import SALES_TABLES, TABLE_COLUMNS
 
@@ -123,8 +125,18 @@ def table_paths(location: str | Mapping[str, str], fmt: str = "parquet") -> dict
 
 
 def read_table(spark: SparkSession, path: str, name: str, fmt: str = "parquet", **options) -> DataFrame:
-    """Read one table from files and conform it to its declared schema."""
-    return conform_table(spark.read.format(fmt).options(**options).load(path), name)
+    """Read one table from files and conform it to its declared schema.
+
+    With ``mergeSchema`` set, every file's footer is read (Spark does this in a
+    distributed job) so a file whose column type differs from the others
+    fails here too, with the table named.
+    """
+    try:
+        raw = spark.read.format(fmt).options(**options).load(path)
+    except (AnalysisException, Py4JJavaError) as err:
+        detail = err.java_exception.getMessage() if isinstance(err, Py4JJavaError) else str(err)
+        raise TableSchemaError(f"table {name}: {' '.join(detail.split())[:500]}") from err
+    return conform_table(raw, name)
 
 
 def load_tables(

@@ -195,3 +195,14 @@ def test_sort_rows_and_map_series(spark):
     assert rows(sort_rows(df, [("v", "desc")])) == [("b", 2.0), (None, 1.0), ("a", None)]
     amounts = spark.createDataFrame([("X", D("1234567.805")), ("Y", None)], "place string, amount decimal(38,7)")
     assert rows(map_series(amounts, "place", "amount")) == [("X", 1234567.805, "$1,234,567.81"), ("Y", None, None)]
+
+
+def test_load_tables_names_table_of_a_conflicting_file(spark, tmp_path):
+    from ledgerline.sources.tables import read_table
+
+    folder = str(tmp_path / "shippers.parquet")
+    spark.createDataFrame([(1, "A")], "shipperid long, companyname string").write.parquet(folder + "/one")
+    spark.createDataFrame([(2, 7.5)], "shipperid long, companyname double").write.parquet(folder + "/two")
+    with pytest.raises(TableSchemaError, match="table shippers"):
+        read_table(spark, folder, "shippers", recursiveFileLookup="true", mergeSchema="true").collect()
+    assert read_table(spark, folder + "/one", "shippers").count() == 1
