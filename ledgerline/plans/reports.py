@@ -209,20 +209,43 @@ KEY_ACCOUNTS = (
 )
 
 
+# Most columns a table built from the top set's own names may have.
+MAX_NAMED_COLUMNS = 100
+
+
+def top_customer_names(t: SalesTables, year: int = YEAR, n: int = TOP_N, limit: int = MAX_NAMED_COLUMNS) -> list[str]:
+    """Company names of the top set in rank order, then name order.
+
+    Ties can admit every customer, so more than ``limit`` names is an error
+    rather than a silently shortened list.
+    """
+    top = top_customers_with_ties(t, year, n).where(F.col("companyname").isNotNull())
+    named = top.groupBy("companyname").agg(F.min("rank").alias("best")).orderBy("best", "companyname")
+    rows = named.limit(limit + 1).collect()
+    if len(rows) > limit:
+        raise ValueError(f"the top set holds more than {limit} company names; pass the columns explicitly")
+    return [r["companyname"] for r in rows]
+
+
 def top_performers_numbered(
     t: SalesTables,
-    customers: Sequence[str] = KEY_ACCOUNTS,
+    customers: Sequence[str] | None = KEY_ACCOUNTS,
     year: int = YEAR,
     n: int = TOP_N,
 ) -> DataFrame:
-    """The top performers table with its list number in a ``position`` column."""
+    """The top performers table with its list number in a ``position`` column.
+
+    ``customers`` names the columns; ``None`` uses the top set's own names.
+    """
+    if customers is None:
+        customers = top_customer_names(t, year, n)
     long = top_performers_long(t, year, n)
     return pivot_lists(long, "position", "customer_name", "employee_name", customers, prefix="customer_")
 
 
 def top_performers(
     t: SalesTables,
-    customers: Sequence[str] = KEY_ACCOUNTS,
+    customers: Sequence[str] | None = KEY_ACCOUNTS,
     year: int = YEAR,
     n: int = TOP_N,
 ) -> DataFrame:

@@ -69,6 +69,12 @@ def test_top_performers_unlisted_customers_give_blank_rows(t):
     assert rows(reports.top_performers(t, ["Core"], n=2)) == [("Adams, Zoe",), ("",)]
 
 
+def test_top_performers_columns_from_the_top_set(t):
+    table = reports.top_performers(t, None, n=2)
+    assert table.columns == ["customer_acme", "customer_bolt", "customer_core"]
+    assert rows(table) == [("Adams, Zoe", "Baker, Yan", "Adams, Zoe"), ("Baker, Yan", "Clark, Xi", "")]
+
+
 def test_zero_ties_admit_everyone(t):
     top = reports.top_customers_with_ties(t, year=2019, n=1)
     assert sorted(r["custid"] for r in top.collect()) == [1, 2, 3, 4, 5]
