@@ -8,15 +8,35 @@ Every job has the signature ``job(spark, tables_dir) -> DataFrame`` where
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ledgerline.functions.expressions import canonical_country, display_name, net_amount
 from ledgerline.operators.browse import filter_rows
 from ledgerline.operators.quality import null_audit, repeated_rows, require_no_nulls
 from ledgerline.plans import activity, audits, facts, reports, views
 from ledgerline.sources.flags import read_flag_lookup as parse_flag_lookup
+from ledgerline.schema import (
+    CUSTOMER_SALES_DDL,
+    ORDERS_REPORT_DDL,
+    SALES_BY_COUNTRY_DDL,
+    TOP_PERFORMERS_DDL,
+)
+from ledgerline.session import checkpoint_root
+from ledgerline.sinks.publish import publish_report
 from ledgerline.sources.tables import SalesTables, load_tables, read_flag_documents, table_row_counts
 
+log = logging.getLogger(__name__)
+
+
+def publish_root(spark: SparkSession) -> str:
+    """Folder of published report versions: ``ledgerline.publish.dir`` when set,
+    else under the shared checkpoint folder."""
+    configured = spark.conf.get("ledgerline.publish.dir", None)
+    return configured.rstrip("/") if configured else f"{checkpoint_root(spark)}/ledgerline/published"
+
 ALL_YEARS = (2020, 2021, 2022, 2023, 2024)
 
 
@@ -28,22 +48,39 @@ def flag_lookup(spark: SparkSession, tables_dir: str) -> DataFrame:
     return parse_flag_lookup(read_flag_documents(spark, tables_dir))
 
 
-# The four reports.
+# The four reports: each is published as a JSON Lines feed (a new version
+# under the publish folder) and the published rows are returned.  An empty
+# report publishes nothing and is reported as no data.
+
+def _published(spark: SparkSession, name: str, df: DataFrame, schema: str, order=None) -> DataFrame:
+    back = publish_report(spark, name, df, publish_root(spark), schema)
+    if back is None:
+        log.info("%s: no data", name)
+        return spark.createDataFrame([], schema)
+    return back.orderBy(*order) if order else back
+
 
 def orders_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.orders_report(tables(spark, tables_dir))
+    report = reports.orders_report(tables(spark, tables_dir))
+    return _published(spark, "orders_report", report, ORDERS_REPORT_DDL)
 
 
 def customer_sales_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.customer_sales_by_year(tables(spark, tables_dir))
+    sales = reports.customer_sales_by_year(tables(spark, tables_dir))
+    order = [F.desc_nulls_last("sales_2023"), F.asc_nulls_first("customer_name")]
+    return _published(spark, "customer_sales_by_year", sales, CUSTOMER_SALES_DDL, order)
 
 
 def top_performers(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.top_performers(tables(spark, tables_dir))
+    # One ordered file: the table has one row per list position.
+    table = reports.top_performers(tables(spark, tables_dir)).coalesce(1)
+    return _published(spark, "top_performers", table, TOP_PERFORMERS_DDL)
 
 
 def sales_by_country(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.sales_by_country(tables(spark, tables_dir))
+    sales = reports.sales_by_country(tables(spark, tables_dir))
+    order = [F.desc_nulls_last("sales_2023"), F.asc_nulls_first("country")]
+    return _published(spark, "sales_by_country", sales, SALES_BY_COUNTRY_DDL, order)
 
 
 # Wider and longer forms of the reports.

@@ -77,6 +77,18 @@ ORDERS_REPORT_DDL = (
     "billable_value double"
 )
 
+CUSTOMER_SALES_DDL = "customer_name string, sales_2021 double, sales_2022 double, sales_2023 double"
+
+SALES_BY_COUNTRY_DDL = "country string, sales_2023 double"
+
+TOP_PERFORMERS_DDL = (
+    "customer_aldmere_provisions string, customer_brenholt_trading string, "
+    "customer_corvane_foods string, customer_dellwick_imports string, "
+    "customer_elstraad_markets string, customer_farrowgate_supply string, "
+    "customer_gilvane_co string, customer_hollisk_handel string, "
+    "customer_istrova_delikatessen string, customer_jorvath_wholesale string"
+)
+
 ORDER_DETAILS_DDL = (
     "orderid bigint, productid bigint, unitprice decimal(19,4), qty int, "
     "discount decimal(4,3), loaded_at timestamp_ntz"

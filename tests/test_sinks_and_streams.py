@@ -77,6 +77,9 @@ def test_publish_replaces_versions_and_hides_stopped_runs(spark):
     assert bag(read_published(spark, root, "r", "k string, v double")) == bag(two)
     assert read_published(spark, root, "gone", "k string, v double") is None
     assert latest_manifest(spark, root).count() == 2
+    # A later run covering one report leaves the other report's copy current.
+    publish_reports(spark, {"other": one}, root)
+    assert bag(read_published(spark, root, "r", "k string, v double")) == bag(two)
 
 
 @pytest.fixture(scope="module")
