@@ -31,47 +31,66 @@ JOIN shippers sh ON o.shipperid = sh.shipperid
 JOIN products p ON od.productid = p.productid
 """
 
-ORDERS_REPORT_SQL = f"""
-SELECT c.companyname AS customer_name,
-       c.contactname AS customer_contact_name,
-       CASE WHEN c.country = 'UK' THEN 'United Kingdom'
-            WHEN c.country = 'USA' THEN 'United States'
-            ELSE c.country END AS customer_country,
-       e.lastname || ', ' || e.firstname AS employee_name,
-       e.title AS employee_title,
-       sh.companyname AS shipper_name,
-       o.shipname AS ship_name,
-       strftime(o.orderdate, '%Y-%m-%d') AS order_date,
-       strftime(o.requireddate, '%Y-%m-%d') AS delivery_date,
-       CAST(MAX(o.freight) AS DOUBLE) AS freight_value,
-       CAST(SUM({NET}) AS DOUBLE) AS order_value,
-       CAST(MAX(o.freight) + SUM({NET}) AS DOUBLE) AS billable_value
-FROM sales_orders o
-JOIN customers c ON o.custid = c.custid
-JOIN employees e ON o.empid = e.empid
-JOIN shippers sh ON o.shipperid = sh.shipperid
-JOIN order_details od ON o.orderid = od.orderid
-JOIN products p ON od.productid = p.productid
-GROUP BY c.companyname, c.contactname, c.country, e.lastname || ', ' || e.firstname,
-         e.title, sh.companyname, o.shipname, o.orderdate, o.requireddate
+# Known-product lines totalled per order, then orders billed by group.
+def _orders_report(amount) -> str:
+    return f"""
+WITH order_net AS (
+  SELECT od.orderid, SUM({NET}) AS net
+  FROM order_details od SEMI JOIN products p ON od.productid = p.productid
+  GROUP BY od.orderid
+), billed AS (
+  SELECT c.companyname, c.contactname, c.country,
+         e.lastname || ', ' || e.firstname AS employee_name, e.title,
+         sh.companyname AS shipper_name, o.shipname, o.orderdate, o.requireddate, o.freight, t.net
+  FROM order_net t
+  JOIN sales_orders o ON o.orderid = t.orderid
+  JOIN customers c ON c.custid = o.custid
+  JOIN employees e ON e.empid = o.empid
+  JOIN shippers sh ON sh.shipperid = o.shipperid
+), grouped AS (
+  SELECT companyname, contactname, country, employee_name, title, shipper_name, shipname,
+         orderdate, requireddate, max(freight) AS freight, sum(net) AS net
+  FROM billed
+  GROUP BY ALL
+)
+SELECT companyname AS customer_name,
+       contactname AS customer_contact_name,
+       CASE country WHEN 'UK' THEN 'United Kingdom' WHEN 'USA' THEN 'United States' ELSE country END
+         AS customer_country,
+       employee_name,
+       title AS employee_title,
+       shipper_name,
+       shipname AS ship_name,
+       strftime(orderdate, '%Y-%m-%d') AS order_date,
+       strftime(requireddate, '%Y-%m-%d') AS delivery_date,
+       {amount("freight")} AS freight_value,
+       {amount("net")} AS order_value,
+       {amount("freight + net")} AS billable_value
+FROM grouped
+"""
+
+
+ORDERS_REPORT_SQL = _orders_report(lambda x: f"({x})::DOUBLE")
+
+# The sales fact with the order year: lines whose order and customer exist.
+_FACT = f"""
+SELECT c.custid, c.companyname, c.country, year(o.orderdate) AS yr, {NET} AS net
+FROM order_details od
+JOIN sales_orders o ON o.orderid = od.orderid
+JOIN customers c ON c.custid = o.custid
 """
 
 
 def _year_sums(years) -> str:
-    return ",\n       ".join(
-        f"CAST(SUM(CASE WHEN year(o.orderdate) = {y} THEN {NET} ELSE 0 END) AS DOUBLE) AS sales_{y}"
-        for y in years
-    )
+    return ",\n       ".join(f"sum(if(yr = {y}, net, 0))::DOUBLE AS sales_{y}" for y in years)
 
 
 def _customer_sales(years) -> str:
     return f"""
-SELECT c.companyname AS customer_name,
+SELECT companyname AS customer_name,
        {_year_sums(years)}
-FROM sales_orders o
-JOIN order_details od ON o.orderid = od.orderid
-JOIN customers c ON o.custid = c.custid
-GROUP BY c.companyname
+FROM ({_FACT}) f
+GROUP BY companyname
 """
 
 
@@ -79,12 +98,10 @@ CUSTOMER_SALES_BY_YEAR_SQL = _customer_sales((2021, 2022, 2023))
 CUSTOMER_SALES_ALL_YEARS_SQL = _customer_sales((2020, 2021, 2022, 2023, 2024))
 
 SALES_BY_COUNTRY_SQL = f"""
-SELECT c.country,
+SELECT country,
        {_year_sums((2023,))}
-FROM sales_orders o
-JOIN order_details od ON o.orderid = od.orderid
-JOIN customers c ON o.custid = c.custid
-GROUP BY c.country
+FROM ({_FACT}) f
+GROUP BY country
 """
 
 SALES_BY_COUNTRY_BY_YEAR_SQL = f"""
@@ -125,12 +142,9 @@ WHERE trend_2023 = 'down'
 """
 
 _SCORES = f"""
-SELECT o.custid, c.companyname,
-       SUM(CASE WHEN year(o.orderdate) = 2023 THEN {NET} ELSE 0 END) AS score
-FROM sales_orders o
-JOIN order_details od ON o.orderid = od.orderid
-JOIN customers c ON o.custid = c.custid
-GROUP BY o.custid, c.companyname
+SELECT custid, companyname, sum(if(yr = 2023, net, 0)) AS score
+FROM ({_FACT}) f
+GROUP BY custid, companyname
 """
 
 _TOP_SET = f"""
@@ -196,7 +210,7 @@ KEY_ACCOUNT_COLUMNS = (
 )
 
 _PIVOT_COLUMNS = ",\n       ".join(
-    f"MAX(CASE WHEN customer_name = '{name.replace(chr(39), chr(39) * 2)}' THEN coalesce(employee_name, '') ELSE '' END) AS {col}"
+    f"coalesce(max(coalesce(employee_name, '')) FILTER (WHERE customer_name = '{name.replace(chr(39), chr(39) * 2)}'), '') AS {col}"
     for name, col in KEY_ACCOUNT_COLUMNS
 )
 
@@ -388,11 +402,7 @@ ORDERS_REPORT_NULL_AUDIT_SQL = "\nUNION ALL\n".join(
     for c in _REPORT_COLUMNS
 )
 
-_ORDERS_REPORT_EXACT = ORDERS_REPORT_SQL.replace(
-    f"CAST(MAX(o.freight) AS DOUBLE) AS freight_value", "MAX(o.freight) AS freight_value"
-).replace(f"CAST(SUM({NET}) AS DOUBLE) AS order_value", f"SUM({NET}) AS order_value").replace(
-    f"CAST(MAX(o.freight) + SUM({NET}) AS DOUBLE) AS billable_value", f"MAX(o.freight) + SUM({NET}) AS billable_value"
-)
+_ORDERS_REPORT_EXACT = _orders_report(lambda x: f"({x})")
 
 
 def _money(c: str) -> str:
