@@ -484,12 +484,10 @@ def _arrow(cur: str, prev: str) -> str:
 
 CUSTOMER_TREND_TEXT_SQL = f"""
 WITH s AS (
-  SELECT c.companyname AS customer_name,
-         {", ".join(f"SUM(CASE WHEN year(o.orderdate) = {y} THEN {NET} ELSE 0 END) AS s{y}" for y in (2021, 2022, 2023))}
-  FROM sales_orders o
-  JOIN order_details od ON o.orderid = od.orderid
-  JOIN customers c ON o.custid = c.custid
-  GROUP BY c.companyname
+  SELECT companyname AS customer_name,
+         {", ".join(f"sum(if(yr = {y}, net, 0)) AS s{y}" for y in (2021, 2022, 2023))}
+  FROM ({_FACT}) f
+  GROUP BY companyname
 )
 SELECT customer_name,
        'USD ' || CAST(round(s2021, 2) AS VARCHAR) AS sales_2021_text,
@@ -500,11 +498,9 @@ FROM s
 
 SALES_MAP_SERIES_SQL = f"""
 WITH s AS (
-  SELECT c.country, SUM(CASE WHEN year(o.orderdate) = 2023 THEN {NET} ELSE 0 END) AS amount
-  FROM sales_orders o
-  JOIN order_details od ON o.orderid = od.orderid
-  JOIN customers c ON o.custid = c.custid
-  GROUP BY c.country
+  SELECT country, sum(if(yr = 2023, net, 0)) AS amount
+  FROM ({_FACT}) f
+  GROUP BY country
 )
 SELECT country AS location, CAST(amount AS DOUBLE) AS value,
        '$' || format('{{:,.2f}}', round(amount, 2)) AS label
