@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import os
 import random
 from decimal import Decimal as D
 
@@ -206,3 +207,12 @@ def test_load_tables_names_table_of_a_conflicting_file(spark, tmp_path):
     with pytest.raises(TableSchemaError, match="table shippers"):
         read_table(spark, folder, "shippers", recursiveFileLookup="true", mergeSchema="true").collect()
     assert read_table(spark, folder + "/one", "shippers").count() == 1
+
+
+def test_command_line_runs_a_job(spark, data_dir, tmp_path):
+    from ledgerline.__main__ import available_jobs, main
+
+    assert {"orders_report", "dropped_rows_audit", "export_orders_csv", "incremental_sales_lines"} <= set(available_jobs())
+    out = str(tmp_path / "audit")
+    assert main(["dropped_rows_audit", os.path.join(data_dir, "sf0.001"), "--out", out, "--format", "parquet"], spark) == 0
+    assert spark.read.parquet(out).count() == 6
