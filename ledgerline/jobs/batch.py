@@ -260,8 +260,10 @@ def orders_report_null_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def conform_orders_report_strict(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The orders report, or an error naming a column that holds a null."""
-    return require_no_nulls(reports.orders_report(tables(spark, tables_dir)))
+    """Publish the orders report only when no cell is null; otherwise fail
+    with an error naming a column that holds a null, publishing nothing."""
+    checked = require_no_nulls(reports.orders_report(tables(spark, tables_dir)))
+    return _published(spark, "orders_report", checked, ORDERS_REPORT_DDL)
 
 
 def load_tables_files(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -114,3 +114,25 @@ def test_empty_lines_give_empty_reports(spark):
         assert df.count() == 0
         with pytest.raises(LookupError):
             require_rows(df)
+
+
+def test_strict_job_publishes_only_clean_reports(spark, tmp_path):
+    from ledgerline.jobs.batch import conform_orders_report_strict
+    from ledgerline.sinks.publish import read_published
+
+    root = str(tmp_path / "published")
+    spark.conf.set("ledgerline.publish.dir", root)
+    try:
+        for clean, folder in ((False, "dirty"), (True, "clean")):
+            t = edge_tables(spark, firstname_2="Yan" if clean else None)
+            tables_dir = str(tmp_path / folder)
+            for name, df in t.items():
+                df.write.parquet(f"{tables_dir}/{name}.parquet")
+            if clean:
+                assert conform_orders_report_strict(spark, tables_dir).count() == 6
+            else:
+                with pytest.raises(NullCellError):
+                    conform_orders_report_strict(spark, tables_dir)
+                assert read_published(spark, root, "orders_report", "customer_name string") is None
+    finally:
+        spark.conf.unset("ledgerline.publish.dir")
