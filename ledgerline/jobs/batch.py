@@ -3,7 +3,8 @@
 Every job has the signature ``job(spark, tables_dir) -> DataFrame`` where
 ``tables_dir`` holds ``<table>.parquet`` for each input table.  Parameters
 (years, top-n size, page, filters) are the report defaults; the functions in
-``ledgerline.plans`` take them as arguments for other settings.
+``ledgerline.plans`` take them as arguments for other settings.  The four
+report jobs also publish their feed (see ``_published``).
 """
 
 from __future__ import annotations
@@ -17,7 +18,6 @@ from ledgerline.functions.expressions import canonical_country, display_name, ne
 from ledgerline.operators.browse import filter_rows
 from ledgerline.operators.quality import null_audit, repeated_rows, require_no_nulls
 from ledgerline.plans import activity, audits, facts, reports, views
-from ledgerline.sources.flags import read_flag_lookup as parse_flag_lookup
 from ledgerline.schema import (
     CUSTOMER_SALES_DDL,
     ORDERS_REPORT_DDL,
@@ -26,6 +26,7 @@ from ledgerline.schema import (
 )
 from ledgerline.session import checkpoint_root
 from ledgerline.sinks.publish import publish_report
+from ledgerline.sources.flags import read_flag_lookup as parse_flag_lookup
 from ledgerline.sources.tables import SalesTables, load_tables, read_flag_documents, table_row_counts
 
 log = logging.getLogger(__name__)
@@ -37,6 +38,7 @@ def publish_root(spark: SparkSession) -> str:
     configured = spark.conf.get("ledgerline.publish.dir", None)
     return configured.rstrip("/") if configured else f"{checkpoint_root(spark)}/ledgerline/published"
 
+
 ALL_YEARS = (2020, 2021, 2022, 2023, 2024)
 
 
