@@ -216,3 +216,16 @@ def test_command_line_runs_a_job(spark, data_dir, tmp_path):
     out = str(tmp_path / "audit")
     assert main(["dropped_rows_audit", os.path.join(data_dir, "sf0.001"), "--out", out, "--format", "parquet"], spark) == 0
     assert spark.read.parquet(out).count() == 6
+
+
+def test_deep_pages_use_distributed_numbering(spark, monkeypatch):
+    import ledgerline.operators.browse as browse
+
+    monkeypatch.setattr(browse, "_TOP_K_PAGE_DEPTH", 5)
+    data = [(i % 7, i) for i in range(60)]
+    df = spark.createDataFrame(data, "g int, id int").repartition(4)
+    keys = sort_columns(df, [("g", "desc")])
+    got = rows(paginate(df, keys, 3, 10).orderBy("row_no"))
+    want = sorted(data, key=lambda r: (-r[0], r[1]))[20:30]
+    assert [r[0] for r in got] == list(range(21, 31))
+    assert [r[1:-1] for r in got] == want and all(r[-1] == 60 for r in got)
