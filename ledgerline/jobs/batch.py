@@ -107,6 +107,10 @@ def top_performers_long(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.top_performers_long(tables(spark, tables_dir))
 
 
+def top_performers_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.top_performers_by_year(tables(spark, tables_dir), ALL_YEARS)
+
+
 # The steps inside the reports.
 
 def sales_lines(spark: SparkSession, tables_dir: str) -> DataFrame:

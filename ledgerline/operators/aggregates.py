@@ -55,7 +55,7 @@ def billable_totals(
 
 def positions_in_lists(
     df: DataFrame,
-    list_key: str,
+    list_key: str | Sequence[str],
     item: str,
     position: str = "position",
 ) -> DataFrame:
@@ -66,13 +66,14 @@ def positions_in_lists(
     ``(list_key, item)``, so the window only sees distinct items of a list,
     and the positions are then expanded back with ``sequence``.
     """
-    counted = df.groupBy(list_key, item).agg(F.count(F.lit(1)).alias("_copies"))
-    w = Window.partitionBy(list_key).orderBy(F.asc_nulls_first(item)).rowsBetween(
+    keys = [list_key] if isinstance(list_key, str) else list(list_key)
+    counted = df.groupBy(*keys, item).agg(F.count(F.lit(1)).alias("_copies"))
+    w = Window.partitionBy(*keys).orderBy(F.asc_nulls_first(item)).rowsBetween(
         Window.unboundedPreceding, Window.currentRow
     )
     ends = counted.withColumn("_end", F.sum("_copies").over(w))
     return ends.select(
-        list_key,
+        *keys,
         F.explode(
             F.sequence((F.col("_end") - F.col("_copies") + 1).cast("int"), F.col("_end").cast("int"))
         ).alias(position),

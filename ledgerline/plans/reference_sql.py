@@ -533,3 +533,18 @@ FROM sales_orders o
 JOIN shippers s ON o.shipperid = s.shipperid
 GROUP BY o.shipperid, s.companyname, year(o.orderdate)
 """
+
+TOP_PERFORMERS_BY_YEAR_SQL = f"""
+WITH top AS ({TOP_CUSTOMERS_PER_YEAR_SQL}),
+pairs AS (
+  SELECT DISTINCT t.year, t.companyname, o.custid, e.lastname || ', ' || e.firstname AS employee_name
+  FROM sales_orders o
+  JOIN top t ON t.custid = o.custid
+  JOIN employees e ON e.empid = o.empid
+)
+SELECT year, companyname AS customer_name,
+       CAST(row_number() OVER (PARTITION BY year, companyname ORDER BY employee_name ASC NULLS FIRST) AS INTEGER)
+         AS position,
+       employee_name
+FROM pairs
+"""

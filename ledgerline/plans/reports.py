@@ -201,6 +201,33 @@ def top_performers_long(t: SalesTables, year: int = YEAR, n: int = TOP_N) -> Dat
     )
 
 
+def top_performers_by_year(
+    t: SalesTables,
+    years: Sequence[int] = (2020, 2021, 2022, 2023, 2024),
+    n: int = TOP_N,
+) -> DataFrame:
+    """For every year, the top customers' employee lists in long form: one row
+    per (year, company name, position), as ``top_performers_long`` per year.
+
+    The per-year top sets are small (n per year plus ties) and materialised
+    once; every order meets them in a broadcast join when they are.
+    """
+    top = reliable_checkpoint(top_customers_per_year(t, years, n).select("year", "custid", "companyname"))
+    top = broadcast_if_small(top)
+    employees = broadcast_if_small(t.employees.select("empid", display_name().alias("employee_name")))
+    pairs = (
+        t.sales_orders.select("custid", "empid")
+        .join(top, "custid")
+        .join(employees, "empid")
+        .select("year", "companyname", "custid", "employee_name")
+        .distinct()
+    )
+    listed = positions_in_lists(pairs.drop("custid"), ["year", "companyname"], "employee_name")
+    return listed.select(
+        F.col("year").cast("int"), F.col("companyname").alias("customer_name"), "position", "employee_name"
+    )
+
+
 # The ten key accounts shown as columns of the top performers table, in column order.
 KEY_ACCOUNTS = (
     "Aldmere Provisions", "Brenholt Trading", "Corvane Foods", "Dellwick Imports",
