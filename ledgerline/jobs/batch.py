@@ -159,6 +159,10 @@ def customer_sales_trends(spark: SparkSession, tables_dir: str) -> DataFrame:
     return views.customer_sales_trends(tables(spark, tables_dir))
 
 
+def customer_sales_growth(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return views.customer_sales_growth(tables(spark, tables_dir), ALL_YEARS)
+
+
 def declining_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
     return views.declining_customers(tables(spark, tables_dir))
 

@@ -548,3 +548,18 @@ SELECT year, companyname AS customer_name,
        employee_name
 FROM pairs
 """
+
+_GROWTH_YEARS = (2020, 2021, 2022, 2023, 2024)
+
+CUSTOMER_SALES_GROWTH_SQL = f"""
+WITH s AS (
+  SELECT companyname AS customer_name,
+         {", ".join(f"sum(if(yr = {y}, net, 0)) AS s{y}" for y in _GROWTH_YEARS)}
+  FROM ({_FACT}) f
+  GROUP BY companyname
+)
+""" + "\nUNION ALL\n".join(
+    f"SELECT customer_name, {cur} AS year, s{cur}::DOUBLE AS sales, s{prev}::DOUBLE AS previous, "
+    f"(coalesce(s{cur}, 0) - coalesce(s{prev}, 0))::DOUBLE AS change FROM s"
+    for prev, cur in zip(_GROWTH_YEARS, _GROWTH_YEARS[1:])
+)

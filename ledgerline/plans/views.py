@@ -52,6 +52,33 @@ def declining_customers(t, years: Sequence[int] = YEARS) -> DataFrame:
     )
 
 
+def customer_sales_growth(t, years: Sequence[int] = (2020, 2021, 2022, 2023, 2024)) -> DataFrame:
+    """Per customer name and year after the first: the year's sales, the year
+    before, and the change as an amount (exact, null taken as 0).
+
+    One pass: the yearly sums are laid out side by side, then each adjacent
+    pair of years becomes a row.
+    """
+    exact = customer_sales_exact(t, years)
+    pairs = [
+        F.struct(
+            F.lit(cur).alias("year"),
+            F.col(f"sales_{cur}").alias("sales"),
+            F.col(f"sales_{prev}").alias("previous"),
+        )
+        for prev, cur in zip(years, years[1:])
+    ]
+    rows = exact.select("customer_name", F.explode(F.array(*pairs)).alias("p"))
+    zero = F.lit(0)
+    return rows.select(
+        "customer_name",
+        F.col("p.year").cast("int").alias("year"),
+        F.col("p.sales").cast("double").alias("sales"),
+        F.col("p.previous").cast("double").alias("previous"),
+        (F.coalesce(F.col("p.sales"), zero) - F.coalesce(F.col("p.previous"), zero)).cast("double").alias("change"),
+    )
+
+
 def customer_trend_text(t, years: Sequence[int] = YEARS) -> DataFrame:
     """The yearly grid's cells as text: the first year as ``USD 1234.50``, the
     later years as ``1234.50 ↑`` / ``1234.50 ↓`` / ``1234.50 `` (flat).
