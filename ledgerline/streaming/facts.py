@@ -130,6 +130,8 @@ def process_batch(
     orders = store.read("orders", ORDERS_DDL, earlier, current=current)
     if bounds["lo"] is not None:
         orders = orders.where(F.col("orderid").between(bounds["lo"], bounds["hi"]))
+    else:
+        orders = orders.where(F.lit(False))  # no new lines: nothing to look up
     orders = orders.drop("loaded_at").withColumn("_has_order", F.lit(True))
     fresh = lines.join(orders, "orderid", "left")
 
