@@ -191,3 +191,38 @@ def test_dates_are_declared(spark, edge_dir):
 
     t = load_tables(spark, edge_dir)
     assert t.sales_orders.first()["orderdate"] == dt.date(2023, 1, 1)
+
+
+def test_publish_all_reports_restarts_after_a_stop(spark, data_dir, monkeypatch):
+    import ledgerline.sinks.publish as publish
+    from ledgerline.jobs import batch, publishing
+
+    tables_dir = os.path.join(data_dir, "sf0.001")
+    root = fresh("published")
+    spark.conf.set("ledgerline.publish.dir", root)
+    try:
+        real_write = publish._write
+        calls = []
+
+        def stop_at_third(df, path, fmt):
+            calls.append(path)
+            if len(calls) == 3:
+                raise RuntimeError("stopped partway")
+            return real_write(df, path, fmt)
+
+        monkeypatch.setattr(publish, "_write", stop_at_third)
+        with pytest.raises(RuntimeError):
+            publishing.publish_all_reports(spark, tables_dir)
+        # Nothing of the stopped run is visible.
+        assert read_published(spark, root, "orders_report", "customer_name string") is None
+        monkeypatch.setattr(publish, "_write", real_write)
+        counts = dict(rows(publishing.publish_all_reports(spark, tables_dir)))
+        again = dict(rows(publishing.publish_all_reports(spark, tables_dir)))
+        assert counts == again
+        from ledgerline.schema import ORDERS_REPORT_DDL
+
+        current = read_published(spark, root, "orders_report", ORDERS_REPORT_DDL)
+        assert current.count() == counts["orders_report"]
+        assert bag(current) == bag(reports.orders_report(batch.tables(spark, tables_dir)))
+    finally:
+        spark.conf.unset("ledgerline.publish.dir")
