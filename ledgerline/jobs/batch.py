@@ -149,6 +149,10 @@ def top_customer_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.top_customer_orders(tables(spark, tables_dir))
 
 
+def employee_customer_tenure(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.employee_customer_tenure(tables(spark, tables_dir))
+
+
 def employee_customer_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.employee_customer_pairs(tables(spark, tables_dir))
 

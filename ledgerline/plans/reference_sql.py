@@ -563,3 +563,12 @@ WITH s AS (
     f"(coalesce(s{cur}, 0) - coalesce(s{prev}, 0))::DOUBLE AS change FROM s"
     for prev, cur in zip(_GROWTH_YEARS, _GROWTH_YEARS[1:])
 )
+
+EMPLOYEE_CUSTOMER_TENURE_SQL = f"""
+SELECT employee_name, custid, companyname,
+       CAST(min(year(orderdate)) AS INTEGER) AS first_year,
+       CAST(max(year(orderdate)) AS INTEGER) AS last_year,
+       count(*) AS orders
+FROM ({TOP_CUSTOMER_ORDERS_SQL}) x
+GROUP BY employee_name, custid, companyname
+"""

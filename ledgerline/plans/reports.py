@@ -182,6 +182,19 @@ def top_customer_orders(t: SalesTables, year: int = YEAR, n: int = TOP_N) -> Dat
     )
 
 
+def employee_customer_tenure(t: SalesTables, year: int = YEAR, n: int = TOP_N) -> DataFrame:
+    """Per employee name and top customer: the first and last year the
+    employee took one of its orders, and how many orders (any year, with or
+    without lines)."""
+    orders = top_customer_orders(t, year, n)
+    order_year = F.year("orderdate")
+    return orders.groupBy("employee_name", "custid", "companyname").agg(
+        F.min(order_year).cast("int").alias("first_year"),
+        F.max(order_year).cast("int").alias("last_year"),
+        F.count(F.lit(1)).alias("orders"),
+    )
+
+
 def employee_customer_pairs(t: SalesTables, year: int = YEAR, n: int = TOP_N) -> DataFrame:
     """Distinct ``(employee_name, custid)`` pairs among the top customers' orders."""
     return top_customer_orders(t, year, n).select("employee_name", "custid").distinct()
