@@ -39,7 +39,10 @@ T0 = dt.datetime(2024, 1, 1)
 
 
 def edge_tables(spark, firstname_2="Yan", order_details=True) -> SalesTables:
-    """Ten orders worked out by hand: merging groups, unknown keys, ties, NULLs."""
+    """Ten orders worked out by hand: merging groups, unknown keys, ties, NULLs.
+
+    All names and amounts are made up for the tests.
+    """
     customers = [
         (1, "Acme", "Ann", "UK"),
         (2, "Bolt", "Bob", "USA"),
