@@ -23,6 +23,22 @@ def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) ->
     return df
 
 
+def broadcast_each_if_small(*dfs: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> list[DataFrame]:
+    """``broadcast_if_small`` for several sides at once, checked in one job.
+
+    Each side contributes at most ``max_rows + 1`` rows to the count, so the
+    check stays bounded however large a side turns out.
+    """
+    if not dfs:
+        return []
+    probes = [df.limit(max_rows + 1).select(F.lit(i).alias("_side")) for i, df in enumerate(dfs)]
+    union = probes[0]
+    for probe in probes[1:]:
+        union = union.unionByName(probe)
+    counts = {r["_side"]: r["count"] for r in union.groupBy("_side").count().collect()}
+    return [F.broadcast(df) if counts.get(i, 0) <= max_rows else df for i, df in enumerate(dfs)]
+
+
 def lookup_enrich(
     df: DataFrame,
     lookup: DataFrame,

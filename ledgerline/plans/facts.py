@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerline.functions.expressions import display_name, net_amount
-from ledgerline.operators.joins import broadcast_if_small
+from ledgerline.operators.joins import broadcast_each_if_small, broadcast_if_small
 from ledgerline.sources.tables import SalesTables
 
 
@@ -99,10 +99,10 @@ def customer_year_totals(t: SalesTables) -> DataFrame:
 
 
 def _staff(t: SalesTables) -> tuple[DataFrame, DataFrame]:
-    employees = broadcast_if_small(
-        t.employees.select("empid", display_name().alias("employee_name"), "title")
+    employees, shippers = broadcast_each_if_small(
+        t.employees.select("empid", display_name().alias("employee_name"), "title"),
+        t.shippers.select("shipperid", F.col("companyname").alias("shipper_name")),
     )
-    shippers = broadcast_if_small(t.shippers.select("shipperid", F.col("companyname").alias("shipper_name")))
     return employees, shippers
 
 
