@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import re
 from functools import lru_cache
-from itertools import chain
+from itertools import groupby
 
 import ahocorasick
 import numpy as np
@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 _SPACE = "▁"  # stands for a space inside pieces
-_WORDS_HELD = 400_000
+_WORDS_HELD = 1_000_000  # about 250 MB
 
 
 class PieceEncoder(dict):
@@ -36,29 +36,32 @@ class PieceEncoder(dict):
         self.library = SentencePieceProcessor(model_proto=model)
         size = self.library.get_piece_size()
         plain = [i for i in range(size) if not (self.library.is_control(i) or self.library.is_unknown(i) or self.library.is_byte(i))]
-        self.ids = {self.library.id_to_piece(i): i for i in plain}
-        self.order = {piece: (-self.library.get_score(i), i) for piece, i in self.ids.items()}
-        self.bytes = [self.library.piece_to_id(f"<0x{b:02X}>") for b in range(256)]
+        ids = {self.library.id_to_piece(i): i for i in plain}
+        self.order = {piece: -self.library.get_score(i) for piece, i in ids.items()}
+        self.coded = {piece: i.to_bytes(4, "little") for piece, i in ids.items()}
+        self.bytes = [self.library.piece_to_id(f"<0x{b:02X}>").to_bytes(4, "little") for b in range(256)]
         self.found = ahocorasick.Automaton()
-        for piece in self.ids:
-            self.found.add_word(piece, piece)
+        self.shorter: dict[str, str | None] = {}  # the next piece that a piece begins with
+        usable = {piece for piece in ids if self.merged(piece) == [piece]}
+        for piece in usable:
+            self.found.add_word(piece, (len(piece) - 1, piece))
+            self.shorter[piece] = next((piece[:n] for n in range(len(piece) - 1, 0, -1) if piece[:n] in usable), None)
         self.found.make_automaton()
         # No piece has a space after other text, so words can be encoded one by
         # one; a line break that is in no piece parts them too.
-        if any(_SPACE in piece.lstrip(_SPACE) for piece in self.ids):
+        if any(_SPACE in piece.lstrip(_SPACE) for piece in ids):
             self.words = re.compile("(?s).+")
-        elif any("\n" in piece for piece in self.ids):
+        elif any("\n" in piece for piece in ids):
             self.words = re.compile(f"{_SPACE}*[^{_SPACE}]+|{_SPACE}+")
         else:
             self.words = re.compile(f"\n|{_SPACE}*[^{_SPACE}\n]+|{_SPACE}+")
-        self.fits = lru_cache(1 << 18)(lambda left, right: self.merged(left + right) == [left, right])
-        self.whole = lru_cache(1 << 18)(lambda piece: self.merged(piece) == [piece])
+        self.fits = lru_cache(1 << 18)(lambda left, right: not left or self.merged(left + right) == [left, right])
 
     def merged(self, text: str) -> list[str]:
         """The pieces of a short text by merging the best pair again and again."""
         parts = list(text)
         while True:
-            pairs = [(self.order[a + b][0], k) for k, (a, b) in enumerate(zip(parts, parts[1:])) if a + b in self.order]
+            pairs = [(self.order[a + b], k) for k, (a, b) in enumerate(zip(parts, parts[1:])) if a + b in self.order]
             if not pairs:
                 return parts
             k = min(pairs)[1]
@@ -66,36 +69,33 @@ class PieceEncoder(dict):
 
     def pieces(self, text: str) -> list[str]:
         """Pieces of a text of known characters, by longest match and backtracking."""
-        fitting: list[list[str]] = [[] for _ in text]
-        for end, piece in self.found.iter(text):
-            fitting[end + 1 - len(piece)].append(piece)  # ends ascend: the longest comes last
+        # Ends ascend, so the longest piece that starts at a place is the last one found.
+        longest = {end - before: piece for end, (before, piece) in self.found.iter(text)}
         dead = bytearray(len(text) + 1)
-        taken: list[str] = []
-        at = 0
+        taken, at, piece = [""], 0, longest.get(0)
         while at < len(text):
-            while fitting[at]:
-                piece = fitting[at].pop()
-                if not dead[at + len(piece)] and self.whole(piece) and (not taken or self.fits(taken[-1], piece)):
-                    taken.append(piece)
-                    at += len(piece)
-                    break
+            while piece and (dead[at + len(piece)] or not self.fits(taken[-1], piece)):
+                piece = self.shorter[piece]
+            if piece:
+                taken.append(piece)
+                at += len(piece)
+                piece = longest.get(at)
             else:
                 dead[at] = 1
-                at -= len(taken.pop())
-        return taken
+                piece = taken.pop()
+                at -= len(piece)
+                piece = self.shorter[piece]
+        return taken[1:]
 
     def __missing__(self, word: str) -> bytes:
-        ids: list[int] = []
-        known = ""
-        for character in chain(word, [None]):
-            if character is not None and character in self.ids:
-                known += character
-                continue
-            ids += [self.ids[p] for p in self.pieces(known)]
-            known = ""
-            if character is not None:
-                ids += [self.bytes[b] for b in character.encode()]
-        self[word] = found = np.array(ids, "<i4").tobytes()
+        if all(map(self.coded.__contains__, word)):
+            found = b"".join(map(self.coded.__getitem__, self.pieces(word)))
+        else:  # characters that are no piece part the text and become their bytes
+            found = b"".join(
+                self[part] if known else b"".join(self.bytes[b] for b in part.encode())
+                for known, part in ((k, "".join(g)) for k, g in groupby(word, self.coded.__contains__))
+            )
+        self[word] = found
         return found
 
     def encode(self, text: str | None) -> np.ndarray:
