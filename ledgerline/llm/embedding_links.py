@@ -19,41 +19,36 @@ from ledgerline.session import new_work_dir
 from ledgerline.sinks.files import write_table
 
 _BLOCKS = 3
-
-
-def cap_height(dims: int, share: float) -> float:
-    """The cosine that a random direction exceeds with probability ``share``."""
-    x = np.linspace(-1, 1, 200_001)
-    density = np.clip(1 - x * x, 0, None) ** ((dims - 3) / 2) if dims > 3 else np.ones_like(x)
-    above = np.cumsum(density[::-1]) / density.sum()
-    return float(x[::-1][np.searchsorted(above, share)])
+_VECTORS = 1000
 
 
 class CapFilters:
-    """``size ** 3`` filter directions; a random vector passes about ``passed``."""
+    """``size ** 3`` filter directions, of which each vector passes ``passed``: its
+    cap is as wide as that takes, so that none is left without filters."""
 
-    def __init__(self, dims: int, size: int, passed: float, seed: int = 7):
+    def __init__(self, dims: int, size: int, passed: int, seed: int = 7):
         random = np.random.default_rng([seed, dims])
-        self.size = size
-        # Few dimensions: some blocks are empty and every vector scores zero there.
+        self.size, self.passed = size, passed
+        # With fewer than three dimensions some blocks are empty: all score zero there.
         self.blocks = np.array_split(np.arange(dims), _BLOCKS)
         self.codes = []
         for block in self.blocks:
             code = random.standard_normal((len(block), size))
             self.codes.append(code / np.maximum(np.linalg.norm(code, axis=0), 1e-300))
-        self.least = cap_height(dims, passed / size**_BLOCKS) * np.sqrt(sum(len(b) > 0 for b in self.blocks))
-
-    def decode(self, vectors: np.ndarray) -> list[np.ndarray]:
-        """The numbers of all filters that each unit vector passes."""
-        first, second, third = (vectors[:, b] @ c for b, c in zip(self.blocks, self.codes))
-        found = []
-        for a, b, c in zip(first, second, third):
-            two = (a[:, None] + b).ravel()
-            # Only pairs that the best third part can lift over the bound go on.
-            hopeful = np.flatnonzero(two + c.max() >= self.least)
-            i, k = np.nonzero(two[hopeful, None] + c >= self.least)
-            found.append(hopeful[i] * self.size + k)
-        return found
+        # With every block's directions ranked by score, a choice of ranks beats all
+        # choices of lower ranks, so only these can be among the best.
+        rank = np.indices((min(size, passed),) * _BLOCKS).reshape(_BLOCKS, -1)
+        self.ranks = rank[:, np.prod(rank + 1, axis=0) <= passed]
+
+    def decode(self, vectors: np.ndarray) -> np.ndarray:
+        """The numbers of the filters that each unit vector passes, a row each."""
+        total, number = 0.0, 0
+        for block, code, rank in zip(self.blocks, self.codes, self.ranks):
+            scores = vectors[:, block] @ code
+            best = np.argsort(-scores, axis=1, kind="stable")[:, rank]
+            total = total + np.take_along_axis(scores, best, axis=1)
+            number = number * self.size + best
+        return np.take_along_axis(number, np.argsort(-total, axis=1, kind="stable")[:, : self.passed], axis=1)
 
 
 def _matrix(column: pa.Array) -> np.ndarray:
@@ -67,19 +62,20 @@ def _unit(vectors: np.ndarray) -> np.ndarray:
     return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
 
 
-def _passed(batches, size: int, passed: float):
+def _passed(batches, size: int, passed: int):
     made: dict[int, CapFilters] = {}
-    for batch in batches:
-        lengths = np.asarray(batch.column(1).value_lengths())
-        for dims in np.unique(lengths):
-            rows = batch.filter(pa.array(lengths == dims))
-            filters = made.setdefault(int(dims), CapFilters(int(dims), size, passed))
-            numbers = filters.decode(_unit(_matrix(rows.column(1))))
-            each = np.repeat(np.arange(len(rows)), [len(x) for x in numbers])
-            yield pa.RecordBatch.from_arrays(
-                [rows.column(0).take(pa.array(each)), pa.array(np.full(len(each), dims, np.int32)), pa.array(np.concatenate(numbers).astype(np.int64))],
-                ["node", "dims", "filter"],
-            )
+    for whole in batches:
+        for start in range(0, len(whole), _VECTORS):
+            batch = whole.slice(start, _VECTORS)
+            lengths = np.asarray(batch.column(1).value_lengths())
+            for dims in np.unique(lengths).tolist():
+                rows = batch.filter(pa.array(lengths == dims))
+                if dims not in made:
+                    made[dims] = CapFilters(dims, size, passed)
+                numbers = made[dims].decode(_unit(_matrix(rows.column(1))))
+                node = rows.column(0).take(pa.array(np.repeat(np.arange(len(rows)), numbers.shape[1])))
+                columns = [node, pa.array(np.full(numbers.size, dims, np.int32)), pa.array(numbers.ravel().astype(np.int64))]
+                yield pa.RecordBatch.from_arrays(columns, ["node", "dims", "filter"])
 
 
 def _similar(batches, least: float):
@@ -98,7 +94,7 @@ def embedding_links(
     label_col: str = "label",
     least_cosine: float = 0.93,
     code_size: int = 64,
-    filters_passed: float = 40,
+    filters_passed: int = 40,
 ) -> DataFrame:
     """One row per row of ``df``: its id, ``n_links`` (other vectors linked
     directly), ``component_id`` (smallest id reachable, itself included) and

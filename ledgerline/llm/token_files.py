@@ -14,6 +14,7 @@ import json
 import re
 import struct
 import uuid
+from array import array
 from functools import lru_cache
 
 import numpy as np
@@ -29,7 +30,7 @@ from ledgerline.sinks.files import write_table
 
 _MAGIC = b"TOKDAC1\n"
 _RUN = 512  # tokens between two entries of a rank directory
-_WORDS_HELD = 400_000
+_WORDS_HELD = 1_000_000  # about 200 MB
 
 
 class DirectCodes:
@@ -105,10 +106,15 @@ class WordTokens(dict):
         self.tokenizer.encode_special_tokens = True  # their names in a text are ordinary text
 
     def whole(self, text: str) -> bytes:
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+        return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
 
     def __missing__(self, word: str) -> bytes | None:
-        self[word] = found = None if self._odd.search(word) else self.whole(word)
+        if word[-1] in ".," and word[-2:-1].isalpha():  # a letter and a stop are never joined
+            found = self[word[:-1]]
+            found = found and found + self[word[-1]]
+        else:
+            found = None if self._odd.search(word) else self.whole(word)
+        self[word] = found
         return found
 
     def encode(self, text: str | None) -> bytes:
@@ -117,8 +123,10 @@ class WordTokens(dict):
             return b""
         if len(self) > _WORDS_HELD:
             self.clear()
-        found = list(map(self.__getitem__, self._words.findall(text)))
-        return self.whole(text) if None in found else b"".join(found)
+        try:
+            return b"".join(map(self.__getitem__, self._words.findall(text)))
+        except TypeError:  # a word with other white space
+            return self.whole(text)
 
 
 @lru_cache(2)
