@@ -24,6 +24,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from ledgerline.session import new_work_dir
 from ledgerline.sinks.files import write_table
@@ -104,6 +105,11 @@ class WordTokens(dict):
         super().__init__()
         self.tokenizer = Tokenizer.from_str(tokenizer)
         self.tokenizer.encode_special_tokens = True  # their names in a text are ordinary text
+        self.model = self.tokenizer.model
+        # The model sees bytes as characters: printable ones as they are, others from 256 on.
+        shown = set(ByteLevel.alphabet())
+        hidden = [b for b in range(256) if chr(b) not in shown]
+        self.shown = {b: 256 + k for k, b in enumerate(hidden)}
 
     def whole(self, text: str) -> bytes:
         return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
@@ -112,6 +118,9 @@ class WordTokens(dict):
         if word[-1] in ".," and word[-2:-1].isalpha():  # a letter and a stop are never joined
             found = self[word[:-1]]
             found = found and found + self[word[-1]]
+        elif word.removeprefix(" ").isalpha() and max(word) < "\u0250":  # Latin letters: nothing to part
+            shown = word.encode().decode("latin-1").translate(self.shown)
+            found = array("I", [token.id for token in self.model.tokenize(shown)]).tobytes()
         else:
             found = None if self._odd.search(word) else self.whole(word)
         self[word] = found
@@ -202,7 +211,10 @@ def read_token_files(files: DataFrame, id_col: str = "doc_id") -> DataFrame:
                     doc_ids, ends, codes = unpack_documents(data.read())
                 begins = np.concatenate([[0], ends[:-1]])
                 for k in range(0, len(ends), 1000):
-                    tokens = [codes.read(a, b).tobytes() for a, b in zip(begins[k : k + 1000].tolist(), ends[k : k + 1000].tolist())]
+                    first, last = int(begins[k]), int(ends[k : k + 1000][-1])
+                    stretch = codes.read(first, last).tobytes()
+                    bounds = zip((4 * (begins[k : k + 1000] - first)).tolist(), (4 * (ends[k : k + 1000] - first)).tolist())
+                    tokens = [stretch[a:b] for a, b in bounds]
                     doc_id = doc_ids[k : k + 1000]
                     yield pa.RecordBatch.from_arrays(
                         [pa.array(doc_id, mask=doc_id == -(2**63)), pa.array(begins[k : k + 1000] + start), pa.array(tokens, pa.binary())],
