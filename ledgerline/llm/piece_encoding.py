@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 _SPACE = "▁"  # stands for a space inside pieces
-_WORDS_HELD = 1_000_000  # about 250 MB
+_WORDS_HELD = 500_000  # about 125 MB
 
 
 class PieceEncoder(dict):
