@@ -11,8 +11,9 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from ledgerline.session import reliable_checkpoint
 
@@ -102,9 +103,7 @@ def number_rows(df: DataFrame, keys: Sequence[Column], row_col: str = "row_no")
     first number (a window over one row per partition), and rows are numbered
     by their index inside their partition.
     """
-    # The sort samples its input before it shuffles; reading a materialised
-    # copy keeps the upstream plan from running twice.
-    ordered = reliable_checkpoint(reliable_checkpoint(df).orderBy(*keys))
+    ordered = reliable_checkpoint(df.orderBy(*keys))
     located = ordered.withColumn("_part", F.spark_partition_id()).withColumn(
         "_index", F.monotonically_increasing_id()
     )
@@ -118,10 +117,6 @@ def number_rows(df: DataFrame, keys: Sequence[Column], row_col: str = "row_no")
     return numbered.select(row_col, *df.columns)
 
 
-# Pages up to this depth come from a partial top-k in each task.
-_TOP_K_PAGE_DEPTH = 100_000
-
-
 def paginate(
     df: DataFrame,
     keys: Sequence[Column],
@@ -133,23 +128,14 @@ def paginate(
     """One page (1-based) of ``df`` sorted by ``keys``, with row numbers and the
     total row count on every row.  A page beyond the end is empty.
 
-    Shallow pages come from a partial top-k in every task (only ``page *
-    size`` rows per task reach the final sort); deep pages use ``number_rows``.
+    One pass over ``df`` counts its rows and finds the page, whose ``size`` rows
+    are all that is fetched.
     """
     if page < 1 or size < 1:
         raise ValueError("page and size start at 1")
-    first, last = (page - 1) * size + 1, page * size
-    # The page and the total both read the rows: materialise them once.
-    df = reliable_checkpoint(df)
-    if last <= _TOP_K_PAGE_DEPTH:
-        head = df.orderBy(*keys).limit(last)
-        w = Window.orderBy(*keys)
-        numbered = head.withColumn(row_col, F.row_number().over(w).cast("long"))
-    else:
-        numbered = number_rows(df, keys, row_col)
-    total = df.select(F.count(F.lit(1))).scalar()
-    return (
-        numbered.where(F.col(row_col).between(first, last))
-        .select(row_col, *df.columns)
-        .withColumn(total_col, total)
-    )
+    before = (page - 1) * size
+    counted = Observation()
+    rows = df.observe(counted, F.count(F.lit(1)).alias("rows")).orderBy(*keys).offset(before).limit(size).collect()
+    numbered = [(before + k, *row, counted.get["rows"]) for k, row in enumerate(rows, 1)]
+    schema = StructType([StructField(row_col, LongType()), *df.schema.fields, StructField(total_col, LongType())])
+    return df.sparkSession.createDataFrame(numbered, schema)

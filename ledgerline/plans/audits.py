@@ -119,11 +119,15 @@ def reconcile_year_totals(t: SalesTables) -> DataFrame:
         F.sum("net").alias("lines_total"),
         F.coalesce(F.sum(F.when(billed, F.col("known_net"))), F.lit(0)).alias("report_total"),
     )
+
+    def exact(total):  # one digit to spare, or the difference would lose its last decimal
+        return F.coalesce(total, F.lit(0)).cast("decimal(37,7)")
+
     return totals.select(
         F.col("year").cast("int"),
         F.col("lines_total").cast("double"),
         F.col("report_total").cast("double"),
-        (F.coalesce(F.col("lines_total"), F.lit(0)) - F.col("report_total")).cast("double").alias("dropped"),
+        (exact(F.col("lines_total")) - exact(F.col("report_total"))).cast("double").alias("dropped"),
     )
 
 

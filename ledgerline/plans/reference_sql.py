@@ -18,220 +18,6 @@ JOIN sales_orders o ON od.orderid = o.orderid
 JOIN customers c ON o.custid = c.custid
 """
 
-ORDER_STAR_SQL = f"""
-SELECT o.orderid, c.companyname, c.contactname, c.country,
-       e.lastname || ', ' || e.firstname AS employee_name, e.title,
-       sh.companyname AS shipper_name, o.shipname, o.orderdate, o.requireddate, o.freight,
-       od.productid, CAST({NET} AS DECIMAL(38,7)) AS net
-FROM order_details od
-JOIN sales_orders o ON od.orderid = o.orderid
-JOIN customers c ON o.custid = c.custid
-JOIN employees e ON o.empid = e.empid
-JOIN shippers sh ON o.shipperid = sh.shipperid
-JOIN products p ON od.productid = p.productid
-"""
-
-# Known-product lines totalled per order, then orders billed by group.
-def _orders_report(amount) -> str:
-    return f"""
-WITH order_net AS (
-  SELECT od.orderid, SUM({NET}) AS net
-  FROM order_details od SEMI JOIN products p ON od.productid = p.productid
-  GROUP BY od.orderid
-), billed AS (
-  SELECT c.companyname, c.contactname, c.country,
-         e.lastname || ', ' || e.firstname AS employee_name, e.title,
-         sh.companyname AS shipper_name, o.shipname, o.orderdate, o.requireddate, o.freight, t.net
-  FROM order_net t
-  JOIN sales_orders o ON o.orderid = t.orderid
-  JOIN customers c ON c.custid = o.custid
-  JOIN employees e ON e.empid = o.empid
-  JOIN shippers sh ON sh.shipperid = o.shipperid
-), grouped AS (
-  SELECT companyname, contactname, country, employee_name, title, shipper_name, shipname,
-         orderdate, requireddate, max(freight) AS freight, sum(net) AS net
-  FROM billed
-  GROUP BY ALL
-)
-SELECT companyname AS customer_name,
-       contactname AS customer_contact_name,
-       CASE country WHEN 'UK' THEN 'United Kingdom' WHEN 'USA' THEN 'United States' ELSE country END
-         AS customer_country,
-       employee_name,
-       title AS employee_title,
-       shipper_name,
-       shipname AS ship_name,
-       strftime(orderdate, '%Y-%m-%d') AS order_date,
-       strftime(requireddate, '%Y-%m-%d') AS delivery_date,
-       {amount("freight")} AS freight_value,
-       {amount("net")} AS order_value,
-       {amount("freight + net")} AS billable_value
-FROM grouped
-"""
-
-
-ORDERS_REPORT_SQL = _orders_report(lambda x: f"({x})::DOUBLE")
-
-# The sales fact with the order year: lines whose order and customer exist.
-_FACT = f"""
-SELECT c.custid, c.companyname, c.country, year(o.orderdate) AS yr, {NET} AS net
-FROM order_details od
-JOIN sales_orders o ON o.orderid = od.orderid
-JOIN customers c ON c.custid = o.custid
-"""
-
-
-def _year_sums(years) -> str:
-    return ",\n       ".join(f"sum(if(yr = {y}, net, 0))::DOUBLE AS sales_{y}" for y in years)
-
-
-def _customer_sales(years) -> str:
-    return f"""
-SELECT companyname AS customer_name,
-       {_year_sums(years)}
-FROM ({_FACT}) f
-GROUP BY companyname
-"""
-
-
-CUSTOMER_SALES_BY_YEAR_SQL = _customer_sales((2021, 2022, 2023))
-CUSTOMER_SALES_ALL_YEARS_SQL = _customer_sales((2020, 2021, 2022, 2023, 2024))
-
-SALES_BY_COUNTRY_SQL = f"""
-SELECT country,
-       {_year_sums((2023,))}
-FROM ({_FACT}) f
-GROUP BY country
-"""
-
-SALES_BY_COUNTRY_BY_YEAR_SQL = f"""
-SELECT c.country, CAST(year(o.orderdate) AS INTEGER) AS year, CAST(SUM({NET}) AS DOUBLE) AS sales
-FROM sales_orders o
-JOIN order_details od ON o.orderid = od.orderid
-JOIN customers c ON o.custid = c.custid
-GROUP BY c.country, year(o.orderdate)
-"""
-
-
-def _trend(cur: str, prev: str) -> str:
-    a, b = f"coalesce(CASE WHEN isnan({cur}) THEN 0 ELSE {cur} END, 0)", f"coalesce(CASE WHEN isnan({prev}) THEN 0 ELSE {prev} END, 0)"
-    return f"CASE WHEN {a} > {b} THEN 'up' WHEN {a} < {b} THEN 'down' ELSE 'flat' END"
-
-
-CUSTOMER_SALES_TRENDS_SQL = f"""
-SELECT customer_name, sales_2021, sales_2022, sales_2023,
-       {_trend('sales_2022', 'sales_2021')} AS trend_2022,
-       {_trend('sales_2023', 'sales_2022')} AS trend_2023
-FROM ({CUSTOMER_SALES_BY_YEAR_SQL}) s
-"""
-
-CUSTOMER_TRENDS_ALL_YEARS_SQL = f"""
-SELECT customer_name, sales_2020, sales_2021, sales_2022, sales_2023, sales_2024,
-       {_trend('sales_2021', 'sales_2020')} AS trend_2021,
-       {_trend('sales_2022', 'sales_2021')} AS trend_2022,
-       {_trend('sales_2023', 'sales_2022')} AS trend_2023,
-       {_trend('sales_2024', 'sales_2023')} AS trend_2024
-FROM ({CUSTOMER_SALES_ALL_YEARS_SQL}) s
-"""
-
-DECLINING_CUSTOMERS_SQL = f"""
-SELECT customer_name, sales_2022, sales_2023,
-       coalesce(sales_2023, 0) - coalesce(sales_2022, 0) AS change
-FROM ({CUSTOMER_SALES_TRENDS_SQL}) s
-WHERE trend_2023 = 'down'
-"""
-
-_SCORES = f"""
-SELECT custid, companyname, sum(if(yr = 2023, net, 0)) AS score
-FROM ({_FACT}) f
-GROUP BY custid, companyname
-"""
-
-_TOP_SET = f"""
-SELECT custid, companyname, score, rank() OVER (ORDER BY score DESC NULLS LAST) AS rnk
-FROM ({_SCORES}) s
-QUALIFY rnk <= 10
-"""
-
-TOP_CUSTOMERS_WITH_TIES_SQL = f"""
-SELECT custid, companyname, CAST(score AS DOUBLE) AS sales_2023, CAST(rnk AS INTEGER) AS rank
-FROM ({_TOP_SET}) t
-"""
-
-TOP_CUSTOMERS_PER_YEAR_SQL = f"""
-WITH cand AS (
-  SELECT DISTINCT o.custid, c.companyname
-  FROM sales_orders o JOIN order_details od ON o.orderid = od.orderid JOIN customers c ON o.custid = c.custid
-), per_year AS (
-  SELECT o.custid, year(o.orderdate) AS year, SUM({NET}) AS net
-  FROM sales_orders o JOIN order_details od ON o.orderid = od.orderid JOIN customers c ON o.custid = c.custid
-  GROUP BY o.custid, year(o.orderdate)
-), grid AS (
-  SELECT cand.custid, cand.companyname, y.year, coalesce(p.net, 0) AS score
-  FROM cand CROSS JOIN (SELECT unnest([2020, 2021, 2022, 2023, 2024]) AS year) y
-  LEFT JOIN per_year p ON p.custid = cand.custid AND p.year = y.year
-)
-SELECT CAST(year AS INTEGER) AS year, custid, companyname, CAST(score AS DOUBLE) AS sales,
-       CAST(rank() OVER (PARTITION BY year ORDER BY score DESC NULLS LAST) AS INTEGER) AS rank
-FROM grid
-QUALIFY rank <= 10
-"""
-
-TOP_CUSTOMER_ORDERS_SQL = f"""
-SELECT o.orderid, o.custid, t.companyname, e.lastname || ', ' || e.firstname AS employee_name, o.orderdate
-FROM sales_orders o
-JOIN ({_TOP_SET}) t ON o.custid = t.custid
-JOIN employees e ON o.empid = e.empid
-"""
-
-EMPLOYEE_CUSTOMER_PAIRS_SQL = f"""
-SELECT DISTINCT employee_name, custid FROM ({TOP_CUSTOMER_ORDERS_SQL}) x
-"""
-
-TOP_PERFORMERS_LONG_SQL = f"""
-WITH pairs AS (SELECT DISTINCT companyname, custid, employee_name FROM ({TOP_CUSTOMER_ORDERS_SQL}) x)
-SELECT companyname AS customer_name,
-       CAST(row_number() OVER (PARTITION BY companyname ORDER BY employee_name ASC NULLS FIRST) AS INTEGER) AS position,
-       employee_name
-FROM pairs
-"""
-
-KEY_ACCOUNT_COLUMNS = (
-    ("Aldmere Provisions", "customer_aldmere_provisions"),
-    ("Brenholt Trading", "customer_brenholt_trading"),
-    ("Corvane Foods", "customer_corvane_foods"),
-    ("Dellwick Imports", "customer_dellwick_imports"),
-    ("Elstraad Markets", "customer_elstraad_markets"),
-    ("Farrowgate Supply", "customer_farrowgate_supply"),
-    ("Gilvane & Co.", "customer_gilvane_co"),
-    ("Hollisk Handel", "customer_hollisk_handel"),
-    ("Istrova Delikatessen", "customer_istrova_delikatessen"),
-    ("Jorvath Wholesale", "customer_jorvath_wholesale"),
-)
-
-_PIVOT_COLUMNS = ",\n       ".join(
-    f"coalesce(max(coalesce(employee_name, '')) FILTER (WHERE customer_name = '{name.replace(chr(39), chr(39) * 2)}'), '') AS {col}"
-    for name, col in KEY_ACCOUNT_COLUMNS
-)
-
-TOP_PERFORMERS_NUMBERED_SQL = f"""
-SELECT CAST(position AS BIGINT) AS row_no,
-       {_PIVOT_COLUMNS}
-FROM ({TOP_PERFORMERS_LONG_SQL}) l
-GROUP BY position
-"""
-
-TOP_PERFORMERS_SQL = f"""
-SELECT {", ".join(col for _, col in KEY_ACCOUNT_COLUMNS)}
-FROM ({TOP_PERFORMERS_NUMBERED_SQL}) n
-"""
-
-TOP_PERFORMERS_PAGE_SQL = f"""
-SELECT *, (SELECT count(*) FROM ({TOP_PERFORMERS_NUMBERED_SQL}) a) AS total_rows
-FROM ({TOP_PERFORMERS_NUMBERED_SQL}) n
-WHERE row_no BETWEEN 1 AND 10
-"""
-
 ORDER_LINE_NET_AMOUNTS_SQL = f"""
 SELECT od.orderid, od.productid, CAST({NET} AS DECIMAL(38,7)) AS net FROM order_details od
 """
@@ -311,23 +97,6 @@ SELECT 'line_unknown_product',
         WHERE NOT EXISTS (SELECT 1 FROM products p WHERE p.productid = od.productid))
 """
 
-MERGED_ORDER_GROUPS_SQL = f"""
-SELECT c.companyname AS customer_name, c.contactname AS customer_contact_name, c.country,
-       e.lastname || ', ' || e.firstname AS employee_name, e.title AS employee_title,
-       sh.companyname AS shipper_name, o.shipname AS ship_name,
-       strftime(o.orderdate, '%Y-%m-%d') AS order_date, strftime(o.requireddate, '%Y-%m-%d') AS delivery_date,
-       count(DISTINCT o.orderid) AS order_count, list_sort(list(DISTINCT o.orderid)) AS orderids
-FROM sales_orders o
-JOIN customers c ON o.custid = c.custid
-JOIN employees e ON o.empid = e.empid
-JOIN shippers sh ON o.shipperid = sh.shipperid
-JOIN order_details od ON o.orderid = od.orderid
-JOIN products p ON od.productid = p.productid
-GROUP BY c.companyname, c.contactname, c.country, e.lastname || ', ' || e.firstname,
-         e.title, sh.companyname, o.shipname, o.orderdate, o.requireddate
-HAVING count(DISTINCT o.orderid) >= 2
-"""
-
 LATE_LOADED_LINES_SQL = f"""
 SELECT CAST(year(o.orderdate) AS INTEGER) AS year,
        count(*) FILTER (WHERE year(od.loaded_at) > year(o.orderdate)) AS late_lines,
@@ -338,88 +107,6 @@ JOIN customers c ON o.custid = c.custid
 GROUP BY year(o.orderdate)
 """
 
-RECONCILE_YEAR_TOTALS_SQL = f"""
-WITH lines AS (
-  SELECT year(o.orderdate) AS year, {NET} AS net,
-         (e.empid IS NOT NULL AND sh.shipperid IS NOT NULL AND p.productid IS NOT NULL) AS billed
-  FROM order_details od
-  JOIN sales_orders o ON od.orderid = o.orderid
-  JOIN customers c ON o.custid = c.custid
-  LEFT JOIN employees e ON o.empid = e.empid
-  LEFT JOIN shippers sh ON o.shipperid = sh.shipperid
-  LEFT JOIN products p ON od.productid = p.productid
-)
-SELECT CAST(year AS INTEGER) AS year,
-       CAST(SUM(net) AS DOUBLE) AS lines_total,
-       CAST(coalesce(SUM(net) FILTER (WHERE billed), 0) AS DOUBLE) AS report_total,
-       CAST(coalesce(SUM(net), 0) - coalesce(SUM(net) FILTER (WHERE billed), 0) AS DOUBLE) AS dropped
-FROM lines GROUP BY year
-"""
-
-FILTER_ORDERS_REPORT_SQL = f"""
-SELECT * FROM ({ORDERS_REPORT_SQL}) r
-WHERE lower(customer_country) LIKE '%united%' AND billable_value > 1000
-"""
-
-FILTER_CUSTOMER_SALES_SQL = f"""
-SELECT * FROM ({CUSTOMER_SALES_BY_YEAR_SQL}) s
-WHERE (starts_with(lower(customer_name), 'hol') OR contains(lower(customer_name), 'trading'))
-  AND sales_2023 > 1000 AND sales_2023 < 5000000
-"""
-
-_REPORT_COLUMNS = (
-    "customer_name", "customer_contact_name", "customer_country", "employee_name", "employee_title",
-    "shipper_name", "ship_name", "order_date", "delivery_date", "freight_value", "order_value",
-    "billable_value",
-)
-
-_SORT_ORDER = ", ".join(
-    ["customer_country ASC NULLS FIRST", "billable_value DESC NULLS LAST"]
-    + [f"{c} ASC NULLS FIRST" for c in _REPORT_COLUMNS if c not in ("customer_country", "billable_value")]
-)
-
-SORT_ORDERS_REPORT_SQL = f"""
-SELECT row_number() OVER (ORDER BY {_SORT_ORDER}) AS row_no, *
-FROM ({ORDERS_REPORT_SQL}) r
-"""
-
-ORDERS_REPORT_PAGE_SQL = f"""
-SELECT *, (SELECT count(*) FROM ({ORDERS_REPORT_SQL}) a) AS total_rows
-FROM ({SORT_ORDERS_REPORT_SQL}) s
-WHERE row_no BETWEEN 41 AND 60
-"""
-
-CUSTOMER_SALES_PAGE_SQL = f"""
-SELECT * FROM (
-  SELECT row_number() OVER (ORDER BY sales_2023 DESC NULLS LAST, customer_name ASC NULLS FIRST) AS row_no, *,
-         count(*) OVER () AS total_rows
-  FROM ({CUSTOMER_SALES_BY_YEAR_SQL}) s
-) p WHERE row_no BETWEEN 11 AND 20
-"""
-
-ORDERS_REPORT_NULL_AUDIT_SQL = "\nUNION ALL\n".join(
-    f"SELECT '{c}' AS column_name, count(*) FILTER (WHERE {c} IS NULL) AS null_cells FROM ({ORDERS_REPORT_SQL}) r"
-    for c in _REPORT_COLUMNS
-)
-
-_ORDERS_REPORT_EXACT = _orders_report(lambda x: f"({x})")
-
-
-def _money(c: str) -> str:
-    return f"'USD ' || CAST(round({c}, 2) AS VARCHAR)"
-
-
-ORDERS_REPORT_MONEY_TEXT_SQL = f"""
-SELECT customer_name, customer_contact_name, customer_country, employee_name, employee_title,
-       shipper_name, ship_name, order_date, delivery_date,
-       {_money('freight_value')} AS freight_value,
-       {_money('order_value')} AS order_value,
-       {_money('billable_value')} AS billable_value
-FROM ({_ORDERS_REPORT_EXACT}) r
-"""
-
-# Lookup from the fetched flag document: names trimmed of all outer white
-# space, the entry latest in the array winning for a repeated name.
 _SPACE = r"[\s\x{000B}\pZ\x{0085}\x{FEFF}]"
 
 READ_FLAG_LOOKUP_SQL = f"""
@@ -438,75 +125,11 @@ SELECT name, image FROM named
 QUALIFY row_number() OVER (PARTITION BY name ORDER BY pos DESC) = 1
 """
 
-ORDERS_GRID_WITH_FLAGS_SQL = f"""
-SELECT r.*, f.image AS flag
-FROM ({ORDERS_REPORT_SQL}) r LEFT JOIN ({READ_FLAG_LOOKUP_SQL}) f ON r.customer_country = f.name
-"""
-
-ORDERS_WITH_KNOWN_FLAG_SQL = f"""
-SELECT r.* FROM ({ORDERS_REPORT_SQL}) r
-WHERE r.customer_country IN (SELECT name FROM ({READ_FLAG_LOOKUP_SQL}) f)
-"""
-
-COUNTRIES_WITHOUT_FLAG_SQL = f"""
-SELECT customer_country, count(*) AS report_rows
-FROM ({ORDERS_REPORT_SQL}) r
-WHERE customer_country IS NULL
-   OR customer_country NOT IN (SELECT name FROM ({READ_FLAG_LOOKUP_SQL}) f)
-GROUP BY customer_country
-"""
-
 LOAD_TABLES_FILES_SQL = "\nUNION ALL\n".join(
     f"SELECT '{t}' AS table_name, count(*) AS row_count FROM {t}"
     for t in ("customers", "employees", "shippers", "products", "sales_orders", "order_details")
 )
 
-_FOUR_REPORTS = (
-    ("orders_report", ORDERS_REPORT_SQL),
-    ("customer_sales_by_year", CUSTOMER_SALES_BY_YEAR_SQL),
-    ("top_performers", TOP_PERFORMERS_SQL),
-    ("sales_by_country", SALES_BY_COUNTRY_SQL),
-)
-
-PUBLISH_REPORTS_JSON_SQL = "\nUNION ALL\n".join(
-    f"SELECT '{name}' AS report_name, count(*) AS rows_written, count(*) > 0 AS published FROM ({q}) r"
-    for name, q in _FOUR_REPORTS
-)
-
-PUBLISH_ALL_REPORTS_SQL = "\nUNION ALL\n".join(
-    f"SELECT '{name}' AS report_name, count(*) AS rows_written FROM ({q}) r" for name, q in _FOUR_REPORTS
-)
-
-
-def _arrow(cur: str, prev: str) -> str:
-    return f"CASE {_trend(f'CAST({cur} AS DOUBLE)', f'CAST({prev} AS DOUBLE)')} WHEN 'up' THEN '↑' WHEN 'down' THEN '↓' ELSE '' END"
-
-
-CUSTOMER_TREND_TEXT_SQL = f"""
-WITH s AS (
-  SELECT companyname AS customer_name,
-         {", ".join(f"sum(if(yr = {y}, net, 0)) AS s{y}" for y in (2021, 2022, 2023))}
-  FROM ({_FACT}) f
-  GROUP BY companyname
-)
-SELECT customer_name,
-       'USD ' || CAST(round(s2021, 2) AS VARCHAR) AS sales_2021_text,
-       CAST(round(s2022, 2) AS VARCHAR) || ' ' || {_arrow('s2022', 's2021')} AS cell_2022,
-       CAST(round(s2023, 2) AS VARCHAR) || ' ' || {_arrow('s2023', 's2022')} AS cell_2023
-FROM s
-"""
-
-SALES_MAP_SERIES_SQL = f"""
-WITH s AS (
-  SELECT country, sum(if(yr = 2023, net, 0)) AS amount
-  FROM ({_FACT}) f
-  GROUP BY country
-)
-SELECT country AS location, CAST(amount AS DOUBLE) AS value,
-       '$' || format('{{:,.2f}}', round(amount, 2)) AS label
-FROM s
-"""
-
 EMPLOYEE_SALES_BY_YEAR_SQL = f"""
 SELECT e.empid, e.lastname || ', ' || e.firstname AS employee_name, CAST(year(o.orderdate) AS INTEGER) AS year,
        count(DISTINCT o.orderid) AS orders, CAST(SUM({NET}) AS DOUBLE) AS sales
@@ -533,42 +156,3 @@ FROM sales_orders o
 JOIN shippers s ON o.shipperid = s.shipperid
 GROUP BY o.shipperid, s.companyname, year(o.orderdate)
 """
-
-TOP_PERFORMERS_BY_YEAR_SQL = f"""
-WITH top AS ({TOP_CUSTOMERS_PER_YEAR_SQL}),
-pairs AS (
-  SELECT DISTINCT t.year, t.companyname, o.custid, e.lastname || ', ' || e.firstname AS employee_name
-  FROM sales_orders o
-  JOIN top t ON t.custid = o.custid
-  JOIN employees e ON e.empid = o.empid
-)
-SELECT year, companyname AS customer_name,
-       CAST(row_number() OVER (PARTITION BY year, companyname ORDER BY employee_name ASC NULLS FIRST) AS INTEGER)
-         AS position,
-       employee_name
-FROM pairs
-"""
-
-_GROWTH_YEARS = (2020, 2021, 2022, 2023, 2024)
-
-CUSTOMER_SALES_GROWTH_SQL = f"""
-WITH s AS (
-  SELECT companyname AS customer_name,
-         {", ".join(f"sum(if(yr = {y}, net, 0)) AS s{y}" for y in _GROWTH_YEARS)}
-  FROM ({_FACT}) f
-  GROUP BY companyname
-)
-""" + "\nUNION ALL\n".join(
-    f"SELECT customer_name, {cur} AS year, s{cur}::DOUBLE AS sales, s{prev}::DOUBLE AS previous, "
-    f"(coalesce(s{cur}, 0) - coalesce(s{prev}, 0))::DOUBLE AS change FROM s"
-    for prev, cur in zip(_GROWTH_YEARS, _GROWTH_YEARS[1:])
-)
-
-EMPLOYEE_CUSTOMER_TENURE_SQL = f"""
-SELECT employee_name, custid, companyname,
-       CAST(min(year(orderdate)) AS INTEGER) AS first_year,
-       CAST(max(year(orderdate)) AS INTEGER) AS last_year,
-       count(*) AS orders
-FROM ({TOP_CUSTOMER_ORDERS_SQL}) x
-GROUP BY employee_name, custid, companyname
-"""

@@ -164,11 +164,7 @@ def top_customers_per_year(t: SalesTables, years: Sequence[int] = (2020, 2021, 2
     )
 
 
-def top_customer_orders(t: SalesTables, year: int = YEAR, n: int = TOP_N) -> DataFrame:
-    """Every order, any year, of the top customers, with the employee who took it.
-
-    Orders without lines count; orders whose employee is unknown drop out.
-    """
+def _served_top_customers(t: SalesTables, year: int, n: int) -> DataFrame:
     # The top set is small except when a year ties at zero; materialise it
     # once so the size check and the join do not recompute the ranking.
     top = reliable_checkpoint(top_customers_with_ties(t, year, n).select("custid", "companyname"))
@@ -178,17 +174,24 @@ def top_customer_orders(t: SalesTables, year: int = YEAR, n: int = TOP_N) -> Dat
         t.sales_orders.select("orderid", "custid", "empid", "orderdate")
         .join(top, "custid")
         .join(employees, "empid")
-        .select("orderid", "custid", "companyname", "employee_name", "orderdate")
     )
 
 
+def top_customer_orders(t: SalesTables, year: int = YEAR, n: int = TOP_N) -> DataFrame:
+    """Every order, any year, of the top customers, with the employee who took it.
+
+    Orders without lines count; orders whose employee is unknown drop out.
+    """
+    return _served_top_customers(t, year, n).select("orderid", "custid", "companyname", "employee_name", "orderdate")
+
+
 def employee_customer_tenure(t: SalesTables, year: int = YEAR, n: int = TOP_N) -> DataFrame:
-    """Per employee name and top customer: the first and last year the
+    """Per employee and top customer: the first and last year the
     employee took one of its orders, and how many orders (any year, with or
     without lines)."""
-    orders = top_customer_orders(t, year, n)
+    orders = _served_top_customers(t, year, n)
     order_year = F.year("orderdate")
-    return orders.groupBy("employee_name", "custid", "companyname").agg(
+    return orders.groupBy("empid", "employee_name", "custid", "companyname").agg(
         F.min(order_year).cast("int").alias("first_year"),
         F.max(order_year).cast("int").alias("last_year"),
         F.count(F.lit(1)).alias("orders"),
@@ -249,43 +252,23 @@ KEY_ACCOUNTS = (
 )
 
 
-# Most columns a table built from the top set's own names may have.
-MAX_NAMED_COLUMNS = 100
-
-
-def top_customer_names(t: SalesTables, year: int = YEAR, n: int = TOP_N, limit: int = MAX_NAMED_COLUMNS) -> list[str]:
-    """Company names of the top set in rank order, then name order.
-
-    Ties can admit every customer, so more than ``limit`` names is an error
-    rather than a silently shortened list.
-    """
-    top = top_customers_with_ties(t, year, n).where(F.col("companyname").isNotNull())
-    named = top.groupBy("companyname").agg(F.min("rank").alias("best")).orderBy("best", "companyname")
-    rows = named.limit(limit + 1).collect()
-    if len(rows) > limit:
-        raise ValueError(f"the top set holds more than {limit} company names; pass the columns explicitly")
-    return [r["companyname"] for r in rows]
-
-
 def top_performers_numbered(
     t: SalesTables,
-    customers: Sequence[str] | None = KEY_ACCOUNTS,
+    customers: Sequence[str] = KEY_ACCOUNTS,
     year: int = YEAR,
     n: int = TOP_N,
 ) -> DataFrame:
     """The top performers table with its list number in a ``position`` column.
 
-    ``customers`` names the columns; ``None`` uses the top set's own names.
+    ``customers`` names the columns.
     """
-    if customers is None:
-        customers = top_customer_names(t, year, n)
     long = top_performers_long(t, year, n)
     return pivot_lists(long, "position", "customer_name", "employee_name", customers, prefix="customer_")
 
 
 def top_performers(
     t: SalesTables,
-    customers: Sequence[str] | None = KEY_ACCOUNTS,
+    customers: Sequence[str] = KEY_ACCOUNTS,
     year: int = YEAR,
     n: int = TOP_N,
 ) -> DataFrame:

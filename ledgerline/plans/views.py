@@ -69,13 +69,16 @@ def customer_sales_growth(t, years: Sequence[int] = (2020, 2021, 2022, 2023, 202
         for prev, cur in zip(years, years[1:])
     ]
     rows = exact.select("customer_name", F.explode(F.array(*pairs)).alias("p"))
-    zero = F.lit(0)
+
+    def exact(total):  # one digit to spare, or the difference would lose its last decimal
+        return F.coalesce(total, F.lit(0)).cast("decimal(37,7)")
+
     return rows.select(
         "customer_name",
         F.col("p.year").cast("int").alias("year"),
         F.col("p.sales").cast("double").alias("sales"),
         F.col("p.previous").cast("double").alias("previous"),
-        (F.coalesce(F.col("p.sales"), zero) - F.coalesce(F.col("p.previous"), zero)).cast("double").alias("change"),
+        (exact(F.col("p.sales")) - exact(F.col("p.previous"))).cast("double").alias("change"),
     )
 
 

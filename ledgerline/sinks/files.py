@@ -7,14 +7,10 @@ published copy is done by publishing a new version (see ``publish``).
 
 from __future__ import annotations
 
-import os
-import shutil
-
 from pyspark.sql import DataFrame, SparkSession
 
-# Marker for a null cell in CSV exports, so that an empty string and a null
-# read back differently.
-CSV_NULL = "\\N"
+# What a null cell reads back as before it becomes null: no exported text holds it.
+_CSV_NULL_READ = "\x00"
 
 # Rows per CSV file: stays under the row limit of common spreadsheet programs.
 CSV_ROWS_PER_FILE = 1_000_000
@@ -23,8 +19,6 @@ _CSV_OPTIONS = {
     "header": "true",
     "quote": '"',
     "escape": '"',
-    "nullValue": CSV_NULL,
-    "emptyValue": '""',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "encoding": "UTF-8",
@@ -45,11 +39,11 @@ def export_csv(df: DataFrame, path: str, rows_per_file: int = CSV_ROWS_PER_FILE)
 
     Fields holding the delimiter, a quote or a line break are quoted with
     inner quotes doubled; outer spaces are kept; empty text is written ``""``
-    and null as ``\\N``; doubles in their shortest exact form.
+    and null as nothing; doubles in their shortest exact form.
     """
     (
         df.write.mode("errorifexists")
-        .options(**_CSV_OPTIONS)
+        .options(**_CSV_OPTIONS, nullValue="", emptyValue='""')
         .option("maxRecordsPerFile", rows_per_file)
         .csv(path)
     )
@@ -57,9 +51,8 @@ def export_csv(df: DataFrame, path: str, rows_per_file: int = CSV_ROWS_PER_FILE)
 
 def read_csv_export(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """Read a folder written by ``export_csv`` back with its declared schema."""
-    options = {k: v for k, v in _CSV_OPTIONS.items() if k != "emptyValue"}
-    # Reading, a quoted empty field is the empty string; only \N is null.
-    return spark.read.schema(schema).options(**options).option("multiLine", "true").csv(path)
+    options = {**_CSV_OPTIONS, "nullValue": _CSV_NULL_READ, "emptyValue": "", "multiLine": "true"}
+    return spark.read.schema(schema).options(**options).csv(path)
 
 
 def write_table(df: DataFrame, path: str) -> DataFrame:
@@ -69,33 +62,19 @@ def write_table(df: DataFrame, path: str) -> DataFrame:
 
 
 def _filesystem(spark: SparkSession, path: str):
-    """The Hadoop file system holding ``path`` and the path object, or None
-    when the session has no JVM gateway (then only local paths are handled)."""
-    try:
-        sc = spark.sparkContext
-        hpath = sc._jvm.org.apache.hadoop.fs.Path(path)
-        return hpath.getFileSystem(sc._jsc.hadoopConfiguration()), hpath
-    except Exception:
-        return None
-
-
-def _local(path: str) -> str:
-    return path[len("file:"):] if path.startswith("file:") else path
+    """The Hadoop file system holding ``path``, and the path object.  A store that
+    can't be reached is an error, never an empty one."""
+    sc = spark.sparkContext
+    hpath = sc._jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(sc._jsc.hadoopConfiguration()), hpath
 
 
 def delete_own_folder(spark: SparkSession, path: str) -> None:
     """Remove a folder this process created earlier in the same call."""
-    found = _filesystem(spark, path)
-    if found is not None:
-        fs, hpath = found
-        fs.delete(hpath, True)
-    else:
-        shutil.rmtree(_local(path), ignore_errors=True)
+    fs, hpath = _filesystem(spark, path)
+    fs.delete(hpath, True)
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
-    found = _filesystem(spark, path)
-    if found is not None:
-        fs, hpath = found
-        return bool(fs.exists(hpath))
-    return os.path.exists(_local(path))
+    fs, hpath = _filesystem(spark, path)
+    return bool(fs.exists(hpath))

@@ -15,16 +15,11 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerline.schema import TABLE_COLUMNS
 from ledgerline.sources.tables import SalesTables, conform_table
 
 PARTITION_COLUMNS = {"sales_orders": "orderid", "order_details": "orderid"}
 
 
-def _custom_schema(name: str) -> str:
-    return ", ".join(f"{c} {t.simpleString().upper()}" for c, t in TABLE_COLUMNS[name])
-
-
 def jdbc_settings(spark: SparkSession) -> dict[str, str]:
     """Connection settings from the session: ``ledgerline.jdbc.url``, ``.user``,
     ``.password``, ``.driver`` (those that are set)."""
@@ -40,7 +35,8 @@ def read_jdbc_table(
     partitions: int = 1,
 ) -> DataFrame:
     reader = spark.read.format("jdbc").options(**settings).option("dbtable", dbtable)
-    reader = reader.option("customSchema", _custom_schema(name))
+    # Types stay as stored: ``conform_table`` refuses those that would lose digits.
+    reader = reader.option("preferTimestampNTZ", "true")
     column = PARTITION_COLUMNS.get(name)
     if column and partitions > 1:
         bounds = (

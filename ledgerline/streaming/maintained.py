@@ -150,7 +150,7 @@ def start_maintenance(
         session = batch_df.sparkSession
         batch_df.persist()
         try:
-            applied = process_batch(
+            process_batch(
                 store,
                 batch_id,
                 batch_df.where(F.col("kind") == "order").select(*ORDER_COLUMNS),
@@ -160,7 +160,8 @@ def start_maintenance(
             )
         finally:
             batch_df.unpersist()
-        if applied and publish_root:
+        # Also for a batch that was applied before: a stop may have come before its publish.
+        if publish_root:
             current = {name: readers[name](session, store.root) for name in publish}
             publish_reports(session, current, publish_root, fmt="json")
 

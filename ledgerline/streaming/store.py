@@ -11,9 +11,7 @@ again under a new attempt id; a batch already committed is skipped.  Nothing
 is ever overwritten or deleted, which keeps the store safe on object stores
 and against executor loss.
 
-Each kind is read as one partitioned folder (``batch`` and ``attempt`` are
-partition columns) restricted to the wanted attempts by a broadcast
-semi-join, so a read lists the folder once however many batches it holds.
+A read opens only the folders of the batches it asks for.
 """
 
 from __future__ import annotations
@@ -88,9 +86,8 @@ class BatchStore:
         if not keys or not path_exists(self.spark, base):
             return self.spark.createDataFrame([], schema)
         extra = ", state string" if state is not None else ""
-        data = self.spark.read.schema(f"{schema}, batch int, attempt string{extra}").parquet(base)
-        wanted = self.spark.createDataFrame(keys, "batch int, attempt string")
-        data = data.join(F.broadcast(wanted), ["batch", "attempt"], "left_semi")
+        reader = self.spark.read.schema(f"{schema}, batch int, attempt string{extra}").option("basePath", base)
+        data = reader.parquet(*(self.path(kind, batch, attempt) for batch, attempt in keys))
         if state is not None:
             data = data.where(F.col("state") == state)
         return data.select(*columns)

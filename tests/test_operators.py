@@ -218,10 +218,7 @@ def test_command_line_runs_a_job(spark, data_dir, tmp_path):
     assert spark.read.parquet(out).count() == 6
 
 
-def test_deep_pages_use_distributed_numbering(spark, monkeypatch):
-    import ledgerline.operators.browse as browse
-
-    monkeypatch.setattr(browse, "_TOP_K_PAGE_DEPTH", 5)
+def test_a_later_page_and_one_beyond_the_end(spark):
     data = [(i % 7, i) for i in range(60)]
     df = spark.createDataFrame(data, "g int, id int").repartition(4)
     keys = sort_columns(df, [("g", "desc")])
@@ -229,3 +226,4 @@ def test_deep_pages_use_distributed_numbering(spark, monkeypatch):
     want = sorted(data, key=lambda r: (-r[0], r[1]))[20:30]
     assert [r[0] for r in got] == list(range(21, 31))
     assert [r[1:-1] for r in got] == want and all(r[-1] == 60 for r in got)
+    assert rows(paginate(df, keys, 7, 10)) == []

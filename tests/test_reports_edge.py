@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 import pytest
-from conftest import bag, edge_tables, flag_documents, rows
+from conftest import T0, bag, edge_tables, flag_documents, frame, rows
 
 from ledgerline.operators.quality import NullCellError, require_no_nulls, require_rows
-from ledgerline.plans import reports, views
+from ledgerline.plans import audits, reports, views
 from ledgerline.sources.flags import read_flag_lookup
+from ledgerline.sources.tables import SalesTables
 
 EXPECTED_ORDERS = [
     ("Acme", "Ann", "United Kingdom", "Adams, Zoe", "Rep", "Fast", "A", "2023-01-01", "2023-01-29", 10.0, 150.0, 160.0),
@@ -69,8 +72,8 @@ def test_top_performers_unlisted_customers_give_blank_rows(t):
     assert rows(reports.top_performers(t, ["Core"], n=2)) == [("Adams, Zoe",), ("",)]
 
 
-def test_top_performers_columns_from_the_top_set(t):
-    table = reports.top_performers(t, None, n=2)
+def test_top_performers_has_a_column_per_named_customer(t):
+    table = reports.top_performers(t, ["Acme", "Bolt", "Core"], n=2)
     assert table.columns == ["customer_acme", "customer_bolt", "customer_core"]
     assert rows(table) == [("Adams, Zoe", "Baker, Yan", "Adams, Zoe"), ("Baker, Yan", "Clark, Xi", "")]
 
@@ -136,3 +139,27 @@ def test_strict_job_publishes_only_clean_reports(spark, tmp_path):
                 assert read_published(spark, root, "orders_report", "customer_name string") is None
     finally:
         spark.conf.unset("ledgerline.publish.dir")
+
+
+def test_audits_by_hand(t):
+    assert sorted(rows(audits.late_loaded_lines(t))) == [(2020, 1, 25.0), (2021, 1, 30.0), (2022, 1, 300.0), (2023, 7, 320.0)]
+    assert sorted(rows(audits.reconcile_year_totals(t))) == [
+        (2020, 25.0, 25.0, 0.0), (2021, 30.0, 30.0, 0.0), (2022, 300.0, 300.0, 0.0), (2023, 320.0, 210.0, 110.0)
+    ]
+
+
+def test_tenure_keeps_employees_of_one_name_apart(t):
+    found = [(r["empid"], r["custid"], r["first_year"], r["last_year"], r["orders"]) for r in reports.employee_customer_tenure(t).collect()]
+    assert sorted(found) == [
+        (1, 1, 2023, 2023, 2), (1, 3, 2023, 2023, 1), (1, 4, 2023, 2023, 1), (2, 1, 2022, 2022, 1),
+        (2, 2, 2023, 2023, 1), (3, 1, 2021, 2021, 1), (4, 2, 2023, 2023, 1), (4, 5, 2020, 2020, 1),
+    ]
+
+
+def test_differences_keep_the_seventh_decimal(spark):
+    t = edge_tables(spark)
+    lines = [(109, 1, Decimal("0.0001"), 1, Decimal("0.999"), T0), (104, 1, Decimal("0.0003"), 1, Decimal("0"), T0)]
+    frames = {name: df for name, df in t.items() if name != "order_details"}
+    t = SalesTables(**frames, order_details=frame(spark, "order_details", lines))
+    change = {r["customer_name"]: r["change"] for r in views.customer_sales_growth(t, (2020, 2021)).collect()}
+    assert change["Dorm"] == -1e-07 and change["Acme"] == 0.0003

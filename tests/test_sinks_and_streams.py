@@ -34,6 +34,7 @@ ODD_TEXT = [
     ("", None),
     (None, 3.0),
     ("\\N-like", 7.0),
+    ("\\N", 8.0),
 ]
 
 
@@ -186,6 +187,52 @@ def test_streaming_maintenance_matches_batch_reports(spark, edge_dir):
     assert len(BatchStore(spark, store).commits()) == 3
 
 
+def test_a_stop_before_publishing_is_made_up_after_a_restart(spark, edge_dir, monkeypatch):
+    from ledgerline.sources.tables import load_tables
+
+    t = load_tables(spark, edge_dir)
+    root = fresh("stream")
+    t.sales_orders.select(*ORDER_COLUMNS).coalesce(1).write.parquet(f"{root}/landing/orders/all")
+    t.order_details.select(*LINE_COLUMNS).coalesce(1).write.parquet(f"{root}/landing/lines/all")
+    names = ["sales_by_country", "customer_sales_by_year", "orders_report"]
+
+    def run():
+        return maintained.start_maintenance(
+            spark, f"{root}/landing/orders", f"{root}/landing/lines", edge_dir, f"{root}/state",
+            publish_root=f"{root}/published", publish=names,
+        )
+
+    def stop(*args, **kwargs):
+        raise RuntimeError("stopped")
+
+    with monkeypatch.context() as m:
+        m.setattr(maintained, "publish_reports", stop)
+        with pytest.raises(Exception, match="stopped"):
+            run().awaitTermination()
+    assert len(BatchStore(spark, maintained.store_root(f"{root}/state")).commits()) == 1
+    run().awaitTermination()
+    for name in names:
+        want = getattr(reports, name)(t)
+        schema = ", ".join(f"`{c}` {kind}" for c, kind in want.dtypes)
+        assert bag(read_published(spark, f"{root}/published", name, schema)) == bag(want)
+
+
+def test_reading_a_batch_opens_its_files_only(spark):
+    store = BatchStore(spark, fresh("store"))
+    for batch in (1, 2, 3):
+        attempt = store.new_attempt()
+        spark.range(batch).write.parquet(store.path("rows", batch, attempt))
+        store.commit(batch, attempt)
+    second = store.read("rows", "id bigint", store.commits()[1:2])
+    assert second.count() == 2
+    assert all("batch=000000002" in file for file in second.inputFiles())
+
+
+def test_an_unreachable_store_is_an_error(spark):
+    with pytest.raises(Exception, match="nowhere"):
+        BatchStore(spark, "nowhere://store").commits()
+
+
 def test_dates_are_declared(spark, edge_dir):
     from ledgerline.sources.tables import load_tables
 
