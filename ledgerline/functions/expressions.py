@@ -26,6 +26,15 @@ def net_amount(price="unitprice", qty="qty", discount="discount") -> Column:
     return (_c(price) * _c(qty) * (F.lit(1) - _c(discount))).cast(NET)
 
 
+def exact_change(total, earlier) -> Column:
+    """Exact ``total - earlier``, null taken as 0."""
+
+    def exact(amount):  # one digit to spare, or the difference would lose its last decimal
+        return F.coalesce(_c(amount), F.lit(0)).cast("decimal(37,7)")
+
+    return exact(total) - exact(earlier)
+
+
 def canonical_country(country="country", mapping: dict[str, str] | None = None) -> Column:
     """Spell out exact short country forms (``UK``, ``USA``); other values unchanged."""
     mapping = COUNTRY_NAMES if mapping is None else mapping

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from ledgerline.functions.expressions import canonical_country, display_name, net_amount
 from ledgerline.operators.browse import filter_rows
 from ledgerline.operators.quality import null_audit, repeated_rows, require_no_nulls
-from ledgerline.plans import activity, audits, facts, reports, views
+from ledgerline.plans import activity, audits, facts, forecast, loyalty, reports, views
 from ledgerline.schema import (
     CUSTOMER_SALES_DDL,
     ORDERS_REPORT_DDL,
@@ -257,6 +257,14 @@ def late_loaded_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return audits.late_loaded_lines(tables(spark, tables_dir))
 
 
+def restated_customer_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return audits.restated_customer_sales(tables(spark, tables_dir))
+
+
+def discount_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return audits.discount_audit(tables(spark, tables_dir))
+
+
 def shared_customer_names(spark: SparkSession, tables_dir: str) -> DataFrame:
     return audits.shared_customer_names(tables(spark, tables_dir))
 
@@ -298,3 +306,21 @@ def product_sales_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def shipper_freight_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:
     return activity.shipper_freight_by_year(tables(spark, tables_dir))
+
+
+# Customers, baskets and the year ahead.
+
+def customer_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return loyalty.customer_retention(tables(spark, tables_dir))
+
+
+def lapsed_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return loyalty.lapsed_customers(tables(spark, tables_dir))
+
+
+def products_bought_together(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return loyalty.products_bought_together(tables(spark, tables_dir))
+
+
+def sales_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return forecast.sales_forecast(tables(spark, tables_dir))

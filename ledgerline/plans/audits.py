@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerline.functions.expressions import date_text, display_name, net_amount
+from ledgerline.functions.expressions import date_text, display_name, exact_change, net_amount
 from ledgerline.operators.joins import broadcast_if_small
 from ledgerline.operators.quality import shared_values
 from ledgerline.plans.facts import REPORT_GROUP, billed_orders, orders_with_customers
@@ -120,14 +120,11 @@ def reconcile_year_totals(t: SalesTables) -> DataFrame:
         F.coalesce(F.sum(F.when(billed, F.col("known_net"))), F.lit(0)).alias("report_total"),
     )
 
-    def exact(total):  # one digit to spare, or the difference would lose its last decimal
-        return F.coalesce(total, F.lit(0)).cast("decimal(37,7)")
-
     return totals.select(
         F.col("year").cast("int"),
         F.col("lines_total").cast("double"),
         F.col("report_total").cast("double"),
-        (exact(F.col("lines_total")) - exact(F.col("report_total"))).cast("double").alias("dropped"),
+        exact_change("lines_total", "report_total").cast("double").alias("dropped"),
     )
 
 
@@ -149,6 +146,71 @@ def late_loaded_lines(t: SalesTables) -> DataFrame:
     ).select(F.col("year").cast("int"), "late_lines", "late_sales")
 
 
+def restated_customer_sales(t: SalesTables) -> DataFrame:
+    """Yearly sales per customer name that changed after the year was closed.
+
+    A line was known at the close if it and its order were loaded before the
+    next year began.  Lines are totalled per order and load year, and these per
+    customer, before names are looked up.
+    """
+    per_load_year = t.order_details.groupBy("orderid", F.year("loaded_at").alias("line_loaded")).agg(
+        F.sum(net_amount()).alias("net")
+    )
+    orders = t.sales_orders.select(
+        "orderid", "custid", F.year("orderdate").alias("year"), F.year("loaded_at").alias("order_loaded")
+    )
+    in_time = F.greatest("line_loaded", "order_loaded") <= F.col("year")
+    per_customer = (
+        per_load_year.join(orders, "orderid")
+        .groupBy("custid", "year")
+        .agg(F.sum(F.when(in_time, F.col("net"))).alias("closing"), F.sum("net").alias("current"))
+    )
+    per_name = (
+        per_customer.join(t.customers.select("custid", "companyname"), "custid")
+        .groupBy("companyname", "year")
+        .agg(F.sum("closing").alias("closing"), F.sum("current").alias("current"))
+    )
+    return per_name.withColumn("change", exact_change("current", "closing")).where("change <> 0").select(
+        F.col("companyname").alias("customer_name"),
+        F.col("year").cast("int"),
+        F.coalesce("closing", F.lit(0)).cast("double").alias("closing_sales"),
+        F.coalesce("current", F.lit(0)).cast("double").alias("current_sales"),
+        F.col("change").cast("double"),
+    )
+
+
+USUAL_DISCOUNTS = ("0", "0.25")
+
+
+def discount_audit(t: SalesTables) -> DataFrame:
+    """Per product and order year: sales lines without a discount or with an
+    unusual one, and the value they carry.
+
+    A line without a discount has no net amount and is missing from every
+    report; ``gross_sales`` (before discount) shows what is at stake.
+    """
+    low, high = (F.lit(d).cast("decimal(4,3)") for d in USUAL_DISCOUNTS)
+    missing = F.col("discount").isNull()
+    flagged = t.order_details.where(missing | (F.col("discount") < low) | (F.col("discount") > high))
+    per_order = flagged.groupBy("orderid", "productid").agg(
+        F.count_if(missing).alias("missing"),
+        F.count_if(~missing).alias("outside"),
+        F.sum(net_amount()).alias("net"),
+        F.sum(F.col("unitprice") * F.col("qty")).alias("gross"),
+    )
+    orders = orders_with_customers(t).select("orderid", F.year("orderdate").alias("year"))
+    return (
+        per_order.join(orders, "orderid")
+        .groupBy("productid", F.col("year").cast("int").alias("year"))
+        .agg(
+            F.sum("missing").alias("missing_lines"),
+            F.sum("outside").alias("outside_lines"),
+            F.sum("net").cast("double").alias("net_sales"),
+            F.sum("gross").cast("double").alias("gross_sales"),
+        )
+    )
+
+
 def shared_customer_names(t: SalesTables) -> DataFrame:
     """Company names held by two or more customer ids, with the ids ascending."""
     return shared_values(t.customers, "companyname", "custid", "customer_count", "custids")

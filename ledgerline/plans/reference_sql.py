@@ -156,3 +156,61 @@ FROM sales_orders o
 JOIN shippers s ON o.shipperid = s.shipperid
 GROUP BY o.shipperid, s.companyname, year(o.orderdate)
 """
+
+RESTATED_CUSTOMER_SALES_SQL = f"""
+WITH sold AS (
+  SELECT c.companyname AS customer_name, year(o.orderdate) AS year, {NET} AS net,
+         greatest(od.loaded_at, o.loaded_at) < make_date(CAST(year(o.orderdate) + 1 AS INT), 1, 1) AS in_time
+  FROM order_details od JOIN sales_orders o USING (orderid) JOIN customers c USING (custid)
+), summed AS (
+  SELECT customer_name, year, coalesce(sum(net) FILTER (in_time), 0) AS closing, coalesce(sum(net), 0) AS current
+  FROM sold GROUP BY ALL
+)
+SELECT customer_name, year, CAST(closing AS DOUBLE), CAST(current AS DOUBLE), CAST(current - closing AS DOUBLE)
+FROM summed WHERE current <> closing
+"""
+
+DISCOUNT_AUDIT_SQL = f"""
+SELECT od.productid, year(o.orderdate), count(*) FILTER (discount IS NULL), count(discount),
+       CAST(sum({NET}) AS DOUBLE), CAST(sum(od.unitprice * od.qty) AS DOUBLE)
+FROM order_details od JOIN sales_orders o USING (orderid) JOIN customers c USING (custid)
+WHERE discount IS NULL OR discount NOT BETWEEN 0 AND 0.25
+GROUP BY ALL
+"""
+
+CUSTOMER_RETENTION_SQL = f"""
+WITH sold AS (
+  SELECT custid, year(o.orderdate) AS year, {NET} AS net
+  FROM order_details od JOIN sales_orders o USING (orderid) JOIN customers c USING (custid)
+), firsts AS (SELECT custid, min(year) AS first_year FROM sold GROUP BY custid),
+sizes AS (SELECT first_year, count(*) AS customers FROM firsts GROUP BY first_year)
+SELECT first_year, year, any_value(customers), count(DISTINCT custid), count(DISTINCT custid) / any_value(customers),
+       CAST(sum(net) AS DOUBLE)
+FROM sold JOIN firsts USING (custid) JOIN sizes USING (first_year)
+GROUP BY first_year, year
+"""
+
+LAPSED_CUSTOMERS_SQL = f"""
+WITH days AS (SELECT DISTINCT custid, orderdate FROM sales_orders),
+gaps AS (SELECT *, orderdate - lag(orderdate) OVER (PARTITION BY custid ORDER BY orderdate) AS gap FROM days),
+habits AS (
+  SELECT custid, max(orderdate) AS last_order, max(gap) AS longest_gap,
+         (SELECT max(orderdate) FROM sales_orders) - max(orderdate) AS days_silent
+  FROM gaps GROUP BY custid
+), sales AS (
+  SELECT o.custid, sum({NET}) AS net FROM order_details od JOIN sales_orders o USING (orderid) GROUP BY o.custid
+)
+SELECT custid, companyname, last_order, days_silent, longest_gap, CAST(coalesce(net, 0) AS DOUBLE)
+FROM habits JOIN customers USING (custid) LEFT JOIN sales USING (custid)
+WHERE days_silent > longest_gap
+"""
+
+PRODUCTS_BOUGHT_TOGETHER_SQL = """
+WITH held AS (SELECT DISTINCT orderid, productid, productname FROM order_details JOIN products USING (productid)),
+single AS (SELECT productid, count(*) AS orders FROM held GROUP BY productid)
+SELECT a.productid, b.productid, a.productname, b.productname, count(*), any_value(x.orders), any_value(y.orders),
+       count(*) * (SELECT count(DISTINCT orderid) FROM held) / (any_value(x.orders) * any_value(y.orders))
+FROM held a JOIN held b ON a.orderid = b.orderid AND a.productid < b.productid
+JOIN single x ON x.productid = a.productid JOIN single y ON y.productid = b.productid
+GROUP BY a.productid, b.productid, a.productname, b.productname
+"""

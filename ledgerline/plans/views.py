@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerline.functions.expressions import (
+    exact_change,
     money_text,
     parse_decimal_comma,
     round_half_up,
@@ -70,15 +71,12 @@ def customer_sales_growth(t, years: Sequence[int] = (2020, 2021, 2022, 2023, 202
     ]
     rows = exact.select("customer_name", F.explode(F.array(*pairs)).alias("p"))
 
-    def exact(total):  # one digit to spare, or the difference would lose its last decimal
-        return F.coalesce(total, F.lit(0)).cast("decimal(37,7)")
-
     return rows.select(
         "customer_name",
         F.col("p.year").cast("int").alias("year"),
         F.col("p.sales").cast("double").alias("sales"),
         F.col("p.previous").cast("double").alias("previous"),
-        (exact(F.col("p.sales")) - exact(F.col("p.previous"))).cast("double").alias("change"),
+        exact_change("p.sales", "p.previous").cast("double").alias("change"),
     )
 
 

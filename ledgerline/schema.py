@@ -36,6 +36,7 @@ TABLE_COLUMNS: dict[str, list[tuple[str, T.DataType]]] = {
     ],
     "products": [
         ("productid", T.LongType()),
+        ("productname", T.StringType()),
     ],
     "sales_orders": [
         ("orderid", T.LongType()),
