@@ -1,11 +1,12 @@
 """Incremental maintenance of the sales fact from arriving orders and lines.
 
 Each batch brings new ``sales_orders`` rows and new ``order_details`` rows.
-New lines are matched against the orders seen so far (and the current
-customer table).  A line whose order is not there yet is held and only
-checked against the orders of later batches; a line whose order's customer
-is missing is held with its order and checked against the customer table
-again.  So no batch re-reads the whole order store for old unmatched lines.
+New lines are matched against the orders seen so far, of which only the id
+buckets they name are read, and customers are joined to those orders, never to
+lines.  A line whose order is not there yet is written to the held lines once
+and becomes a fact when that order arrives; a line whose order's customer is
+missing does so when that customer appears.  Held lines are never rewritten:
+an order arrives once, and customers waited for are listed by themselves.
 Matched lines are appended to the fact store, and each report keeps
 per-batch partial totals, so a report is the merge of its partials, never a
 rescan of all lines.
@@ -64,12 +65,29 @@ PARTIALS = {
 
 FACT_COLUMNS = [c.split()[0] for c in FACT_DDL.split(", ")]
 
+STORED_ORDERS_DDL = f"{ORDERS_DDL}, bucket bigint"
+SPLIT_DDL = f"{FACT_DDL}, state string, batch int"
+WAITED_FOR_DDL = "custid bigint, since int"
+
+# Order ids per folder of the order store.
+BUCKET_IDS = 1_000_000
+
 # Each line of a batch ends in one state: a fact, or held until its order or
 # its order's customer appears.
 STATE = "state"
 FACT, NO_ORDER, NO_CUSTOMER = "fact", "no_order", "no_customer"
 
 
+def _bucket():
+    return F.floor(F.col("orderid") / BUCKET_IDS).alias("bucket")
+
+
+def appeared_customers(store: BatchStore, previous: list[Commit], customers: DataFrame) -> DataFrame:
+    """Customers that held lines waited for after the ``previous`` commit and that
+    are known now, with the batch ``since`` which their lines are held."""
+    return store.read("waited_for", WAITED_FOR_DDL, previous).join(customers, "custid")
+
+
 def _partials(facts: DataFrame, t: SalesTables) -> dict[str, DataFrame]:
     """Per-batch partial totals of the three maintained reports."""
     year = F.year("orderdate").alias("year")
@@ -117,58 +135,56 @@ def process_batch(
     attempt = store.new_attempt()
     t = tables()
 
-    new_orders.select(*ORDER_COLUMNS).write.mode("errorifexists").parquet(store.path("orders", batch, attempt))
     current = (batch, attempt)
-    previous = earlier[-1:]
-    order_side = [c for c in ORDER_COLUMNS if c not in ("orderid", "loaded_at")]
+    customers = t.customers.select("custid", "companyname", "contactname", "country")
+    arriving = new_orders.select(*ORDER_COLUMNS, _bucket()).repartition("bucket")
+    arriving.write.mode("errorifexists").partitionBy("bucket").parquet(store.path("orders", batch, attempt))
 
-    # New lines may belong to any order seen so far.  Only orders in their id
-    # range are read: order ids grow with time, so Parquet statistics skip
-    # the older part of the order store.
+    def with_customers(orders: DataFrame) -> DataFrame:
+        known = customers.withColumn("_known_customer", F.lit(True))
+        return orders.drop("loaded_at", "bucket").join(known, "custid", "left").withColumn("_has_order", F.lit(True))
+
+    # New lines may belong to any order seen so far.
     lines = new_lines.select(*LINE_COLUMNS)
-    bounds = lines.agg(F.min("orderid").alias("lo"), F.max("orderid").alias("hi")).first()
-    orders = store.read("orders", ORDERS_DDL, earlier, current=current)
-    if bounds["lo"] is not None:
-        orders = orders.where(F.col("orderid").between(bounds["lo"], bounds["hi"]))
-    else:
-        orders = orders.where(F.lit(False))  # no new lines: nothing to look up
-    orders = orders.drop("loaded_at").withColumn("_has_order", F.lit(True))
-    fresh = lines.join(orders, "orderid", "left")
-
-    # A line held for its order was checked against every earlier order when
-    # it arrived, so only this batch's orders can release it.
-    arrived_orders = (
-        store.read("orders", ORDERS_DDL, [], current=current).drop("loaded_at").withColumn("_has_order", F.lit(True))
-    )
-    held_for_order = store.read("split", FACT_DDL, previous, state=NO_ORDER).select(*LINE_COLUMNS)
-    released = held_for_order.join(arrived_orders, "orderid", "left")
-
-    # Lines held for their order's customer keep the order and are matched
-    # against the current customer table again.
-    held_for_customer = (
-        store.read("split", FACT_DDL, previous, state=NO_CUSTOMER)
-        .select(*LINE_COLUMNS, *order_side)
-        .withColumn("_has_order", F.lit(True))
-    )
-    candidates = fresh.unionByName(released).unionByName(held_for_customer)
+    buckets = [r["bucket"] for r in lines.select(_bucket()).distinct().collect()]  # one per million order ids
+    orders = store.read("orders", STORED_ORDERS_DDL, earlier, current=current).where(F.col("bucket").isin(buckets))
+    named = orders.join(lines.select("orderid").distinct(), "orderid", "left_semi")
+    fresh = lines.join(with_customers(named), "orderid", "left")
+
+    # A held line was checked against every earlier order when it arrived.
+    held = store.read("split", SPLIT_DDL, earlier)
+    arrived = store.read("orders", ORDERS_DDL, [], current=current)
+    released = held.where(F.col(STATE) == NO_ORDER).select(*LINE_COLUMNS).join(with_customers(arrived), "orderid")
 
-    customers = t.customers.select("custid", "companyname", "contactname", "country").withColumn(
-        "_known_customer", F.lit(True)
-    )
     state = (
         F.when(F.col("_has_order").isNull(), F.lit(NO_ORDER))
         .when(F.col("_known_customer").isNull(), F.lit(NO_CUSTOMER))
         .otherwise(F.lit(FACT))
     )
-    split = candidates.join(customers, "custid", "left").select(
-        *[c for c in FACT_COLUMNS if c != "net"], net_amount().alias("net"), state.alias(STATE)
+    split = fresh.unionByName(released).withColumn("net", net_amount()).select(*FACT_COLUMNS, state.alias(STATE))
+    # An order that names no customer never gets one.
+    split = split.where((F.col(STATE) != NO_CUSTOMER) | F.col("custid").isNotNull())
+
+    appeared = broadcast_if_small(appeared_customers(store, earlier[-1:], customers))
+    complete = (
+        held.where(F.col(STATE) == NO_CUSTOMER)
+        .drop("companyname", "contactname", "country")
+        .join(appeared, "custid")
+        .where(F.col("batch") >= F.col("since"))
+        .select(*FACT_COLUMNS, F.lit(FACT).alias(STATE))
     )
-    split.write.mode("errorifexists").partitionBy(STATE).parquet(store.path("split", batch, attempt))
+    split.unionByName(complete).write.mode("errorifexists").partitionBy(STATE).parquet(store.path("split", batch, attempt))
+
+    still = store.read("waited_for", WAITED_FOR_DDL, earlier[-1:]).join(customers, "custid", "left_anti")
+    newly = store.read("split", SPLIT_DDL, [], current=current).where(F.col(STATE) == NO_CUSTOMER)
+    waited_for = still.unionByName(newly.select("custid", F.col("batch").alias("since")))
+    waited_for = waited_for.groupBy("custid").agg(F.min("since").alias("since"))
+    waited_for.write.mode("errorifexists").parquet(store.path("waited_for", batch, attempt))
 
     if not keep_totals:
         store.commit(batch, attempt, cutoff)
         return True
-    facts = store.read("split", FACT_DDL, [], current=current, state=FACT)
+    facts = store.read("split", SPLIT_DDL, [], current=current).where(F.col(STATE) == FACT)
     for name, partial in _partials(facts, t).items():
         partial.write.mode("errorifexists").parquet(store.path(name, batch, attempt))
     snapshot = compact_every > 0 and len(earlier) + 1 >= compact_every and batch % compact_every == 0
@@ -183,7 +199,7 @@ def process_batch(
 def stored_facts(store: BatchStore, commits: list[Commit] | None = None) -> DataFrame:
     """All matched fact rows of the committed batches."""
     commits = store.commits() if commits is None else commits
-    return store.read("split", FACT_DDL, commits, state=FACT)
+    return store.read("split", SPLIT_DDL, commits).where(F.col(STATE) == FACT).select(*FACT_COLUMNS)
 
 
 def stored_partials(

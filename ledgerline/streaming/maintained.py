@@ -32,6 +32,7 @@ from ledgerline.streaming.facts import (
     ORDER_COLUMNS,
     ORDERS_DDL,
     SALES_LINE_COLUMNS,
+    appeared_customers,
     process_batch,
     stored_facts,
     stored_partials,
@@ -48,7 +49,9 @@ def run_increment(
     keep_totals: bool = True,
 ) -> bool:
     """Add the rows loaded after the previous run and up to ``upto`` (an ISO
-    timestamp, wall-clock).  Returns False if nothing was left to apply.
+    timestamp, wall-clock).  Returns False if nothing was left to apply: no new
+    rows, and no customer that held lines wait for.  The next run starts after
+    the newest row read, so an ``upto`` in the future loses nothing.
 
     Safe to repeat: a run stopped before its commit leaves nothing visible and
     the repeated run applies the same rows once.
@@ -59,17 +62,19 @@ def run_increment(
     batch = done[-1].batch + 1 if done else 1
     window = F.col("loaded_at") <= F.lit(upto).cast("timestamp_ntz")
     if previous is not None:
-        if previous >= upto:
-            return False
         window = window & (F.col("loaded_at") > F.lit(previous).cast("timestamp_ntz"))
     t = load_tables(spark, tables_dir)
+    orders, lines = t.sales_orders.where(window), t.order_details.where(window)
+    newest = orders.select("loaded_at").union(lines.select("loaded_at")).agg(F.max("loaded_at")).first()[0]
+    if newest is None and appeared_customers(store, done[-1:], t.customers).isEmpty():
+        return False
     return process_batch(
         store,
         batch,
-        t.sales_orders.where(window),
-        t.order_details.where(window),
+        orders,
+        lines,
         lambda: load_tables(spark, tables_dir),
-        cutoff=upto,
+        cutoff=newest.isoformat() if newest else previous,
         compact_every=compact_every,
         keep_totals=keep_totals,
     )

@@ -70,24 +70,16 @@ class BatchStore:
         row.coalesce(1).write.mode("errorifexists").parquet(self.path(COMMITS, batch, attempt))
 
     def read(
-        self,
-        kind: str,
-        schema: str,
-        commits: list[Commit],
-        current: tuple[int, str] | None = None,
-        state: str | None = None,
+        self, kind: str, schema: str, commits: list[Commit], current: tuple[int, str] | None = None
     ) -> DataFrame:
         """Rows of ``kind`` written by the given commits (and by the current,
-        not yet committed attempt).  ``state`` selects one part of a kind
-        written with a ``state`` partition column."""
+        not yet committed attempt).  ``schema`` may name partition columns, the
+        batch included; filters on them skip files."""
         keys = [(c.batch, c.attempt) for c in commits] + ([current] if current else [])
         base = f"{self.root}/{kind}"
-        columns = [f.name for f in StructType.fromDDL(schema).fields]
+        columns = StructType.fromDDL(schema).names
         if not keys or not path_exists(self.spark, base):
             return self.spark.createDataFrame([], schema)
-        extra = ", state string" if state is not None else ""
-        reader = self.spark.read.schema(f"{schema}, batch int, attempt string{extra}").option("basePath", base)
-        data = reader.parquet(*(self.path(kind, batch, attempt) for batch, attempt in keys))
-        if state is not None:
-            data = data.where(F.col("state") == state)
-        return data.select(*columns)
+        folders = [part for part in ("batch int", "attempt string") if part.split()[0] not in columns]
+        reader = self.spark.read.schema(", ".join([schema, *folders])).option("basePath", base)
+        return reader.parquet(*(self.path(kind, batch, attempt) for batch, attempt in keys)).select(*columns)

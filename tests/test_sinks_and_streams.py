@@ -10,6 +10,7 @@ from collections import Counter
 
 import pytest
 from conftest import bag, edge_tables, rows
+from pyspark.sql import functions as F
 
 from ledgerline.plans import facts, reports
 from ledgerline.sinks.files import export_csv, read_csv_export, read_json_lines, write_json_lines
@@ -138,6 +139,32 @@ def test_lines_wait_for_a_customer_that_appears_later(spark, edge_dir):
     assert bag(maintained.sales_fact(spark, store)) == bag(facts.sales_lines(t))
 
 
+def test_a_cutoff_in_the_future_loses_no_later_rows(spark, edge_dir):
+    from ledgerline.sources.tables import load_tables
+
+    t = load_tables(spark, edge_dir)
+    grown = fresh("tables-with-later-lines")
+    later = t.order_details.withColumn("loaded_at", F.lit("2024-03-01").cast("timestamp_ntz"))
+    for name, df in t.items():
+        (df.union(later) if name == "order_details" else df).write.parquet(f"{grown}/{name}.parquet")
+    store = fresh("store")
+    assert maintained.run_increment(spark, edge_dir, store, "2030-01-01T00:00:00")
+    assert maintained.run_increment(spark, grown, store, "2030-01-01T00:00:00")
+    assert not maintained.run_increment(spark, grown, store, "2030-01-01T00:00:00")
+    assert bag(maintained.sales_fact(spark, store)) == bag(facts.sales_lines(load_tables(spark, grown)))
+
+
+def test_waiting_lines_are_written_once(spark, data_dir):
+    tables_dir = os.path.join(data_dir, "sf0.001")
+    store = fresh("store")
+    for upto in ("2021-06-30T00:00:00", "2023-01-01T00:00:00", "2030-01-01T00:00:00"):
+        maintained.run_increment(spark, tables_dir, store, upto, keep_totals=False)
+    waiting = spark.read.parquet(f"{store}/split").where("state = 'no_order'").select(*LINE_COLUMNS)
+    lines = spark.read.parquet(f"{tables_dir}/order_details.parquet").select(*LINE_COLUMNS)
+    assert waiting.count() > 0
+    assert waiting.exceptAll(lines).isEmpty()
+
+
 def test_stopped_run_repeats_without_loss_or_doubles(spark, data_dir, monkeypatch):
     tables_dir = os.path.join(data_dir, "sf0.001")
     store = fresh("store")
