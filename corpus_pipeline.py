@@ -21,16 +21,31 @@ from ledgerline.llm.simhash import simhash_groups
 from ledgerline.session import new_work_dir
 from ledgerline.sinks.files import write_table
 
+# The columns that stages read.
+READ = ("doc_id", "text", "lang", "source")
+
+
+def packed(docs: DataFrame) -> DataFrame:
+    """The columns that stages read, and all others in one, so that no name of
+    theirs clashes with those an operator uses."""
+    others = [F.col(f"`{c}`") for c in docs.columns if c not in READ]
+    return docs.select(*READ, F.struct(*others or [F.lit(0)]).alias("others"))
+
+
+def unpacked(rows: DataFrame, docs: DataFrame) -> DataFrame:
+    """The columns of ``docs`` from rows that ``packed`` made."""
+    return rows.select(*(F.col(c) if c in READ else F.col("others").getField(c).alias(c) for c in docs.columns))
+
 
 def in_a_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drops documents without any language: no text, or none with a letter."""
-    found = identify_language(docs, train_language_model(docs))
-    return found.where(F.col("lang_pred") != UNDETERMINED).select(*docs.columns)
+    found = identify_language(packed(docs), train_language_model(docs))
+    return unpacked(found.where(F.col("lang_pred") != UNDETERMINED), docs)
 
 
 def without_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """One document of each text stays, the one with the smallest id."""
-    return exact_copies(docs).where("kept").select(*docs.columns)
+    return unpacked(exact_copies(packed(docs)).where("kept"), docs)
 
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -38,15 +53,14 @@ def without_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -
     smallest id; documents without an id stay."""
     groups = simhash_groups(docs, shingle_words=3, max_bits=2)
     gone = groups.groupBy("doc_id").agg(F.max(F.col("doc_id") == F.col("component_id")).alias("stays")).where("not stays")
-    return docs.join(gone, "doc_id", "left_anti").select(*docs.columns)
+    return unpacked(packed(docs).join(gone, "doc_id", "left_anti"), docs)
 
 
 def mixed_by_source(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Each document as often as the mix of sources takes it, which may be never."""
     copies = mix_sources(docs).groupBy(F.col("doc_id").alias("mixed_id")).agg(F.max("copies").alias("copies"))
-    taken = docs.join(copies.where("copies > 0"), F.equal_null("doc_id", "mixed_id"))
-    times = F.explode(F.array_repeat(F.lit(0), F.col("copies").cast("int"))).alias("time")
-    return taken.select(*(docs[c] for c in docs.columns), times).drop("time")
+    taken = packed(docs).join(copies.where("copies > 0"), F.equal_null("doc_id", "mixed_id"))
+    return unpacked(taken.withColumn("time", F.explode(F.array_repeat(F.lit(0), F.col("copies").cast("int")))), docs)
 
 
 def encoded(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -110,13 +110,15 @@ def exact_copies(df: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     firsts = marked.where(F.col("_row") == F.col("_first")).select("_row", text_col, F.col("text_sha256").alias("_key"))
     met = _marked(firsts.repartition("_key").drop("_key"), text_col, table_bytes)
     met = met.select(F.col("_row").alias("_first"), F.col("_first").alias("_group"))
+    # Which row names a group depends on the order rows arrive in, so this is written once, too.
+    met = write_table(met, new_work_dir(df.sparkSession, "exact-copy-groups"))
     rank = F.struct(F.col(id_col).isNull().alias("none"), F.col(id_col).alias("id"), F.col("_row").alias("row"))
     within = marked.groupBy("_first").agg(F.count(F.lit(1)).alias("_rows"), F.min(rank).alias("_least"))
     # A group has at most one row per input partition here.
     group = Window.partitionBy("_group")
     groups = within.join(met, "_first").select(
-        "_first", F.min("_least").over(group).alias("_keep"), F.sum("_rows").over(group).alias("group_size")
+        "_first", F.min("_least").over(group).alias("keep_id"), F.sum("_rows").over(group).alias("group_size")
     )
     return marked.join(groups, "_first").select(
-        *columns, F.col("_keep.id").alias("keep_id"), "group_size", (F.col("_row") == F.col("_keep.row")).alias("kept"), "text_sha256"
+        *columns, F.col("keep_id.id").alias("keep_id"), "group_size", (F.col("_row") == F.col("keep_id.row")).alias("kept"), "text_sha256"
     )

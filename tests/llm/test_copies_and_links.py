@@ -44,6 +44,14 @@ def test_exact_copies_of_odd_rows(spark):
     assert found[4, " \t\n"]["kept"] and found[7, "A b"]["kept"] and found[1, "\u00a0b"]["kept"]
 
 
+def test_exact_copies_keep_other_columns(spark):
+    names = ["_keep", "_group", "_key", "_rows"]
+    df = spark.createDataFrame([(1, "a", *names), (2, "a", *names)], ["doc_id", "text", *names])
+    found = exact_copies(df)
+    assert found.columns[:6] == df.columns
+    assert [tuple(r)[2:7] for r in found.collect()] == [(*names, 1)] * 2
+
+
 def test_exact_copies_of_an_empty_table(spark):
     assert exact_copies(spark.createDataFrame([], DOCS)).collect() == []
 

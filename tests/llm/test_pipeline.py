@@ -27,6 +27,16 @@ def test_stages_keep_columns_and_take_effect(spark):
     assert {(r["doc_id"], r["decoded"]) for r in tokens.collect()} <= {(i, t) for i, t, *_ in rows}
 
 
+def test_stages_keep_columns_with_names_of_their_own(spark):
+    names = ["lang_pred", "kept", "keep_id", "_row", "component_id", "copies", "mixed_id", "time", "others", "a.b"]
+    rows = [(i, f"the water of house {i} and others", "en", "s", *names) for i in range(20)]
+    docs = spark.createDataFrame(rows, ["doc_id", "text", "lang", "source", *names])
+    for _, stage in corpus_pipeline.STAGES[:4]:
+        found = stage(spark, docs, "")
+        assert found.columns == docs.columns
+        assert {tuple(r)[4:] for r in found.collect()} == {tuple(names)}
+
+
 def test_stages_on_an_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id long, text string, lang string, source string, n_chars long")
     for _, stage in corpus_pipeline.STAGES:
