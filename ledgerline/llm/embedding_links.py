@@ -1,7 +1,8 @@
 """Near-duplicate embeddings by spherical-cap filters.
 
 Filters are directions on the sphere.  They come from a random product code:
-the dimensions are split into three blocks, each block has a small set of
+the vectors are turned at random, so that their weight is even over the
+dimensions, these are split into three blocks, each block has a small set of
 random directions, and any choice of one per block makes a filter.  A vector
 is decoded to all filters it points along closely enough, vectors that share a
 filter are compared, and only pairs similar enough are linked.
@@ -19,6 +20,9 @@ from ledgerline.session import new_work_dir
 from ledgerline.sinks.files import write_table
 
 _BLOCKS = 3
+# Shorter vectors are turned into a space of so many dimensions: in blocks of few,
+# the directions crowd and close vectors pass different filters.
+_LEAST_DIMS = 64
 _VECTORS = 1000
 
 
@@ -29,12 +33,13 @@ class CapFilters:
     def __init__(self, dims: int, size: int, passed: int, seed: int = 7):
         random = np.random.default_rng([seed, dims])
         self.size, self.passed = size, passed
-        # With fewer than three dimensions some blocks are empty: all score zero there.
-        self.blocks = np.array_split(np.arange(dims), _BLOCKS)
+        space = max(dims, _LEAST_DIMS)
+        turn = np.linalg.qr(random.standard_normal((space, dims)))[0].T
         self.codes = []
-        for block in self.blocks:
-            code = random.standard_normal((len(block), size))
-            self.codes.append(code / np.maximum(np.linalg.norm(code, axis=0), 1e-300))
+        for block in np.array_split(turn, _BLOCKS, axis=1):
+            code = random.standard_normal((block.shape[1], size))
+            # Turning the code back once spares turning every vector.
+            self.codes.append(block @ (code / np.linalg.norm(code, axis=0)))
         # With every block's directions ranked by score, a choice of ranks beats all
         # choices of lower ranks, so only these can be among the best.
         rank = np.indices((min(size, passed),) * _BLOCKS).reshape(_BLOCKS, -1)
@@ -43,8 +48,8 @@ class CapFilters:
     def decode(self, vectors: np.ndarray) -> np.ndarray:
         """The numbers of the filters that each unit vector passes, a row each."""
         total, number = 0.0, 0
-        for block, code, rank in zip(self.blocks, self.codes, self.ranks):
-            scores = vectors[:, block] @ code
+        for code, rank in zip(self.codes, self.ranks):
+            scores = vectors @ code
             best = np.argsort(-scores, axis=1, kind="stable")[:, rank]
             total = total + np.take_along_axis(scores, best, axis=1)
             number = number * self.size + best

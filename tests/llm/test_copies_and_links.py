@@ -8,9 +8,10 @@ import re
 
 import numpy as np
 import pyarrow as pa
+import pytest
 
 from ledgerline.llm.components import connected_components
-from ledgerline.llm.embedding_links import embedding_links
+from ledgerline.llm.embedding_links import CapFilters, embedding_links
 from ledgerline.llm.exact_copies import exact_copies, mark_first_copies
 from ledgerline.llm.simhash import fingerprint, simhash_groups
 
@@ -116,6 +117,21 @@ def test_embedding_links_match_brute_force(spark):
     assert found[3002]["component_id"] == 3001
 
 
+@pytest.mark.parametrize("dims, weight", [(64, "even"), (64, "falling"), (64, "first third"), (256, "falling"), (2, "even"), (3, "even"), (8, "even"), (12, "falling")])
+def test_close_vectors_share_a_filter(dims, weight):
+    place = np.arange(dims)
+    scale = {"even": np.ones(dims), "falling": 1 / (place + 1), "first third": np.where(place < dims // 3, 1, 0.05)}[weight]
+    rng = np.random.default_rng(4)
+    a, aside = rng.standard_normal((2, 1000, dims)) * scale
+    a /= np.linalg.norm(a, axis=1, keepdims=True)
+    aside -= (aside * a).sum(axis=1, keepdims=True) * a
+    aside /= np.linalg.norm(aside, axis=1, keepdims=True)
+    b = 0.93 * a + np.sqrt(1 - 0.93**2) * aside
+    filters = CapFilters(dims, 64, 40)
+    met = [bool(np.isin(x, y).any()) for x, y in zip(filters.decode(a), filters.decode(b))]
+    assert np.mean(met) >= 0.985
+
+
 def test_components_of_chains_stars_and_loops(spark):
     links = [(i, i + 1) for i in range(40)] + [(100, i) for i in range(101, 160)] + [(200, 200), (202, 201), (201, 202)]
     found = dict(connected_components(spark.createDataFrame(links, "a long, b long")).collect())
