@@ -27,11 +27,14 @@ _FORMS = {
     "ip": r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++",
     "card": r"[0-9](?:[\x20-]?[0-9])++",
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
-    # What a learnt context may point to: a word with a digit in it.
-    "other": r"(?<![\p{L}0-9])\p{L}*+[0-9][\p{L}0-9@._-]*+",
+    # What a learnt context may point to: groups of digits, or else a word with a
+    # digit or with signs inside.
+    "other": r"(?<![\p{L}0-9])(?:"
+    r"[+(]{0,2}+[0-9]++(?![\p{L}@_])(?:(?:[./-]|[\x20()]{1,3}+)[0-9]++(?![\p{L}@_]))++"
+    r"|(?:\p{L}*+[0-9][\p{L}0-9]*+|\p{L}++(?=[@._%+-]++[\p{L}0-9]))(?:[@._%+-]++[\p{L}0-9]++)*+)",
 }
 # A quick look that spares most texts the search.
-_SIGNS = {"email": "@", "phone": "+"}
+_SIGNS = {"email": "@", "ip": "[0-9]", "card": "[0-9]", "phone": r"\+"}
 _CONTEXT = 64
 
 
@@ -52,18 +55,30 @@ def _is_sound(kind: Column, found: Column) -> Column:
     )
 
 
+def _before(pairs: Column, pair: Column, place: Column) -> Column:
+    """The end of the text before a match, earlier matches included."""
+    gap = F.right(pair["gap"], F.lit(_CONTEXT))
+    # A match and the gap before it have two characters at least.
+    count = F.least(place, F.lit(_CONTEXT // 2))
+    earlier = F.transform(F.slice(pairs, place - count + 1, count), lambda p: F.right(F.concat(p["gap"], p["hit"]), F.lit(_CONTEXT)))
+    return F.when(F.length(gap) == _CONTEXT, gap).otherwise(F.right(F.concat(F.array_join(earlier, ""), gap), F.lit(_CONTEXT)))
+
+
 def _matches(text: Column) -> Column:
     """All matches of all forms, each with the length and end of the text before it."""
     found = []
     for kind, form in _FORMS.items():
-        sign = text.contains(_SIGNS[kind]) if kind in _SIGNS else text.rlike("[0-9]")
         gaps, hits = F.split(text, form, -1), F.regexp_extract_all(text, F.lit(form), F.lit(0))
         pairs = F.filter(F.arrays_zip(gaps.alias("gap"), hits.alias("hit")), lambda p: p["hit"].isNotNull())
+        # As the only element of an array, the pairs are found once and not for each match.
         part = F.transform(
-            pairs,
-            lambda p: F.struct(F.length(p["gap"]).alias("gap"), F.right(p["gap"], F.lit(_CONTEXT)).alias("before"), p["hit"].alias("found")),
-        )
-        found.append(F.struct(F.lit(kind).alias("kind"), F.when(sign, part).alias("matches")))
+            F.array(pairs),
+            lambda every: F.transform(
+                every, lambda p, i: F.struct(F.length(p["gap"]).alias("gap"), _before(every, p, i).alias("before"), p["hit"].alias("found"))
+            ),
+        )[0]
+        part = F.when(text.rlike(_SIGNS[kind]), part) if kind in _SIGNS else part
+        found.append(F.struct(F.lit(kind).alias("kind"), part.alias("matches")))
     return F.array(*found)
 
 

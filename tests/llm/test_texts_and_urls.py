@@ -9,9 +9,11 @@ import random
 
 import pytest
 
+from pyspark.sql import functions as F
+
 from ledgerline.llm.language import identify_language, train_language_model
 from ledgerline.llm.mixing import mix_sources
-from ledgerline.llm.private_data import private_data
+from ledgerline.llm.private_data import _matches, private_data
 from ledgerline.llm.tool_calls import canonical_json, format_chats, ordered_calls, schema_error
 from ledgerline.llm.url_rules import GlobAutomaton, UrlRule, filter_urls
 
@@ -136,3 +138,32 @@ def test_personal_data_by_form_and_by_context(spark):
     assert found[101] == found[102] == found[103] == found[105] == []
     assert found[104] == [("email", 0, 5, False), ("email", 5, 11, False), ("ip", 12, 19, False), ("card", 33, 52, False), ("phone", 53, 70, False)]
     assert private_data(df.limit(0)).collect() == []
+
+
+def test_contexts_lead_to_whole_identifiers(spark):
+    # All addresses and numbers are made up for the test.
+    texts = [f"please write to user{i}@mail.example or call me at +44 20 7946 {1000 + i} today" for i in range(20)]
+    new = {
+        "please write to jane.doe@localhost.": ("email", "jane.doe@localhost"),
+        "you can call me at 020 7946 0958, thanks": ("phone", "020 7946 0958"),
+        "you can call me at (020) 7946-0959 or later": ("phone", "(020) 7946-0959"),
+        "room 12b, call me at 020 7946 0960": ("phone", "020 7946 0960"),
+        "a well-known house of 12 30 rooms": None,
+    }
+    df = spark.createDataFrame(list(enumerate([*texts, *new])), "doc_id long, text string")
+    found = {r["doc_id"]: r["spans"] for r in private_data(df).collect()}
+    for i, (text, expected) in enumerate(new.items(), len(texts)):
+        assert [(s["kind"], text[s["start"] : s["end"]]) for s in found[i] if s["learnt"]] == [expected] * (expected is not None)
+
+
+def test_contexts_reach_over_earlier_matches(spark):
+    # All addresses are made up for the test.
+    texts = [f"from a{i}@mail.example to b{i}@mail.example" for i in range(3)] + ["1a 2b c3 d4 " * 20_000]
+    rows = spark.createDataFrame([(t,) for t in texts], "text string").select(_matches(F.col("text")).alias("forms")).collect()
+    for text, row in zip(texts, rows):
+        for form in row["forms"]:
+            end = 0
+            for match in form["matches"] or []:
+                start = end + match["gap"]
+                end = start + len(match["found"])
+                assert match["before"] == text[max(0, start - 64) : start] and match["found"] == text[start:end]
