@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,8 +26,25 @@ URL_RULES = (
     UrlRule("net/es/", "block"),
     UrlRule("net/fr/", "block"),
 )
-# For hosts that no rule names.
-BLOCKED_GLOBS = ("*spam*/**",)
+# For hosts that no rule names, by category: words that block a host anywhere in its
+# name, and words that also occur inside harmless ones, so must stand alone.
+BLOCKED_HOST_WORDS = {
+    "adult": (("porn", "hentai"), ("adult", "sex", "xxx", "escorts")),
+    "gambling": (("casino", "gambling", "jackpot"), ("bet", "bets", "betting", "poker", "slots")),
+    "ads": (("adserv", "doubleclick"), ("ads", "adtrack", "popads")),
+    "pharmacy": (("viagra",), ("cialis", "pills", "meds", "pharmacy")),
+    "spam": (("spam",), ()),
+}
+
+
+def host_globs(anywhere: Sequence[str], alone: Sequence[str]) -> list[str]:
+    """Globs for hosts with such words, with or without a path."""
+    hosts = [f"*{word}*" for word in anywhere]
+    hosts += [f"{before}{word}{after}" for word in alone for before in ("", "*.", "*-") for after in (".*", "-*")]
+    return [host + path for host in hosts for path in ("", "/**")]
+
+
+BLOCKED_GLOBS = tuple(glob for words in BLOCKED_HOST_WORDS.values() for glob in host_globs(*words))
 
 
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:

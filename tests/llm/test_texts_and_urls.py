@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from ledgerline.llm.language import identify_language, train_language_model
 from ledgerline.llm.mixing import mix_sources
 from ledgerline.llm.private_data import _matches, private_data
+from ledgerline.llm.queries import BLOCKED_GLOBS
 from ledgerline.llm.tool_calls import canonical_json, format_chats, ordered_calls, schema_error
 from ledgerline.llm.url_rules import GlobAutomaton, UrlRule, filter_urls
 
@@ -91,6 +92,17 @@ def test_longest_rule_decides(spark):
 TOOLS = {"find": {"type": "object", "properties": {"n": {"type": "integer", "minimum": 1}}, "required": ["n"], "additionalProperties": False}}
 
 
+def test_unwanted_hosts_are_blocked_with_and_without_a_path():
+    # All hosts are made up for the test.
+    blocked = ["best-casino.example", "m.poker.example", "ads.example", "x.ads-net.example", "my-pills.example", "sex.example", "nospam4u.example"]
+    allowed = ["uploads.example", "essex.example", "specialist.example", "alphabet.example", "news.example"]
+    automaton = GlobAutomaton(BLOCKED_GLOBS)
+    for path in ("", "/", "/a/b.html"):
+        assert automaton.matches([host + path for host in blocked]).any(axis=1).all()
+        assert not automaton.matches([host + path for host in allowed]).any()
+    assert not automaton.matches(["news.example/casino/ads.html"]).any()
+
+
 def test_calls_follow_the_results_they_use():
     late = {"id": "a", "name": "find", "arguments": {"n": {"$result": "b"}}}
     found = ordered_calls(json.dumps([late, {"id": "b", "name": "find", "arguments": '{"n": 2}'}]), TOOLS)
