@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.llm.exact_copies import exact_copies
-from ledgerline.llm.language import UNDETERMINED, identify_language, train_language_model
+from ledgerline.llm.language import identify_language, train_language_model
 from ledgerline.llm.mixing import mix_sources
 from ledgerline.llm.piece_encoding import encode_pieces
 from ledgerline.llm.queries import table, tokenizer_file
@@ -39,8 +39,11 @@ def unpacked(rows: DataFrame, docs: DataFrame) -> DataFrame:
 
 def in_a_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drops documents without any language: no text, or none with a letter."""
-    found = identify_language(packed(docs), train_language_model(docs))
-    return unpacked(found.where(F.col("lang_pred") != UNDETERMINED), docs)
+    model = train_language_model(docs)
+    if not model.languages:  # no document is labelled, so only letters can tell
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    # Any text with a letter scores above zero.
+    return unpacked(identify_language(packed(docs), model).where("score > 0"), docs)
 
 
 def without_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -42,3 +42,12 @@ def test_stages_on_an_empty_table(spark):
     for _, stage in corpus_pipeline.STAGES:
         docs = stage(spark, docs, "")
         assert docs.count() == 0
+
+
+def test_documents_without_labels_stay(spark):
+    texts = ["the water and this house", "über wasser", "12 34", "", None]
+    for label in (None, "und"):
+        docs = spark.createDataFrame([(i, t, label, "s") for i, t in enumerate(texts)], "doc_id long, text string, lang string, source string")
+        found = corpus_pipeline.in_a_language(spark, docs, "")
+        assert found.columns == docs.columns
+        assert {r["doc_id"] for r in found.collect()} == {0, 1}
