@@ -11,12 +11,15 @@ from pyspark.sql import functions as F
 from ledgerline.llm.embedding_links import embedding_links
 from ledgerline.llm.exact_copies import exact_copies
 from ledgerline.llm.language import identify_language, train_language_model
+from ledgerline.llm.license_scan import scan_licenses
 from ledgerline.llm.mixing import mix_sources
 from ledgerline.llm.piece_encoding import encode_pieces
 from ledgerline.llm.private_data import KINDS, private_data
+from ledgerline.llm.resampling import resample_like
 from ledgerline.llm.simhash import simhash_groups
 from ledgerline.llm.token_files import read_token_files, write_token_files
 from ledgerline.llm.url_rules import UrlRule, filter_urls
+from ledgerline.llm.vector_codes import compress_vectors
 from ledgerline.session import new_work_dir
 
 URL_RULES = (
@@ -127,3 +130,29 @@ def personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
     kinds = F.transform(formed, lambda s: s["kind"])
     counts = [(F.size(kinds) - F.size(F.array_remove(kinds, kind))).cast("long").alias(f"n_{kind}") for kind in KINDS]
     return found.select("doc_id", *counts, F.sha2(listed(formed), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"))
+
+
+def license_notices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Under which licenses each document says to stand, by phrases and by notices."""
+    found = scan_licenses(table(spark, tables_dir, "documents"))
+    labels = F.array_union("phrase_labels", F.transform("blocks", lambda b: b["label"]))
+    share = F.array_max(F.transform("blocks", lambda b: b["share"]))
+    return found.select(
+        "doc_id", "n_words", F.col("n_places").alias("n_base"), "first_word", "last_word",
+        F.array_join("phrase_labels", ",").alias("base_labels"),
+        F.array_join(F.array_sort(labels), ",").alias("labels"),
+        F.when(F.col("n_places") > 0, 1.0).otherwise(F.coalesce(share, F.lit(0.0))).alias("score"),
+    )
+
+
+def resampled_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A quarter of the documents, drawn towards those that read like the benchmark."""
+    drawn = resample_like(table(spark, tables_dir, "documents"), table(spark, tables_dir, "benchmark"))
+    return drawn.select("doc_id", "n_features", "weight", "score", "rank")
+
+
+def vector_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A 16-byte code for every embedding, with what it loses."""
+    coded, books = compress_vectors(table(spark, tables_dir, "embeddings"))
+    digest = F.lit(books and books.digest()).cast("string")
+    return coded.select("vec_id", F.lower(F.hex("code")).alias("code"), "error", "label_error", digest.alias("codebooks_sha256"))
