@@ -109,8 +109,8 @@ def embedding_links(
     at least ``least_cosine``.  A vector links with nothing if its label is
     null or it is null, empty, zero or holds a null or non-finite part; vectors
     of different lengths never link.  Equal vectors count as one in the search
-    and separately in ``n_links``.  Ids are whole numbers; other columns of
-    ``df`` are not read.  More ``filters_passed`` miss fewer pairs near the
+    and separately in ``n_links``.  Rows that share an id keep their own links.
+    Ids are whole numbers; other columns of ``df`` are not read.  More ``filters_passed`` miss fewer pairs near the
     bound and compare more.
     """
     vector = F.col("vector")
@@ -118,32 +118,31 @@ def embedding_links(
     size = F.aggregate(vector, F.lit(0.0), lambda s, x: F.greatest(s, F.abs(x.cast("double"))))
     odd = F.exists(vector, lambda x: x.isNull() | F.isnan(x))
     sound = F.col("label").isNotNull() & F.col("id").isNotNull() & (F.size(vector) > 0) & ~odd & (size > 0) & (size < float("inf"))
-    classes = rows.where(sound).groupBy("label", "vector").agg(F.min("id").alias("node"), F.count(F.lit(1)).alias("copies"))
+    classes = rows.where(sound).groupBy("label", "vector").agg(F.min("id").alias("least"), F.count(F.lit(1)).alias("copies"))
+    # Written with a number of their own, since ids may repeat.
+    classes = classes.withColumn("node", F.monotonically_increasing_id())
     classes = write_table(classes, new_work_dir(df.sparkSession, "vector-classes"))
 
-    kind = rows.schema["id"].dataType.simpleString()
     passed = classes.select("node", "vector").mapInArrow(
-        lambda batches: _passed(batches, code_size, filters_passed), f"node {kind}, dims int, filter long"
+        lambda batches: _passed(batches, code_size, filters_passed), "node long, dims int, filter long"
     )
     passed = passed.join(classes.select("node", "label"), "node")
     other = passed.select("label", "dims", "filter", F.col("node").alias("b"))
     met = passed.withColumnRenamed("node", "a").join(other, ["label", "dims", "filter"]).where("a < b").select("a", "b").distinct()
     vectors = classes.select("node", "vector")
     pairs = met.join(vectors.toDF("a", "va"), "a").join(vectors.toDF("b", "vb"), "b").select("a", "b", "va", "vb")
-    links = pairs.mapInArrow(lambda batches: _similar(batches, least_cosine), f"a {kind}, b {kind}")
+    links = pairs.mapInArrow(lambda batches: _similar(batches, least_cosine), "a long, b long")
     links = write_table(links, new_work_dir(df.sparkSession, "vector-links"))
 
     ends = links.union(links.select("b", "a")).toDF("node", "other")
     linked = ends.join(classes.select(F.col("node").alias("other"), "copies"), "other")
     linked = linked.groupBy("node").agg(F.sum("copies").alias("others"))
+    named = classes.join(connected_components(links), "node", "left").withColumn("component", F.coalesce("component", "node"))
+    least = named.groupBy("component").agg(F.min("least").alias("component_id"))
     found = (
-        classes.join(linked, "node", "left")
-        .join(connected_components(links), "node", "left")
-        .select(
-            "label", "vector",
-            (F.coalesce("others", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
-            F.coalesce("component", "node").alias("component_id"),
-        )
+        named.join(linked, "node", "left")
+        .join(least, "component")
+        .select("label", "vector", (F.coalesce("others", F.lit(0)) + F.col("copies") - 1).alias("n_links"), "component_id")
     )
     plain = rows.where(~F.coalesce(sound, F.lit(False))).select("id", F.lit(0).cast("long").alias("n_links"), F.col("id").alias("component_id"))
     alike = rows.where(sound).join(found, ["label", "vector"]).select("id", "n_links", "component_id")

@@ -19,6 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerline.llm.batches import map_texts
 from ledgerline.session import new_work_dir
 from ledgerline.sinks.files import write_table
 
@@ -89,7 +90,7 @@ def mark_first_copies(
 
 def _marked(df: DataFrame, text: str, table_bytes: int) -> DataFrame:
     schema = df.select("*", F.lit(0).cast("long").alias("_first"), F.lit("").alias("text_sha256")).schema
-    return df.mapInArrow(lambda batches: mark_first_copies(batches, text, "_row", table_bytes), schema)
+    return map_texts(df, lambda batches: mark_first_copies(batches, text, "_row", table_bytes), schema)
 
 
 def exact_copies(df: DataFrame, id_col: str = "doc_id", text_col: str = "text", table_bytes: int = 96 << 20) -> DataFrame:

@@ -16,6 +16,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerline.llm.batches import map_texts
+
 UNDETERMINED = "und"
 _FEATURES = 1 << 16
 _MULTIPLIERS = (0x9E3779B1, 0x85EBCA77, 0xC2B2AE3D)
@@ -77,7 +79,7 @@ def _document_frequencies(labelled: DataFrame) -> tuple[np.ndarray, int]:
         yield pa.RecordBatch.from_arrays([pa.array(feature), pa.array(np.append(seen[feature[:-1]], documents))], ["feature", "n"])
 
     frequency = np.zeros(_FEATURES + 1)
-    rows = labelled.select("text").mapInArrow(count, "feature long, n long").groupBy("feature").agg(F.sum("n").alias("n"))
+    rows = map_texts(labelled.select("text"), count, "feature long, n long").groupBy("feature").agg(F.sum("n").alias("n"))
     for row in rows.toLocalIterator():  # one row per feature at most
         frequency[row["feature"]] = row["n"]
     return frequency[:-1], int(frequency[-1])
@@ -163,7 +165,8 @@ def train_language_model(
     draw = F.pmod(F.xxhash64("id", F.lit("language sample")), F.lit(1_000_000))
     each = sample_documents / len(languages)
     share: Column = F.element_at(F.create_map(*[F.lit(x) for k, n in sizes.items() for x in (k, min(1.0, each / n))]), F.col("lang"))
-    sample = rows.where(draw < share * 1_000_000).select("lang", "text").mapInArrow(_sparse, "lang string, index array<int>, value array<float>")
+    sample = rows.where(draw < share * 1_000_000).select("lang", "text")
+    sample = map_texts(sample, _sparse, "lang string, index array<int>, value array<float>")
     picked = []
     for row in sample.toLocalIterator():
         index = np.asarray(row["index"], np.int32)
@@ -197,4 +200,4 @@ def identify_language(df: DataFrame, model: LanguageModel, text_col: str = "text
             languages, scores = pa.array([f[0] for f in found], pa.string()), pa.array([f[1] for f in found], pa.float64())
             yield pa.RecordBatch.from_arrays([*batch.columns, languages, scores], names)
 
-    return rows.mapInArrow(run, rows.select("*", F.lit("").alias("lang_pred"), F.lit(0.0).alias("score")).schema)
+    return map_texts(rows, run, rows.select("*", F.lit("").alias("lang_pred"), F.lit(0.0).alias("score")).schema)

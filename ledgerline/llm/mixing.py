@@ -52,7 +52,7 @@ def source_targets(sizes: DataFrame, weights: Sequence[float], share: float, rep
         level = higher
 
 
-def balanced_rates(sizes: DataFrame, targets: DataFrame, repeats: float, tolerance: float = 1e-9) -> DataFrame:
+def balanced_rates(sizes: DataFrame, targets: DataFrame, repeats: float, tolerance: float = 1e-7) -> DataFrame:
     """``(source, multiplier, scale)`` such that the rates ``exp(multiplier * size
     / scale)``, at most ``repeats``, give each source its target words.
 
@@ -97,6 +97,8 @@ def balanced_rates(sizes: DataFrame, targets: DataFrame, repeats: float, toleran
         )
         if state.where("not full and not met").isEmpty():
             break
+    else:
+        raise RuntimeError(f"the rates of some sources did not reach their targets in {_STEPS} steps")
     return state.select("source", "scale", F.when(F.col("full"), F.lit(float("inf"))).otherwise(F.col("multiplier")).alias("multiplier"))
 
 
@@ -148,14 +150,17 @@ def mix_sources(
     cells = cells.withColumnsRenamed({"source": "own", "size": "own_size"})
 
     # Copies are dealt evenly along the ids' hash order, in runs of bounded length.
-    placed = rows.join(cells, F.equal_null("source", "own") & (F.col("size") == F.col("own_size")), "left")
+    # Documents without words are in none, however many a source has.
+    wordless = rows.where("size = 0").withColumn("copies", F.lit(0).cast("long"))
+    placed = rows.where("size > 0").join(cells, F.equal_null("source", "own") & (F.col("size") == F.col("own_size")))
     order = F.xxhash64("id", F.lit("mix"))
-    placed = placed.withColumn("run", F.pmod(F.xxhash64("id", F.lit("run")), F.greatest(F.lit(1), F.ceil(F.col("documents") / _RUN))))
+    placed = placed.withColumn("run", F.pmod(F.xxhash64("id", F.lit("run")), F.ceil(F.col("documents") / _RUN)))
     at = F.row_number().over(Window.partitionBy("source", "size", "run").orderBy(order, "id"))
     each = F.col("copies") / F.col("documents")
     dealt = placed.withColumn("at", at).withColumn(
-        "copies", F.coalesce(F.floor(F.col("at") * each + 1e-9) - F.floor((F.col("at") - 1) * each + 1e-9), F.lit(0)).cast("long")
+        "copies", (F.floor(F.col("at") * each + 1e-9) - F.floor((F.col("at") - 1) * each + 1e-9)).cast("long")
     )
+    dealt = dealt.select(*wordless.columns).union(wordless)
     targets = targets.withColumnRenamed("source", "own_source")
     return dealt.join(targets, F.equal_null("source", "own_source")).select(
         F.col("id").alias(id_col), "size", "source_size", "target", "copies", (F.col("size") * F.col("copies")).alias("taken")

@@ -20,8 +20,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
+from ledgerline.llm.batches import map_texts, slices
+
 _SPACE = "▁"  # stands for a space inside pieces
-_WORDS_HELD = 500_000  # about 125 MB
+_WORDS_HELD = 400_000  # about 100 MB
+_LONGEST_HELD = 40  # longer words are rare, or text without spaces
 
 
 class PieceEncoder(dict):
@@ -95,7 +98,8 @@ class PieceEncoder(dict):
                 self[part] if known else b"".join(self.bytes[b] for b in part.encode())
                 for known, part in ((k, "".join(g)) for k, g in groupby(word, self.coded.__contains__))
             )
-        self[word] = found
+        if len(word) <= _LONGEST_HELD:
+            self[word] = found
         return found
 
     def encode(self, text: str | None) -> np.ndarray:
@@ -128,14 +132,12 @@ def encode_pieces(df: DataFrame, model_file: str, id_col: str = "doc_id", text_c
 
     def run(batches):
         encoder = _encoder(model.value)
-        for whole in batches:
-            for start in range(0, len(whole), 500):
-                batch = whole.slice(start, 500)
-                ids = [encoder.encode(t) for t in batch.column(1).to_pylist()]
-                ends = np.cumsum([0, *map(len, ids)]).astype(np.int32)
-                lists = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(ids)))
-                decoded = pa.array([encoder.library.decode(i.tolist()) for i in ids], pa.string())
-                yield pa.RecordBatch.from_arrays([batch.column(0), lists, decoded], [id_col, "ids", "decoded"])
+        for batch in slices(batches):
+            ids = [encoder.encode(t) for t in batch.column(1).to_pylist()]
+            ends = np.cumsum([0, *map(len, ids)]).astype(np.int32)
+            lists = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(ids)))
+            decoded = pa.array([encoder.library.decode(i.tolist()) for i in ids], pa.string())
+            yield pa.RecordBatch.from_arrays([batch.column(0), lists, decoded], [id_col, "ids", "decoded"])
 
     kind = df.schema[id_col].dataType.simpleString()
-    return df.select(F.col(id_col), F.col(text_col)).mapInArrow(run, f"`{id_col}` {kind}, ids array<int>, decoded string")
+    return map_texts(df.select(F.col(id_col), F.col(text_col)), run, f"`{id_col}` {kind}, ids array<int>, decoded string")

@@ -125,10 +125,14 @@ def private_data(
         F.regexp_replace(F.lower(F.regexp_extract("m.before", r"(\S+\s+\S+)\s*$", 1)), r"\s+", " ").alias("context"),
     )
     hits = reliable_checkpoint(hits.where(_is_sound(F.col("kind"), F.col("found"))))
-    seeds = hits.where("kind <> 'other'")
-    taken = seeds.select("row", F.col("start").alias("from"), F.col("end").alias("to"))
-    others = hits.where("kind = 'other'").join(taken, (hits["row"] == taken["row"]) & (F.col("start") < F.col("to")) & (F.col("from") < F.col("end")), "left_anti")
-    others = reliable_checkpoint(others)
+    # In order of start, a match meets a seed if one before it ends later than it
+    # starts, or one after it starts sooner than it ends.
+    is_seed, along = F.col("kind") != "other", Window.partitionBy("row").orderBy("start")
+    until = F.max(F.when(is_seed, F.col("end"))).over(along.rangeBetween(Window.unboundedPreceding, 0))
+    since = F.min(F.when(is_seed, F.col("start"))).over(along.rangeBetween(0, Window.unboundedFollowing))
+    free = F.coalesce(until <= F.col("start"), F.lit(True)) & F.coalesce(since >= F.col("end"), F.lit(True))
+    seeds = hits.where(is_seed)
+    others = reliable_checkpoint(hits.withColumn("free", free).where(~is_seed & F.col("free")).drop("free"))
 
     learnt = _learn(seeds, others, rounds, least_seeds).where(F.col("trust") >= least_trust)
     learnt = learnt.groupBy("found").agg(F.max_by("kind", F.struct("trust", "kind")).alias("kind"))

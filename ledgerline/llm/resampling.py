@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerline.llm.batches import slices
+from ledgerline.llm.batches import map_texts, slices
 from ledgerline.operators.browse import number_rows
 from ledgerline.session import new_work_dir
 from ledgerline.sinks.files import write_table
@@ -59,7 +59,7 @@ def bucket_counts(df: DataFrame, text_col: str, longest: int, buckets: int) -> n
                 held.update((np.array(runs, np.int64) % buckets).tolist())
         yield pa.RecordBatch.from_pydict({"bucket": list(held), "times": list(held.values())}, pa.schema({"bucket": pa.int64(), "times": pa.int64()}))
 
-    counts = df.select(F.col(text_col).cast("binary")).mapInArrow(run, "bucket long, times long").groupBy("bucket").agg(F.sum("times").alias("times"))
+    counts = map_texts(df.select(F.col(text_col).cast("binary")), run, "bucket long, times long").groupBy("bucket").agg(F.sum("times").alias("times"))
     found = np.zeros(buckets, np.int64)
     for bucket, times in counts.collect():
         found[bucket] = times
@@ -111,7 +111,7 @@ def resample_like(
 
     kind = df.schema[id_col].dataType.simpleString()
     rows = df.select(F.col(id_col), F.col(text_col).cast("binary"))
-    rows = rows.mapInArrow(run, f"id {kind}, n_words long, n_features long, weight long, score long")
+    rows = map_texts(rows, run, f"id {kind}, n_words long, n_features long, weight long, score long")
     rows = write_table(rows, new_work_dir(df.sparkSession, "resampling"))
     able = F.col("n_words") >= least_words
     drawn = rows.where(able).count() * percent // 100

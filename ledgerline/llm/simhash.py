@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
+from ledgerline.llm.batches import map_texts
 from ledgerline.llm.components import connected_components
 from ledgerline.session import new_work_dir
 from ledgerline.sinks.files import write_table
@@ -55,7 +56,7 @@ def fingerprints(df: DataFrame, id_col: str, text_col: str, shingle_words: int)
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(np.array(codes, np.uint64).view(np.int64))], ["id", "code"])
 
     kind = df.schema[id_col].dataType.simpleString()
-    return df.select(id_col, text_col).mapInArrow(run, f"id {kind}, code long")
+    return map_texts(df.select(id_col, text_col), run, f"id {kind}, code long")
 
 
 def _gray_rank(codes: np.ndarray) -> np.ndarray:

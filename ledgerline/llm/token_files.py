@@ -26,12 +26,14 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
+from ledgerline.llm.batches import map_texts
 from ledgerline.session import new_work_dir
 from ledgerline.sinks.files import write_table
 
 _MAGIC = b"TOKDAC1\n"
 _RUN = 512  # tokens between two entries of a rank directory
-_WORDS_HELD = 1_000_000  # about 200 MB
+_WORDS_HELD = 800_000  # about 160 MB
+_LONGEST_HELD = 40  # longer words are rare, or text without spaces
 
 
 class DirectCodes:
@@ -95,16 +97,19 @@ class WordTokens(dict):
     Such a tokenizer never joins text with white space after it, so words (with
     the white space before them) can be encoded one by one.  White space
     outside the usual four characters is rare and its rules are left to the
-    tokenizer: a text that holds any is encoded whole.
+    tokenizer: a text that holds any is encoded whole.  So is one that holds the
+    name of a special token, which stands for that token unless
+    ``names_are_text``.
     """
 
     _words = re.compile(r"[ \t\n\r]*[^ \t\n\r]+|[ \t\n\r]+")
     _odd = re.compile(r"[^\S \t\n\r]")
 
-    def __init__(self, tokenizer: str):
+    def __init__(self, tokenizer: str, names_are_text: bool = False):
         super().__init__()
         self.tokenizer = Tokenizer.from_str(tokenizer)
-        self.tokenizer.encode_special_tokens = True  # their names in a text are ordinary text
+        self.tokenizer.encode_special_tokens = names_are_text
+        self.names = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
         self.model = self.tokenizer.model
         # The model sees bytes as characters: printable ones as they are, others from 256 on.
         shown = set(ByteLevel.alphabet())
@@ -123,13 +128,16 @@ class WordTokens(dict):
             found = array("I", [token.id for token in self.model.tokenize(shown)]).tobytes()
         else:
             found = None if self._odd.search(word) else self.whole(word)
-        self[word] = found
+        if len(word) <= _LONGEST_HELD:
+            self[word] = found
         return found
 
     def encode(self, text: str | None) -> bytes:
         """Ids of the text as little-endian 32-bit integers; null is empty."""
         if not text:
             return b""
+        if any(name in text for name in self.names):
+            return self.whole(text)
         if len(self) > _WORDS_HELD:
             self.clear()
         try:
@@ -139,13 +147,20 @@ class WordTokens(dict):
 
 
 @lru_cache(2)
-def _tokens(tokenizer: str) -> WordTokens:
+def _tokens(tokenizer: str, names_are_text: bool) -> WordTokens:
     """Kept between the tasks of a Python worker."""
-    return WordTokens(tokenizer)
+    return WordTokens(tokenizer, names_are_text)
 
 
 def write_token_files(
-    df: DataFrame, tokenizer_file: str, folder: str, end_id: int = 0, id_col: str = "doc_id", text_col: str = "text", file_tokens: int = 1 << 24
+    df: DataFrame,
+    tokenizer_file: str,
+    folder: str,
+    end_id: int = 0,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+    file_tokens: int = 1 << 24,
+    names_are_text: bool = False,
 ) -> DataFrame:
     """Write every text of ``df`` into token files under ``folder``, in ascending
     id order, ``end_id`` after each; returns the files in that order:
@@ -153,7 +168,8 @@ def write_token_files(
 
     Null texts are empty, null ids come first and are stored as the lowest long,
     rows that share an id are kept apart, in the order of their texts.  A file
-    ends with the document that fills ``file_tokens``.  An empty table gives no
+    ends with the document that fills ``file_tokens``.  The name of a special
+    token in a text becomes that token, unless ``names_are_text``.  An empty table gives no
     files.  Any executor must reach ``folder``; a task that is run again writes
     files with new names, and only those of the run that counted are listed.
     """
@@ -163,7 +179,7 @@ def write_token_files(
     end = np.array([end_id], "<u4").tobytes()
 
     def run(batches):
-        words = _tokens(tokenizer.value)
+        words = _tokens(tokenizer.value, names_are_text)
         part = TaskContext.get().partitionId()
         store, base = fs.FileSystem.from_uri(folder)
         store.create_dir(base, recursive=True)
@@ -192,7 +208,7 @@ def write_token_files(
 
     rows = df.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
     rows = rows.repartitionByRange("id").sortWithinPartitions("id", "text")
-    files = rows.mapInArrow(run, "part int, place int, file string, documents long, tokens long")
+    files = map_texts(rows, run, "part int, place int, file string, documents long, tokens long")
     files = write_table(files, new_work_dir(spark, "token-file-list"))
     before = Window.orderBy("part", "place").rowsBetween(Window.unboundedPreceding, -1)  # one row per file
     return files.select("file", F.coalesce(F.sum("tokens").over(before), F.lit(0)).alias("start"), "documents", "tokens")

@@ -18,7 +18,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerline.session import new_work_dir
+from ledgerline.operators.browse import number_rows
+from ledgerline.session import new_work_dir, reliable_checkpoint
 from ledgerline.sinks.files import write_table
 
 _CALLS = "array<struct<id string, name string, arguments string, error string>>"
@@ -139,6 +140,17 @@ def _messages(role: pd.Series, text: pd.Series, calls: pd.Series, call_id: pd.Se
     return pd.Series(made, dtype=object)
 
 
+def _numbered(df: DataFrame) -> DataFrame:
+    """``df`` with ``nth``, counted from 1 for each conversation and call id in the
+    order of turns.  Rows are numbered over the whole table, so that an id may
+    occur any number of times."""
+    key = ["conv_id", "tool_call_id"]
+    rows = df.where(F.col("conv_id").isNotNull() & F.col("tool_call_id").isNotNull())
+    rows = number_rows(rows, [*map(F.asc, key), F.asc("turn"), F.asc("row"), F.asc("place")], "number")
+    first = rows.groupBy(*key).agg(F.min("number").alias("first"))
+    return rows.join(first, key).withColumn("nth", F.col("number") - F.col("first") + 1)
+
+
 def format_chats(df: DataFrame, schemas: Mapping[str, Mapping]) -> DataFrame:
     """One row per message of ``df(conv_id, turn, role, text, tool_calls,
     tool_call_id)``: ``conv_id``, ``turn`` and ``part`` (its new place),
@@ -147,9 +159,10 @@ def format_chats(df: DataFrame, schemas: Mapping[str, Mapping]) -> DataFrame:
     ``tool_calls`` is a JSON list of ``{id, name, arguments}``.  A result goes to
     the turn of its call, in the calls' order.  ``status`` is ``ok``, the first
     fault of a message's calls, ``no result`` for calls that lack one, or for a
-    result ``no call`` (it stays at its own turn) or ``repeated`` (its call has an
-    earlier one; it stays too).  If an id is called again, its first call has
-    the result.  Null text is empty; ids match exactly within a conversation, and
+    result ``no call`` (it stays at its own turn) or ``repeated`` (there are
+    more results than calls of its id; it stays too).  Where an id is called
+    again, calls and results belong together in the order of their turns; a call
+    without an id has no result.  Null text is empty; ids match exactly within a conversation, and
     rows with a null ``conv_id`` are linked with nothing.  Nothing is dropped:
     an empty table gives an empty result; other columns are not read.
     """
@@ -165,16 +178,22 @@ def format_chats(df: DataFrame, schemas: Mapping[str, Mapping]) -> DataFrame:
     rows = rows.withColumn("calls", in_order(F.when(asks, F.col("tool_calls")))).drop("tool_calls")
     rows = write_table(rows.withColumn("row", F.monotonically_increasing_id()), new_work_dir(spark, "chat-messages"))
 
-    # The first call and the first result of each identifier belong together.
+    # The first call and the first result of each identifier belong together, then
+    # the second ones, and so on.
+    key = ["conv_id", "tool_call_id", "nth"]
     calls = rows.select("row", "conv_id", "turn", F.posexplode("calls").alias("place", "call"))
-    calls = calls.groupBy("conv_id", F.col("call.id").alias("tool_call_id")).agg(
-        F.min(F.struct("turn", "row", "place", F.col("call.name").alias("name"))).alias("call")
-    )
-    first = rows.where(is_result).groupBy("conv_id", "tool_call_id").agg(F.min(F.struct("turn", "row")).alias("result"))
-    links = calls.join(first.hint("shuffle_hash"), ["conv_id", "tool_call_id"], "left")
-    lacking = links.where("result is null").select(F.col("call.row").alias("row")).distinct().withColumn("lacking", F.lit(True))
-    answers = first.join(calls.hint("shuffle_hash"), ["conv_id", "tool_call_id"]).select(F.col("result.row").alias("row"), "call")
-    called = calls.select("conv_id", "tool_call_id", F.lit(True).alias("called"))
+    calls = calls.withColumn("tool_call_id", F.col("call.id"))
+    numbered = _numbered(calls.select("conv_id", "tool_call_id", "turn", "row", "place", "call.name"))
+    calls_made = numbered.select(*key, F.struct("turn", "row", "place", "name").alias("call"))
+    results = _numbered(rows.where(is_result).select("conv_id", "tool_call_id", "turn", "row", F.lit(0).alias("place")))
+    results = results.select(*key, F.col("row").alias("result"))
+    links = reliable_checkpoint(calls_made.join(results.hint("shuffle_hash"), key, "full"))
+    answers = links.where("call is not null and result is not null").select(F.col("result").alias("row"), "call")
+    # A call without an id, or one outside a conversation, can have no result.
+    answered_calls = links.where("result is not null").select("call.row", "call.place", F.lit(True).alias("has"))
+    lacking = calls.join(answered_calls.hint("shuffle_hash"), ["row", "place"], "left").where("has is null")
+    lacking = lacking.select("row").distinct().withColumn("lacking", F.lit(True))
+    called = links.where("nth = 1 and call is not null").select("conv_id", "tool_call_id", F.lit(True).alias("called"))
 
     faults = F.filter(F.transform("calls", lambda c: c["error"]), lambda e: e.isNotNull())
     said = rows.where(~is_result).join(lacking, "row", "left").select(

@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import os
 import random
 
 import corpus_pipeline
+from made_tables import ODD_TEXTS, document_rows, write_tables
+from sentencepiece import SentencePieceProcessor
 
 
 def test_stages_keep_columns_and_take_effect(spark):
@@ -51,3 +54,22 @@ def test_documents_without_labels_stay(spark):
         found = corpus_pipeline.in_a_language(spark, docs, "")
         assert found.columns == docs.columns
         assert {r["doc_id"] for r in found.collect()} == {0, 1}
+
+
+def test_missing_labels_are_filled_from_the_text(spark):
+    rng = random.Random(4)
+    words = {"en": "the water and this house with other".split(), "de": "der das nicht schön über wasser zeit".split()}
+    rows = [(i, " ".join(rng.choices(words[lang], k=30)), lang if i % 5 else None) for i, lang in enumerate(["en", "de"] * 50)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string").selectExpr("*", "'s' as source")
+    found = {r["doc_id"]: r["lang"] for r in corpus_pipeline.in_a_language(spark, docs, "").collect()}
+    assert found == {i: ("en", "de")[i % 2] for i in range(100)}
+
+
+def test_run_takes_documents_to_tokens(spark, tmp_path):
+    texts = [*ODD_TEXTS, *(f"number {i} of the houses by the water, and {'this ' * i}" for i in range(30))]
+    found = corpus_pipeline.run(spark, write_tables(spark, tmp_path, documents=document_rows(texts)))
+    library = SentencePieceProcessor(model_file=os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    by_id = {row[0]: row[1] for row in document_rows(texts)}
+    rows = found.collect()
+    assert rows and all(r["ids"] == library.encode(by_id[r["doc_id"]]) + [library.eos_id()] for r in rows)
+    assert all(any(map(str.isalpha, by_id[r["doc_id"]])) for r in rows)

@@ -117,6 +117,22 @@ def test_calls_follow_the_results_they_use():
     assert canonical_json({"b": "é", "a": [1.5, None]}) == '{"a":[1.5,null],"b":"é"}'
 
 
+def test_ids_that_start_again_each_turn(spark):
+    call = '[{"id":"call_0","name":"find","arguments":{"n":1}}]'
+    both = '[{"id":"call_0","name":"find","arguments":{"n":1}},{"name":"find","arguments":{"n":1}}]'
+    # Made-up chat turns.
+    given = [
+        (1, 0, "assistant", "first", call, None), (1, 1, "tool", "one", None, "call_0"), (1, 2, "assistant", "second", call, None),
+        (1, 3, "tool", "two", None, "call_0"), (1, 4, "assistant", "third", call, None), (2, 0, "assistant", "no id", both, None), (2, 1, "tool", "x", None, "call_0"),
+    ]
+    df = spark.createDataFrame(given, "conv_id long, turn long, role string, text string, tool_calls string, tool_call_id string")
+    found = {(r["conv_id"], json.loads(r["message"])["content"]): (r["turn"], r["status"]) for r in format_chats(df, TOOLS).collect()}
+    assert found == {
+        (1, "first"): (0, "ok"), (1, "one"): (0, "ok"), (1, "second"): (2, "ok"), (1, "two"): (2, "ok"), (1, "third"): (4, "no result"),
+        (2, "no id"): (0, "no result"), (2, "x"): (0, "ok"),
+    }
+
+
 def test_chats_link_calls_and_results(spark):
     calls = '[{"id":"c1","name":"find","arguments":{"n":1}},{"id":"c2","name":"find","arguments":{"n":2}}]'
     rows = [
