@@ -38,12 +38,14 @@ def unpacked(rows: DataFrame, docs: DataFrame) -> DataFrame:
 
 
 def in_a_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drops documents without any language: no text, or none with a letter."""
+    """Drops documents without any language: no text, or none with a letter.  Those
+    that stay without a label get the language of their text."""
     model = train_language_model(docs)
     if not model.languages:  # no document is labelled, so only letters can tell
         return docs.where(F.col("text").rlike(r"\p{L}"))
     # Any text with a letter scores above zero.
-    return unpacked(identify_language(packed(docs), model).where("score > 0"), docs)
+    found = identify_language(packed(docs), model).where("score > 0")
+    return unpacked(found.withColumn("lang", F.coalesce("lang", "lang_pred")), docs)
 
 
 def without_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
