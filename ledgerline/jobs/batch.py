@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from ledgerline.functions.expressions import canonical_country, display_name, net_amount
 from ledgerline.operators.browse import filter_rows
 from ledgerline.operators.quality import null_audit, repeated_rows, require_no_nulls
-from ledgerline.plans import activity, audits, facts, forecast, loyalty, reports, views
+from ledgerline.plans import activity, audits, companies, facts, forecast, history, loyalty, reports, summaries, views
 from ledgerline.schema import (
     CUSTOMER_SALES_DDL,
     ORDERS_REPORT_DDL,
@@ -324,3 +324,41 @@ def products_bought_together(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def sales_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
     return forecast.sales_forecast(tables(spark, tables_dir))
+
+
+# Summaries, history and customer records.
+
+def sales_with_subtotals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return summaries.sales_with_subtotals(tables(spark, tables_dir))
+
+
+def customer_segments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return summaries.customer_segments(tables(spark, tables_dir))
+
+
+def product_abc_classes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return summaries.product_abc_classes(tables(spark, tables_dir))
+
+
+def order_value_percentiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return summaries.order_value_percentiles(tables(spark, tables_dir))
+
+
+def customers_in_period(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return summaries.customers_in_period(tables(spark, tables_dir))
+
+
+def open_orders_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return history.open_orders_by_day(tables(spark, tables_dir))
+
+
+def last_price_paid(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return history.last_price_paid(tables(spark, tables_dir))
+
+
+def customer_master(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return companies.customer_master(tables(spark, tables_dir))
+
+
+def alike_customer_names(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return companies.alike_customer_names(tables(spark, tables_dir).customers)

@@ -11,9 +11,8 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Observation, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
 
 from ledgerline.session import reliable_checkpoint
 
@@ -128,14 +127,11 @@ def paginate(
     """One page (1-based) of ``df`` sorted by ``keys``, with row numbers and the
     total row count on every row.  A page beyond the end is empty.
 
-    One pass over ``df`` counts its rows and finds the page, whose ``size`` rows
-    are all that is fetched.
+    The rows are sorted and numbered on the cluster, so a page near the end of a
+    large report costs what the first one does, and nothing passes the driver.
     """
     if page < 1 or size < 1:
         raise ValueError("page and size start at 1")
-    before = (page - 1) * size
-    counted = Observation()
-    rows = df.observe(counted, F.count(F.lit(1)).alias("rows")).orderBy(*keys).offset(before).limit(size).collect()
-    numbered = [(before + k, *row, counted.get["rows"]) for k, row in enumerate(rows, 1)]
-    schema = StructType([StructField(row_col, LongType()), *df.schema.fields, StructField(total_col, LongType())])
-    return df.sparkSession.createDataFrame(numbered, schema)
+    numbered = number_rows(df, keys, row_col)
+    rows = numbered.where(F.col(row_col).between((page - 1) * size + 1, page * size))
+    return rows.withColumn(total_col, F.lit(numbered.count()).cast("long")).orderBy(row_col)

@@ -37,6 +37,7 @@ TABLE_COLUMNS: dict[str, list[tuple[str, T.DataType]]] = {
     "products": [
         ("productid", T.LongType()),
         ("productname", T.StringType()),
+        ("discontinued", T.BooleanType()),
     ],
     "sales_orders": [
         ("orderid", T.LongType()),

@@ -58,7 +58,7 @@ def edge_tables(spark, firstname_2="Yan", order_details=True) -> SalesTables:
         (4, "Clark", "Xi", "Rep"),
     ]
     shippers = [(1, "Fast")]
-    products = [(1, "Tea"), (2, None)]
+    products = [(1, "Tea", False), (2, None, True)]
 
     def order(oid, cust, emp, ship, name, od, rd, freight):
         return (oid, cust, emp, ship, name, dt.date.fromisoformat(od), dt.date.fromisoformat(rd), D(freight), T0)

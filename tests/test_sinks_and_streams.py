@@ -64,6 +64,17 @@ def test_json_lines_keep_nulls(spark):
     assert bag(read_json_lines(spark, path, "name string, amount double")) == bag(df)
 
 
+def test_a_runs_report_folders_hold_its_rows_once(spark):
+    root = fresh("published")
+    one, empty = spark.createDataFrame([("a", 1.0)], "k string, v double"), spark.createDataFrame([], "k string, v double")
+    for current in (one, one, empty):
+        publish_reports(spark, {"r": current, "other": one}, root)
+        run = latest_manifest(spark, root).first()["run"]
+        folders = {name for name in ("r", "other") if os.path.exists(f"{root}/run={run}/{name}")}
+        assert folders == ({"other"} if current is empty else {"r", "other"})
+        assert all(bag(spark.read.json(f"{root}/run={run}/{name}")) == bag(one) for name in folders)
+
+
 def test_publish_replaces_versions_and_hides_stopped_runs(spark):
     root = fresh("published")
     one = spark.createDataFrame([("x", 1.0)], "k string, v double")
@@ -72,7 +83,7 @@ def test_publish_replaces_versions_and_hides_stopped_runs(spark):
     first = publish_reports(spark, {"r": one, "gone": one}, root)
     assert sorted(rows(first)) == [("gone", 1, True), ("r", 1, True)]
     # A run stopped after writing its data but before its manifest stays invisible.
-    two.write.json(f"{root}/r/run=99999999T999999999999Z-stopped")
+    two.write.json(f"{root}/run=99999999T999999999999Z-stopped/r")
     assert bag(read_published(spark, root, "r", "k string, v double")) == bag(one)
     second = publish_reports(spark, {"r": two, "gone": empty}, root)
     assert sorted(rows(second)) == [("gone", 0, False), ("r", 2, True)]
