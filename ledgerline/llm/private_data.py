@@ -35,7 +35,8 @@ _FORMS = {
 }
 # A quick look that spares most texts the search.
 _SIGNS = {"email": "@", "ip": "[0-9]", "card": "[0-9]", "phone": r"\+"}
-_CONTEXT = 64
+_LETTERS = r"\p{L}\p{M}\p{N}"
+_LAST_WORDS = f"^[^{_LETTERS}]*+([{_LETTERS}]++[^{_LETTERS}]++[{_LETTERS}]++)"
 
 
 def _luhn(digits: Column) -> Column:
@@ -55,17 +56,20 @@ def _is_sound(kind: Column, found: Column) -> Column:
     )
 
 
-def _before(pairs: Column, pair: Column, place: Column) -> Column:
-    """The end of the text before a match, earlier matches included."""
-    gap = F.right(pair["gap"], F.lit(_CONTEXT))
-    # A match and the gap before it have two characters at least.
-    count = F.least(place, F.lit(_CONTEXT // 2))
-    earlier = F.transform(F.slice(pairs, place - count + 1, count), lambda p: F.right(F.concat(p["gap"], p["hit"]), F.lit(_CONTEXT)))
-    return F.when(F.length(gap) == _CONTEXT, gap).otherwise(F.right(F.concat(F.array_join(earlier, ""), gap), F.lit(_CONTEXT)))
+def _context(pairs: Column, pair: Column, place: Column) -> Column:
+    """The last two words before a match, whole, in lower case.
+
+    Every match holds a word, so no more than two earlier matches are needed and
+    all contexts of a text together take time in proportion to its length.  The
+    text is read backwards, which finds its last words at once.
+    """
+    one_back, two_back = F.get(pairs, place - 1), F.get(pairs, place - 2)
+    before = F.reverse(F.concat_ws("", two_back["hit"], one_back["gap"], one_back["hit"], pair["gap"]))
+    return F.regexp_replace(F.lower(F.reverse(F.regexp_extract(before, _LAST_WORDS, 1))), f"[^{_LETTERS}]+", " ")
 
 
 def _matches(text: Column) -> Column:
-    """All matches of all forms, each with the length and end of the text before it."""
+    """All matches of all forms, each with the length of the gap and the words before it."""
     found = []
     for kind, form in _FORMS.items():
         gaps, hits = F.split(text, form, -1), F.regexp_extract_all(text, F.lit(form), F.lit(0))
@@ -74,7 +78,7 @@ def _matches(text: Column) -> Column:
         part = F.transform(
             F.array(pairs),
             lambda every: F.transform(
-                every, lambda p, i: F.struct(F.length(p["gap"]).alias("gap"), _before(every, p, i).alias("before"), p["hit"].alias("found"))
+                every, lambda p, i: F.struct(F.length(p["gap"]).alias("gap"), _context(every, p, i).alias("context"), p["hit"].alias("found"))
             ),
         )[0]
         part = F.when(text.rlike(_SIGNS[kind]), part) if kind in _SIGNS else part
@@ -118,18 +122,19 @@ def private_data(
     """
     rows = df.select(F.monotonically_increasing_id().alias("row"), F.col(id_col).alias("id"), _matches(F.col(text_col)).alias("forms"))
     rows = write_table(rows, new_work_dir(df.sparkSession, "private-data"))
-    hits = rows.select("row", F.explode("forms").alias("form")).select("row", "form.kind", F.posexplode("form.matches").alias("place", "m"))
+    # With the kind taken out first, a match's row doesn't carry all its text's matches.
+    hits = rows.select("row", F.inline("forms")).select("row", "kind", F.posexplode("matches").alias("place", "m"))
     upto = F.sum(F.col("m.gap") + F.length("m.found")).over(Window.partitionBy("row", "kind").orderBy("place"))
     hits = hits.withColumn("end", upto).select(
-        "row", "kind", (F.col("end") - F.length("m.found")).alias("start"), "end", F.lower("m.found").alias("found"),
-        F.regexp_replace(F.lower(F.regexp_extract("m.before", r"(\S+\s+\S+)\s*$", 1)), r"\s+", " ").alias("context"),
+        "row", "kind", (F.col("end") - F.length("m.found")).alias("start"), "end", F.lower("m.found").alias("found"), "m.context",
     )
     hits = reliable_checkpoint(hits.where(_is_sound(F.col("kind"), F.col("found"))))
     # In order of start, a match meets a seed if one before it ends later than it
     # starts, or one after it starts sooner than it ends.
-    is_seed, along = F.col("kind") != "other", Window.partitionBy("row").orderBy("start")
-    until = F.max(F.when(is_seed, F.col("end"))).over(along.rangeBetween(Window.unboundedPreceding, 0))
-    since = F.min(F.when(is_seed, F.col("start"))).over(along.rangeBetween(0, Window.unboundedFollowing))
+    is_seed, every = F.col("kind") != "other", Window.partitionBy("row")
+    until = F.max(F.when(is_seed, F.col("end"))).over(every.orderBy("start"))
+    # Backwards, as a running window: one up to the last row starts anew at every row.
+    since = F.min(F.when(is_seed, F.col("start"))).over(every.orderBy(F.desc("start")))
     free = F.coalesce(until <= F.col("start"), F.lit(True)) & F.coalesce(since >= F.col("end"), F.lit(True))
     seeds = hits.where(is_seed)
     others = reliable_checkpoint(hits.withColumn("free", free).where(~is_seed & F.col("free")).drop("free"))

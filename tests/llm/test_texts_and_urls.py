@@ -195,3 +195,14 @@ def test_contexts_reach_over_earlier_matches(spark):
                 start = end + match["gap"]
                 end = start + len(match["found"])
                 assert match["before"] == text[max(0, start - 64) : start] and match["found"] == text[start:end]
+
+
+def test_contexts_are_whole_words_however_long(spark):
+    # Made-up addresses after a word longer than a line.
+    word = "w" * 200
+    rows = [(i, f"the {word} is jane{i}@example.org") for i in range(6)] + [(9, f"The {word} is: ab-12-zz9 now")]
+    df = spark.createDataFrame(rows, "doc_id long, text string")
+    spans = {r["doc_id"]: r["spans"] for r in private_data(df, least_trust=0.5).collect()}
+    assert [tuple(s) for s in spans[9]] == [("email", 209, 218, True)]
+    other = spark.createDataFrame([*rows[:6], (9, f"The x{word} is: ab-12-zz9 now")], "doc_id long, text string")
+    assert {r["doc_id"]: r["spans"] for r in private_data(other, least_trust=0.5).collect()}[9] == []
