@@ -6,6 +6,7 @@ from __future__ import annotations
 import fnmatch
 import json
 import random
+import re
 
 import pytest
 
@@ -194,7 +195,8 @@ def test_contexts_reach_over_earlier_matches(spark):
             for match in form["matches"] or []:
                 start = end + match["gap"]
                 end = start + len(match["found"])
-                assert match["before"] == text[max(0, start - 64) : start] and match["found"] == text[start:end]
+                words = re.findall(r"[^\W_]+", text[max(0, start - 100) : start])[-2:]
+                assert match["context"] == (" ".join(words) if len(words) == 2 else "") and match["found"] == text[start:end]
 
 
 def test_contexts_are_whole_words_however_long(spark):
