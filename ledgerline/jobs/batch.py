@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from ledgerline.functions.expressions import canonical_country, display_name, net_amount
 from ledgerline.operators.browse import filter_rows
 from ledgerline.operators.quality import null_audit, repeated_rows, require_no_nulls
-from ledgerline.plans import activity, audits, companies, facts, forecast, history, loyalty, reports, summaries, views
+from ledgerline.plans import activity, audits, companies, facts, forecast, history, loyalty, reorder, reports, summaries, views
 from ledgerline.schema import (
     CUSTOMER_SALES_DDL,
     ORDERS_REPORT_DDL,
@@ -326,6 +326,10 @@ def sales_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
     return forecast.sales_forecast(tables(spark, tables_dir))
 
 
+def reorder_chances(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reorder.reorder_chances(tables(spark, tables_dir))
+
+
 # Summaries, history and customer records.
 
 def sales_with_subtotals(spark: SparkSession, tables_dir: str) -> DataFrame:
