@@ -26,27 +26,26 @@ def customer_states(t: SalesTables, quarters: Sequence[str]) -> DataFrame:
     """Per customer and first day of a quarter: how the customer stood that day, and
     whether an order followed within the quarter.
 
-    ``recency`` and ``volume`` are on a scale of doublings: of the days since the
-    last order, and of the orders in the year before.  Customers without an
-    earlier order have no row.  All quarters are summed up in one pass over the
+    ``volume`` counts the doublings of the orders in the year before.  Customers
+    without an earlier order have no row.  All quarters are summed up in one pass over the
     orders, partly within each task, so a key account is one row per task.
     """
     day, aggregates, states = F.col("orderdate"), [], []
     for i, quarter in enumerate(quarters):
         start = F.lit(quarter).cast("date")
         aggregates += [
-            F.max(F.when(day < start, day)).alias(f"last_{i}"),
+            F.count_if(day < start).alias(f"before_{i}"),
             F.count_if((day < start) & (day >= F.add_months(start, -12))).alias(f"orders_{i}"),
             F.count_if((day >= start) & (day < F.add_months(start, 3))).alias(f"next_{i}"),
         ]
         states.append(F.struct(
             start.alias("quarter"),
-            F.floor(F.log2(F.date_diff(start, f"last_{i}").cast("double"))).cast("int").alias("recency"),
+            (F.col(f"before_{i}") > 0).alias("known"),
             F.floor(F.log2(F.col(f"orders_{i}") + 1.0)).cast("int").alias("volume"),
             (F.col(f"next_{i}") > 0).alias("ordered"),
         ))
     wide = t.sales_orders.groupBy("custid").agg(*aggregates).join(t.customers.select("custid"), "custid", "left_semi")
-    return wide.select("custid", F.inline(F.array(*states))).where("recency is not null")
+    return wide.select("custid", F.inline(F.array(*states))).where("known").drop("known")
 
 
 def reorder_chances(t: SalesTables, as_of: Sequence[str] = ("2024-10-01", "2025-01-01"), known_until: str = "2025-01-01") -> DataFrame:
@@ -54,8 +53,8 @@ def reorder_chances(t: SalesTables, as_of: Sequence[str] = ("2024-10-01", "2025-
     order: the ``chance`` of an order within the next three months, and whether
     one came (``ordered``, null if the quarter ends after ``known_until``).
 
-    The chance is the share of customers in a like state, by recency and volume,
-    who ordered in the quarters before ``as_of``, drawn towards everybody's share
+    The chance is the share of customers in a like state, by volume, who
+    ordered in the quarters before ``as_of``, drawn towards everybody's share
     where few were alike.  Later orders never count.  Without any earlier quarter
     to learn from, it is one half.
     """
@@ -68,7 +67,7 @@ def reorder_chances(t: SalesTables, as_of: Sequence[str] = ("2024-10-01", "2025-
     lessons = states.withColumn("as_of", F.explode(taught))
     sums = [F.count(F.lit(1)).alias("seen"), F.count_if("ordered").alias("came")]
     everybody = lessons.groupBy("as_of").agg(*sums).select("as_of", (F.col("came") / F.col("seen")).alias("share"))
-    alike = lessons.groupBy("as_of", "recency", "volume").agg(*sums)  # some hundred rows, however many customers
+    alike = lessons.groupBy("as_of", "volume").agg(*sums)  # some dozen rows, however many customers
 
     share, seen, came = F.coalesce("share", F.lit(0.5)), F.coalesce("seen", F.lit(0)), F.coalesce("came", F.lit(0))
     complete = F.add_months(F.col("as_of"), 3) <= F.lit(known_until).cast("date")
@@ -76,6 +75,6 @@ def reorder_chances(t: SalesTables, as_of: Sequence[str] = ("2024-10-01", "2025-
         states.where(F.array_contains(wanted, F.col("quarter")))
         .withColumnRenamed("quarter", "as_of")
         .join(F.broadcast(everybody), "as_of", "left")
-        .join(F.broadcast(alike), ["as_of", "recency", "volume"], "left")
+        .join(F.broadcast(alike), ["as_of", "volume"], "left")
         .select("custid", "as_of", F.when(complete, F.col("ordered")).alias("ordered"), ((came + _PRIOR * share) / (seen + _PRIOR)).alias("chance"))
     )
