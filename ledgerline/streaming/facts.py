@@ -6,7 +6,9 @@ buckets they name are read, and customers are joined to those orders, never to
 lines.  A line whose order is not there yet is written to the held lines once
 and becomes a fact when that order arrives; a line whose order's customer is
 missing does so when that customer appears.  Held lines are never rewritten:
-an order arrives once, and customers waited for are listed by themselves.
+an order arrives once, and customers waited for are listed by themselves.  They
+lie in buckets of the id they wait for, and a batch opens only those buckets
+that its orders and new customers fall into.
 Matched lines are appended to the fact store, and each report keeps
 per-batch partial totals, so a report is the merge of its partials, never a
 rescan of all lines.
@@ -19,7 +21,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerline.functions.expressions import display_name, net_amount
@@ -66,10 +68,10 @@ PARTIALS = {
 FACT_COLUMNS = [c.split()[0] for c in FACT_DDL.split(", ")]
 
 STORED_ORDERS_DDL = f"{ORDERS_DDL}, bucket bigint"
-SPLIT_DDL = f"{FACT_DDL}, state string, batch int"
+SPLIT_DDL = f"{FACT_DDL}, state string, bucket bigint, batch int"
 WAITED_FOR_DDL = "custid bigint, since int"
 
-# Order ids per folder of the order store.
+# Order or customer ids per folder of the orders and of the held lines.
 BUCKET_IDS = 1_000_000
 
 # Each line of a batch ends in one state: a fact, or held until its order or
@@ -78,8 +80,14 @@ STATE = "state"
 FACT, NO_ORDER, NO_CUSTOMER = "fact", "no_order", "no_customer"
 
 
-def _bucket():
-    return F.floor(F.col("orderid") / BUCKET_IDS).alias("bucket")
+def _bucket(key: str = "orderid") -> Column:
+    return F.floor(F.col(key) / BUCKET_IDS).alias("bucket")
+
+
+def _in_buckets_of(df: DataFrame, key: str = "orderid") -> Column:
+    """Whether a stored row's bucket is one that the ids in ``df`` fall into."""
+    found = df.select(_bucket(key)).distinct().collect()  # one row per million ids
+    return F.col("bucket").isin([r["bucket"] for r in found])
 
 
 def appeared_customers(store: BatchStore, previous: list[Commit], customers: DataFrame) -> DataFrame:
@@ -146,15 +154,15 @@ def process_batch(
 
     # New lines may belong to any order seen so far.
     lines = new_lines.select(*LINE_COLUMNS)
-    buckets = [r["bucket"] for r in lines.select(_bucket()).distinct().collect()]  # one per million order ids
-    orders = store.read("orders", STORED_ORDERS_DDL, earlier, current=current).where(F.col("bucket").isin(buckets))
+    orders = store.read("orders", STORED_ORDERS_DDL, earlier, current=current).where(_in_buckets_of(lines))
     named = orders.join(lines.select("orderid").distinct(), "orderid", "left_semi")
     fresh = lines.join(with_customers(named), "orderid", "left")
 
     # A held line was checked against every earlier order when it arrived.
     held = store.read("split", SPLIT_DDL, earlier)
     arrived = store.read("orders", ORDERS_DDL, [], current=current)
-    released = held.where(F.col(STATE) == NO_ORDER).select(*LINE_COLUMNS).join(with_customers(arrived), "orderid")
+    waiting = held.where((F.col(STATE) == NO_ORDER) & _in_buckets_of(arrived)).select(*LINE_COLUMNS)
+    released = waiting.join(with_customers(arrived), "orderid")
 
     state = (
         F.when(F.col("_has_order").isNull(), F.lit(NO_ORDER))
@@ -167,13 +175,15 @@ def process_batch(
 
     appeared = broadcast_if_small(appeared_customers(store, earlier[-1:], customers))
     complete = (
-        held.where(F.col(STATE) == NO_CUSTOMER)
+        held.where((F.col(STATE) == NO_CUSTOMER) & _in_buckets_of(appeared, "custid"))
         .drop("companyname", "contactname", "country")
         .join(appeared, "custid")
         .where(F.col("batch") >= F.col("since"))
         .select(*FACT_COLUMNS, F.lit(FACT).alias(STATE))
     )
-    split.unionByName(complete).write.mode("errorifexists").partitionBy(STATE).parquet(store.path("split", batch, attempt))
+    waits_in = F.when(F.col(STATE) == NO_ORDER, _bucket()).when(F.col(STATE) == NO_CUSTOMER, _bucket("custid")).otherwise(0)
+    split = split.unionByName(complete).withColumn("bucket", waits_in)
+    split.write.mode("errorifexists").partitionBy(STATE, "bucket").parquet(store.path("split", batch, attempt))
 
     still = store.read("waited_for", WAITED_FOR_DDL, earlier[-1:]).join(customers, "custid", "left_anti")
     newly = store.read("split", SPLIT_DDL, [], current=current).where(F.col(STATE) == NO_CUSTOMER)

@@ -4,9 +4,11 @@ incremental store, and streaming maintenance against the batch reports."""
 from __future__ import annotations
 
 import datetime as dt
+import glob
 import os
 import tempfile
 from collections import Counter
+from pathlib import Path
 
 import pytest
 from conftest import bag, edge_tables, rows
@@ -176,6 +178,38 @@ def test_waiting_lines_are_written_once(spark, data_dir):
     assert waiting.exceptAll(lines).isEmpty()
 
 
+def test_a_run_opens_only_the_held_lines_its_orders_may_need(spark, edge_dir):
+    from ledgerline.sources.tables import load_tables
+
+    t = load_tables(spark, edge_dir)
+    far = 5_000_000
+    order = t.sales_orders.where("orderid = 101")
+    line = t.order_details.where("orderid = 101").limit(1)
+
+    def loaded(df, orderid, day):
+        at = F.lit(day).cast("timestamp_ntz")
+        return df.withColumn("orderid", F.lit(orderid).cast("long")).withColumn("loaded_at", at)
+
+    made = {
+        "sales_orders": loaded(order, 7, "2024-02-01").union(loaded(order, far, "2024-03-01")),
+        "order_details": loaded(line, 7, "2024-01-01").union(loaded(line, far, "2024-01-01")),
+    }
+    tables_dir, store = fresh("tables"), fresh("store")
+    for name, df in t.items():
+        made.get(name, df).write.parquet(f"{tables_dir}/{name}.parquet")
+    maintained.run_increment(spark, tables_dir, store, "2024-01-15T00:00:00")
+    held = glob.glob(f"{store}/split/*/*/state=no_order/bucket=5/*.parquet")
+    whole = [Path(file).read_bytes() for file in held]
+    assert len(held) == 1
+    # Made unreadable for the test: a run that opened it would fail.
+    Path(held[0]).write_bytes(b"not a table")
+    maintained.run_increment(spark, tables_dir, store, "2024-02-15T00:00:00")
+    assert [r["orderid"] for r in maintained.sales_fact(spark, store).collect()] == [7]
+    Path(held[0]).write_bytes(whole[0])
+    maintained.run_increment(spark, tables_dir, store, "2024-03-15T00:00:00")
+    assert sorted(r["orderid"] for r in maintained.sales_fact(spark, store).collect()) == [7, far]
+
+
 def test_stopped_run_repeats_without_loss_or_doubles(spark, data_dir, monkeypatch):
     tables_dir = os.path.join(data_dir, "sf0.001")
     store = fresh("store")
