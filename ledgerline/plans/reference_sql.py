@@ -214,3 +214,96 @@ FROM held a JOIN held b ON a.orderid = b.orderid AND a.productid < b.productid
 JOIN single x ON x.productid = a.productid JOIN single y ON y.productid = b.productid
 GROUP BY a.productid, b.productid, a.productname, b.productname
 """
+
+SALES_WITH_SUBTOTALS_SQL = f"""
+WITH lines AS ({SALES_LINES_SQL}), sold AS (SELECT *, CAST(year(orderdate) AS INTEGER) AS year FROM lines)
+SELECT concat_ws(',', CASE grouping(country) WHEN 0 THEN 'country' END, CASE grouping(empid) WHEN 0 THEN 'empid' END,
+                 CASE grouping(year) WHEN 0 THEN 'year' END),
+       country, empid, year, count(DISTINCT orderid), count(DISTINCT custid), CAST(sum(net) AS DOUBLE)
+FROM sold GROUP BY CUBE (country, empid, year)
+"""
+
+CUSTOMER_SEGMENTS_SQL = f"""
+WITH lines AS ({SALES_LINES_SQL}), buyers AS (
+  SELECT custid, companyname, max(orderdate) AS last_order, count(DISTINCT orderid) AS orders, coalesce(sum(net), 0) AS net
+  FROM lines GROUP BY custid, companyname
+)
+SELECT custid, companyname, last_order, orders, CAST(net AS DOUBLE),
+       1 + 5 * (rank() OVER (ORDER BY last_order) - 1) // count(*) OVER (),
+       1 + 5 * (rank() OVER (ORDER BY orders) - 1) // count(*) OVER (),
+       1 + 5 * (rank() OVER (ORDER BY net) - 1) // count(*) OVER ()
+FROM buyers
+"""
+
+PRODUCT_ABC_CLASSES_SQL = f"""
+WITH lines AS ({SALES_LINES_SQL}),
+sold AS (SELECT productid, sum(net) AS net FROM lines WHERE year(orderdate) = 2023 GROUP BY productid),
+listed AS (SELECT p.*, coalesce(net, 0) AS net, greatest(coalesce(net, 0), 0) AS gain FROM products p LEFT JOIN sold USING (productid)),
+placed AS (
+  SELECT a.*, (SELECT sum(gain) FROM listed) AS total, (SELECT coalesce(sum(b.gain), 0) FROM listed b WHERE b.net > a.net) AS above
+  FROM listed a
+)
+SELECT productid, productname, discontinued, CAST(net AS DOUBLE),
+       CASE WHEN gain > 0 THEN CAST(gain AS DOUBLE) / CAST(total AS DOUBLE) ELSE 0 END,
+       CASE WHEN above > 0 THEN CAST(above AS DOUBLE) / CAST(total AS DOUBLE) ELSE 0 END,
+       CASE WHEN gain = 0 THEN 'C' WHEN above < 0.8 * total THEN 'A' WHEN above < 0.95 * total THEN 'B' ELSE 'C' END
+FROM placed
+"""
+
+OPEN_ORDERS_BY_DAY_SQL = """
+WITH days AS (
+  SELECT shipperid, requireddate, CAST(unnest(generate_series(orderdate, requireddate, INTERVAL 1 DAY)) AS DATE) AS day
+  FROM sales_orders WHERE requireddate >= orderdate
+)
+SELECT d.shipperid, day, companyname, count(*), count(*) FILTER (requireddate = day)
+FROM days d LEFT JOIN shippers s ON d.shipperid = s.shipperid
+GROUP BY d.shipperid, day, companyname
+"""
+
+LAST_PRICE_PAID_SQL = f"""
+WITH lines AS ({SALES_LINES_SQL}), paid AS (SELECT *, unitprice * (1 - discount) AS price FROM lines),
+earlier AS (
+  SELECT a.custid, a.productid, a.orderdate,
+         first(struct_pack(day := b.orderdate, price := b.price) ORDER BY b.orderdate DESC, b.orderid DESC, b.price) AS previous
+  FROM (SELECT DISTINCT custid, productid, orderdate FROM paid) a
+  JOIN paid b ON a.custid = b.custid AND a.productid = b.productid AND b.orderdate < a.orderdate AND b.price IS NOT NULL
+  GROUP BY ALL
+)
+SELECT orderid, custid, productid, orderdate, CAST(price AS DOUBLE), previous.day, CAST(previous.price AS DOUBLE),
+       CAST(price - previous.price AS DOUBLE)
+FROM paid LEFT JOIN earlier USING (custid, productid, orderdate)
+"""
+
+_SPACE = r"[\s\v\x{1C}-\x{1F}\x{85}\x{FEFF}\p{Z}]+"
+
+CUSTOMER_MASTER_SQL = f"""
+WITH lines AS ({SALES_LINES_SQL}), stripped AS (
+  SELECT custid, contactname, regexp_replace(companyname, '^{_SPACE}|{_SPACE}$', '', 'g') AS name,
+         regexp_replace(country, '^{_SPACE}|{_SPACE}$', '', 'g') AS place
+  FROM customers
+), spelled AS (
+  SELECT * REPLACE (CASE lower(place) WHEN 'uk' THEN 'United Kingdom' WHEN 'usa' THEN 'United States' ELSE place END AS place)
+  FROM stripped
+), ids AS (
+  SELECT *, min(custid) OVER (PARTITION BY lower(name), lower(place), CASE WHEN coalesce(name, '') = '' THEN custid END) AS master_id
+  FROM spelled
+), ordered AS (SELECT custid, count(*) AS orders FROM sales_orders GROUP BY custid),
+sold AS (SELECT custid, sum(net) AS net FROM lines GROUP BY custid)
+SELECT master_id, any_value(name) FILTER (custid = master_id), arg_min(contactname, custid),
+       any_value(place) FILTER (custid = master_id), count(*), coalesce(sum(orders), 0), CAST(coalesce(sum(net), 0) AS DOUBLE)
+FROM ids LEFT JOIN ordered USING (custid) LEFT JOIN sold USING (custid)
+GROUP BY master_id
+"""
+
+ORDER_INVOICES_SQL = f"""
+WITH billed AS (
+  SELECT od.orderid, count(*) = count(p.productid) AND count(*) = count(od.unitprice) AND count(*) = count(od.discount) AS complete,
+         list(row(od.productid, productname, unitprice, qty, discount, CAST({NET} AS DECIMAL(38,7)))
+              ORDER BY od.productid, unitprice, qty, discount) AS lines,
+         sum({NET}) AS net
+  FROM order_details od LEFT JOIN products p ON od.productid = p.productid GROUP BY od.orderid
+)
+SELECT orderid, custid, companyname, orderdate, lines, freight, CAST(net AS DOUBLE), CAST(freight + net AS DOUBLE)
+FROM sales_orders JOIN billed USING (orderid) JOIN customers USING (custid)
+WHERE complete AND freight IS NOT NULL
+"""
