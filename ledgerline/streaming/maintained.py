@@ -15,6 +15,7 @@ updates they reflect a prefix of the arrivals.
 
 from __future__ import annotations
 
+import time
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -100,6 +101,25 @@ def orders_report(spark: SparkSession, store_root: str) -> DataFrame:
     return reports.as_doubles(reports.orders_report_from_billed(groups), reports.AMOUNTS)
 
 
+REPORTS = {
+    "sales_by_country": sales_by_country,
+    "customer_sales_by_year": customer_sales_by_year,
+    "orders_report": orders_report,
+}
+
+
+def store_root(state_root: str) -> str:
+    """The store folder of a streaming maintenance started at ``state_root``."""
+    return f"{state_root}/store"
+
+
+def publish_current(spark: SparkSession, state_root: str, publish_root: str, publish: Sequence[str]) -> DataFrame:
+    """Publish the named reports as a new version, as they stand after the last
+    applied micro-batch (see ``sinks.publish``)."""
+    current = {name: REPORTS[name](spark, store_root(state_root)) for name in publish}
+    return publish_reports(spark, current, publish_root, fmt="json")
+
+
 def _arrivals(spark: SparkSession, orders_dir: str, lines_dir: str, files_per_batch: int) -> DataFrame:
     """Both landing folders as one stream of tagged rows."""
     orders_schema = StructType.fromDDL(ORDERS_DDL)
@@ -137,6 +157,7 @@ def start_maintenance(
     compact_every: int = COMPACT_EVERY,
     publish_root: str | None = None,
     publish: Sequence[str] = ("sales_by_country", "customer_sales_by_year"),
+    publish_seconds: float = 0,
 ) -> StreamingQuery:
     """Start the streaming maintenance of the sales fact and report totals.
 
@@ -145,13 +166,16 @@ def start_maintenance(
     employees, shippers and products are re-read from ``tables_dir`` in every
     micro-batch.  State lives under ``state_root`` (store and checkpoint).
     With ``publish_root``, the reports named in ``publish`` are published as
-    a new version after every applied micro-batch (see ``sinks.publish``).
+    a new version after an applied micro-batch (see ``sinks.publish``), but not
+    before ``publish_seconds`` have passed since the last time: a publication
+    writes whole reports, however few rows arrived.  ``publish_current`` brings
+    the published copies up to the last batch once the stream is idle or done.
     """
-    store = BatchStore(spark, f"{state_root}/store")
-    readers = {"sales_by_country": sales_by_country, "customer_sales_by_year": customer_sales_by_year,
-               "orders_report": orders_report}
+    store = BatchStore(spark, store_root(state_root))
+    published_at = float("-inf")
 
     def apply(batch_df: DataFrame, batch_id: int) -> None:
+        nonlocal published_at
         session = batch_df.sparkSession
         batch_df.persist()
         try:
@@ -166,9 +190,9 @@ def start_maintenance(
         finally:
             batch_df.unpersist()
         # Also for a batch that was applied before: a stop may have come before its publish.
-        if publish_root:
-            current = {name: readers[name](session, store.root) for name in publish}
-            publish_reports(session, current, publish_root, fmt="json")
+        if publish_root and time.monotonic() - published_at >= publish_seconds:
+            publish_current(session, state_root, publish_root, publish)
+            published_at = time.monotonic()
 
     writer = (
         _arrivals(spark, orders_dir, lines_dir, files_per_batch)
@@ -180,8 +204,3 @@ def start_maintenance(
     elif available_now:
         writer = writer.trigger(availableNow=True)
     return writer.start()
-
-
-def store_root(state_root: str) -> str:
-    """The store folder of a streaming maintenance started at ``state_root``."""
-    return f"{state_root}/store"

@@ -259,6 +259,25 @@ def test_streaming_maintenance_matches_batch_reports(spark, edge_dir):
     assert len(BatchStore(spark, store).commits()) == 3
 
 
+def test_reports_are_published_at_an_interval(spark, edge_dir):
+    from ledgerline.sources.tables import load_tables
+
+    t = load_tables(spark, edge_dir)
+    root = fresh("stream")
+    for i, orders in enumerate(("orderid < 105", "orderid >= 105")):
+        t.sales_orders.where(orders).select(*ORDER_COLUMNS).coalesce(1).write.parquet(f"{root}/landing/orders/s={i}")
+        t.order_details.where(orders).select(*LINE_COLUMNS).coalesce(1).write.parquet(f"{root}/landing/lines/s={i}")
+    maintained.start_maintenance(
+        spark, f"{root}/landing/orders", f"{root}/landing/lines", edge_dir, f"{root}/state",
+        publish_root=f"{root}/published", publish=["sales_by_country"], publish_seconds=3600,
+    ).awaitTermination()
+    assert len(BatchStore(spark, maintained.store_root(f"{root}/state")).commits()) == 2
+    assert len(glob.glob(f"{root}/published/run=*")) == 1
+    maintained.publish_current(spark, f"{root}/state", f"{root}/published", ["sales_by_country"])
+    published = read_published(spark, f"{root}/published", "sales_by_country", "country string, sales_2023 double")
+    assert bag(published) == bag(reports.sales_by_country(t))
+
+
 def test_a_stop_before_publishing_is_made_up_after_a_restart(spark, edge_dir, monkeypatch):
     from ledgerline.sources.tables import load_tables
 
