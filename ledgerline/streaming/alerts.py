@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ledgerline.sources.tables import load_tables
+from ledgerline.streaming.maintained import landed_files
 from ledgerline.streaming.store import BatchStore
 
 DAYS_DDL = "custid bigint, orderdate date"
@@ -72,15 +73,16 @@ def update_alerts(store: BatchStore, batch: int, orders: DataFrame, customers: D
 
 
 def start_alerts(
-    spark: SparkSession, orders_dir: str, tables_dir: str, state_root: str, files_per_batch: int = 1, processing_time: str | None = None
+    spark: SparkSession, orders_dir: str, tables_dir: str, state_root: str, files_per_batch: int | None = 1, processing_time: str | None = None
 ) -> StreamingQuery:
     """Keep the alerts under ``state_root`` up to date with the order files that
     land in ``orders_dir``: those there now, or for good with ``processing_time``.
+    A micro-batch takes up to ``files_per_batch`` files, or all new ones (None).
 
     Customers are read anew from ``tables_dir`` for each batch.  A stopped query
     goes on where it was when started again with the same ``state_root``.
     """
-    arrivals = spark.readStream.schema(DAYS_DDL).option("maxFilesPerTrigger", files_per_batch).option("recursiveFileLookup", "true")
+    arrivals = landed_files(spark, DAYS_DDL, files_per_batch)
 
     def apply(orders: DataFrame, batch: int) -> None:
         session = orders.sparkSession

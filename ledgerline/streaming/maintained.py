@@ -20,7 +20,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 from pyspark.sql.types import StructType
 
 from ledgerline.plans import reports
@@ -120,19 +120,18 @@ def publish_current(spark: SparkSession, state_root: str, publish_root: str, pub
     return publish_reports(spark, current, publish_root, fmt="json")
 
 
-def _arrivals(spark: SparkSession, orders_dir: str, lines_dir: str, files_per_batch: int) -> DataFrame:
+def landed_files(spark: SparkSession, schema: StructType | str, files_per_batch: int | None) -> DataStreamReader:
+    """Reader of a landing folder's Parquet files, all new ones at once if
+    ``files_per_batch`` is None."""
+    reader = spark.readStream.schema(schema).option("recursiveFileLookup", "true")
+    return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
+
+
+def _arrivals(spark: SparkSession, orders_dir: str, lines_dir: str, files_per_batch: int | None) -> DataFrame:
     """Both landing folders as one stream of tagged rows."""
     orders_schema = StructType.fromDDL(ORDERS_DDL)
     lines_schema = StructType.fromDDL(LINES_DDL)
 
-    def source(path, schema):
-        return (
-            spark.readStream.schema(schema)
-            .option("maxFilesPerTrigger", files_per_batch)
-            .option("recursiveFileLookup", "true")
-            .parquet(path)
-        )
-
     all_fields = {f.name: f.dataType for f in list(orders_schema.fields) + list(lines_schema.fields)}
 
     def tagged(df, kind, schema):
@@ -140,8 +139,8 @@ def _arrivals(spark: SparkSession, orders_dir: str, lines_dir: str, files_per_ba
         cols = [F.col(c) if c in own else F.lit(None).cast(t).alias(c) for c, t in all_fields.items()]
         return df.select(F.lit(kind).alias("kind"), *cols)
 
-    return tagged(source(orders_dir, orders_schema), "order", orders_schema).unionByName(
-        tagged(source(lines_dir, lines_schema), "line", lines_schema)
+    return tagged(landed_files(spark, orders_schema, files_per_batch).parquet(orders_dir), "order", orders_schema).unionByName(
+        tagged(landed_files(spark, lines_schema, files_per_batch).parquet(lines_dir), "line", lines_schema)
     )
 
 
@@ -151,7 +150,7 @@ def start_maintenance(
     lines_dir: str,
     tables_dir: str,
     state_root: str,
-    files_per_batch: int = 1,
+    files_per_batch: int | None = 1,
     available_now: bool = True,
     processing_time: str | None = None,
     compact_every: int = COMPACT_EVERY,
@@ -165,6 +164,9 @@ def start_maintenance(
     the declared ``sales_orders`` / ``order_details`` columns; customers,
     employees, shippers and products are re-read from ``tables_dir`` in every
     micro-batch.  State lives under ``state_root`` (store and checkpoint).
+    A micro-batch takes up to ``files_per_batch`` files of each folder, or all
+    that have landed (None): each looks its lines up among all orders so far, so
+    a large backlog is best taken in few.
     With ``publish_root``, the reports named in ``publish`` are published as
     a new version after an applied micro-batch (see ``sinks.publish``), but not
     before ``publish_seconds`` have passed since the last time: a publication
