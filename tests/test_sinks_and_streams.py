@@ -259,6 +259,24 @@ def test_streaming_maintenance_matches_batch_reports(spark, edge_dir):
     assert len(BatchStore(spark, store).commits()) == 3
 
 
+def test_a_backlog_can_be_taken_in_one_batch(spark, edge_dir):
+    from ledgerline.sources.tables import load_tables
+
+    t = load_tables(spark, edge_dir)
+    root = fresh("stream")
+    t.sales_orders.select(*ORDER_COLUMNS).repartition(3).write.parquet(f"{root}/landing/orders/all")
+    t.order_details.select(*LINE_COLUMNS).repartition(3).write.parquet(f"{root}/landing/lines/all")
+    maintained.start_maintenance(
+        spark, f"{root}/landing/orders", f"{root}/landing/lines", edge_dir, f"{root}/state",
+        files_per_batch=None, publish_root=f"{root}/published", publish=["orders_report"],
+    ).awaitTermination()
+    store = maintained.store_root(f"{root}/state")
+    assert len(BatchStore(spark, store).commits()) == 1
+    assert bag(maintained.orders_report(spark, store)) == bag(reports.orders_report(t))
+    feed = glob.glob(f"{root}/published/run=*/orders_report/part-*")
+    assert feed and all(file.endswith(".json.gz") for file in feed)
+
+
 def test_reports_are_published_at_an_interval(spark, edge_dir):
     from ledgerline.sources.tables import load_tables
 
