@@ -68,7 +68,8 @@ PARTIALS = {
 FACT_COLUMNS = [c.split()[0] for c in FACT_DDL.split(", ")]
 
 STORED_ORDERS_DDL = f"{ORDERS_DDL}, bucket bigint"
-SPLIT_DDL = f"{FACT_DDL}, state string, bucket bigint, batch int"
+JOINED_DDL = f"{FACT_DDL}, state string"
+SPLIT_DDL = f"{JOINED_DDL}, bucket bigint, batch int"
 WAITED_FOR_DDL = "custid bigint, since int"
 
 # Order or customer ids per folder of the orders and of the held lines.
@@ -181,9 +182,13 @@ def process_batch(
         .where(F.col("batch") >= F.col("since"))
         .select(*FACT_COLUMNS, F.lit(FACT).alias(STATE))
     )
-    waits_in = F.when(F.col(STATE) == NO_ORDER, _bucket()).when(F.col(STATE) == NO_CUSTOMER, _bucket("custid")).otherwise(0)
-    split = split.unionByName(complete).withColumn("bucket", waits_in)
-    split.write.mode("errorifexists").partitionBy(STATE, "bucket").parquet(store.path("split", batch, attempt))
+    split.unionByName(complete).write.mode("errorifexists").partitionBy(STATE).parquet(store.path("joined", batch, attempt))
+
+    # Any task above may find lines for any bucket; dealt out anew, each bucket is one file.
+    joined = store.read("joined", JOINED_DDL, [], current=current)
+    waits_in = F.when(F.col(STATE) == NO_ORDER, _bucket()).otherwise(_bucket("custid"))
+    waits = joined.where(F.col(STATE) != FACT).withColumn("bucket", waits_in).repartition(STATE, "bucket")
+    waits.write.mode("errorifexists").partitionBy(STATE, "bucket").parquet(store.path("split", batch, attempt))
 
     still = store.read("waited_for", WAITED_FOR_DDL, earlier[-1:]).join(customers, "custid", "left_anti")
     newly = store.read("split", SPLIT_DDL, [], current=current).where(F.col(STATE) == NO_CUSTOMER)
@@ -194,7 +199,7 @@ def process_batch(
     if not keep_totals:
         store.commit(batch, attempt, cutoff)
         return True
-    facts = store.read("split", SPLIT_DDL, [], current=current).where(F.col(STATE) == FACT)
+    facts = joined.where(F.col(STATE) == FACT)
     for name, partial in _partials(facts, t).items():
         partial.write.mode("errorifexists").parquet(store.path(name, batch, attempt))
     snapshot = compact_every > 0 and len(earlier) + 1 >= compact_every and batch % compact_every == 0
@@ -209,7 +214,7 @@ def process_batch(
 def stored_facts(store: BatchStore, commits: list[Commit] | None = None) -> DataFrame:
     """All matched fact rows of the committed batches."""
     commits = store.commits() if commits is None else commits
-    return store.read("split", SPLIT_DDL, commits).where(F.col(STATE) == FACT).select(*FACT_COLUMNS)
+    return store.read("joined", JOINED_DDL, commits).where(F.col(STATE) == FACT).select(*FACT_COLUMNS)
 
 
 def stored_partials(

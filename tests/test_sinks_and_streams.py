@@ -210,6 +210,18 @@ def test_a_run_opens_only_the_held_lines_its_orders_may_need(spark, edge_dir):
     assert sorted(r["orderid"] for r in maintained.sales_fact(spark, store).collect()) == [7, far]
 
 
+def test_held_lines_of_a_bucket_are_one_file(spark, data_dir):
+    store = fresh("store")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        maintained.run_increment(spark, os.path.join(data_dir, "sf0.001"), store, "2022-01-01T00:00:00", keep_totals=False)
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    buckets = glob.glob(f"{store}/split/*/*/state=no_*/bucket=*")
+    assert buckets
+    assert all(len(glob.glob(f"{bucket}/*.parquet")) == 1 for bucket in buckets)
+
+
 def test_stopped_run_repeats_without_loss_or_doubles(spark, data_dir, monkeypatch):
     tables_dir = os.path.join(data_dir, "sf0.001")
     store = fresh("store")
