@@ -60,3 +60,13 @@ def test_stream_goes_on_after_a_stop(spark, tmp_path, orders):
         start_alerts(spark, f"{tmp_path}/landing", f"{tmp_path}/tables", f"{tmp_path}/state").awaitTermination()
     found = current_alerts(alert_store(spark, f"{tmp_path}/state"))
     assert sorted(rows(found)) == expected(orders, {1, 2, 3, 4, 5, 6})
+
+
+def test_a_backlog_can_be_taken_in_one_batch(spark, tmp_path, orders):
+    for name, df in edge_tables(spark).items():
+        df.write.parquet(f"{tmp_path}/tables/{name}.parquet")
+    spark.createDataFrame(orders, DAYS_DDL).repartition(3).write.parquet(f"{tmp_path}/landing")
+    start_alerts(spark, f"{tmp_path}/landing", f"{tmp_path}/tables", f"{tmp_path}/state", files_per_batch=None).awaitTermination()
+    store = alert_store(spark, f"{tmp_path}/state")
+    assert len(store.commits()) == 1
+    assert sorted(rows(current_alerts(store))) == expected(orders, {1, 2, 3, 4, 5, 6})
