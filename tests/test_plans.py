@@ -8,6 +8,7 @@ import pytest
 
 from ledgerline.operators.ranking import top_n_with_ties
 from ledgerline.plans import facts, reports
+from ledgerline.plans.invoices import checked_orders
 from ledgerline.sources.tables import load_tables
 
 
@@ -77,3 +78,9 @@ def test_hot_customers_split_by_adaptive_skew_join(spark, t):
                 spark.conf.unset(k)
             else:
                 spark.conf.set(k, v)
+
+
+def test_lines_travel_to_their_invoice_without_names(t):
+    text = plan(checked_orders(t))
+    assert text.index("collect_list") < text.rindex("hashpartitioning(orderid")
+    assert "partial_collect_list" not in text[text.rindex("hashpartitioning(orderid"):]
