@@ -6,6 +6,7 @@ import os
 
 import pytest
 
+from ledgerline.operators.quality import repeated_rows
 from ledgerline.operators.ranking import top_n_with_ties
 from ledgerline.plans import facts, reports
 from ledgerline.plans.invoices import checked_orders
@@ -80,6 +81,12 @@ def test_hot_customers_split_by_adaptive_skew_join(spark, t):
                 spark.conf.set(k, v)
 
 
+def test_repeated_lines_are_dealt_out_before_they_are_counted(t):
+    text = plan(repeated_rows(t.order_details))
+    assert text.count("Exchange") == 1
+    assert text.rindex("HashAggregate") < text.index("Exchange")  # nothing is counted below the exchange
+
+
 def test_lines_travel_to_their_invoice_without_names(t):
     text = plan(checked_orders(t))
     assert text.index("collect_list") < text.rindex("hashpartitioning(orderid")
