@@ -1,8 +1,9 @@
 """Incremental maintenance of the sales fact from arriving orders and lines.
 
 Each batch brings new ``sales_orders`` rows and new ``order_details`` rows.
-New lines are matched against the orders seen so far, of which only the id
-buckets they name are read, and customers are joined to those orders, never to
+New lines are matched against the orders that arrive with them.  The few that
+find none there are looked up among the orders of earlier batches, of which only
+the id buckets they name are read.  Customers are joined to orders, never to
 lines.  A line whose order is not there yet is written to the held lines once
 and becomes a fact when that order arrives; a line whose order's customer is
 missing does so when that customer appears.  Held lines are never rewritten:
@@ -76,9 +77,10 @@ WAITED_FOR_DDL = "custid bigint, since int"
 BUCKET_IDS = 1_000_000
 
 # Each line of a batch ends in one state: a fact, or held until its order or
-# its order's customer appears.
+# its order's customer appears.  A line whose order did not arrive with it is also
+# kept as sought, which nothing reads once the earlier orders have been searched.
 STATE = "state"
-FACT, NO_ORDER, NO_CUSTOMER = "fact", "no_order", "no_customer"
+FACT, NO_ORDER, NO_CUSTOMER, SOUGHT = "fact", "no_order", "no_customer", "sought"
 
 
 def _bucket(key: str = "orderid") -> Column:
@@ -103,11 +105,13 @@ def _partials(facts: DataFrame, t: SalesTables) -> dict[str, DataFrame]:
     employees = broadcast_if_small(t.employees.select("empid", display_name().alias("employee_name"), "title"))
     shippers = broadcast_if_small(t.shippers.select("shipperid", F.col("companyname").alias("shipper_name")))
     products = broadcast_if_small(t.products.select("productid"))
-    billed = facts.join(products, "productid", "left_semi").join(employees, "empid").join(shippers, "shipperid")
+    # Totalled by id first, so that names are joined to totals; names shared by two ids merge when read.
+    by_id = ("companyname", "contactname", "country", "empid", "shipperid", "shipname", "orderdate", "requireddate")
+    billed = facts.join(products, "productid", "left_semi").groupBy(*by_id).agg(F.max("freight").alias("freight"), F.sum("net").alias("net"))
     return {
         "country_year": facts.groupBy("country", year).agg(F.sum("net").alias("net")),
         "name_year": facts.groupBy("companyname", year).agg(F.sum("net").alias("net")),
-        "order_groups": billed.groupBy(*REPORT_GROUP).agg(F.max("freight").alias("freight"), F.sum("net").alias("net")),
+        "order_groups": billed.join(employees, "empid").join(shippers, "shipperid").select(*REPORT_GROUP, "freight", "net"),
     }
 
 
@@ -153,26 +157,22 @@ def process_batch(
         known = customers.withColumn("_known_customer", F.lit(True))
         return orders.drop("loaded_at", "bucket").join(known, "custid", "left").withColumn("_has_order", F.lit(True))
 
-    # New lines may belong to any order seen so far.
-    lines = new_lines.select(*LINE_COLUMNS)
-    orders = store.read("orders", STORED_ORDERS_DDL, earlier, current=current).where(_in_buckets_of(lines))
-    named = orders.join(lines.select("orderid").distinct(), "orderid", "left_semi")
-    fresh = lines.join(with_customers(named), "orderid", "left")
+    def as_facts(lines: DataFrame, without_order: str) -> DataFrame:
+        state = (
+            F.when(F.col("_has_order").isNull(), F.lit(without_order))
+            .when(F.col("_known_customer").isNull(), F.lit(NO_CUSTOMER))
+            .otherwise(F.lit(FACT))
+        )
+        found = lines.withColumn("net", net_amount()).select(*FACT_COLUMNS, state.alias(STATE))
+        # An order that names no customer never gets one.
+        return found.where((F.col(STATE) != NO_CUSTOMER) | F.col("custid").isNotNull())
 
     # A held line was checked against every earlier order when it arrived.
     held = store.read("split", SPLIT_DDL, earlier)
     arrived = store.read("orders", ORDERS_DDL, [], current=current)
-    waiting = held.where((F.col(STATE) == NO_ORDER) & _in_buckets_of(arrived)).select(*LINE_COLUMNS)
-    released = waiting.join(with_customers(arrived), "orderid")
-
-    state = (
-        F.when(F.col("_has_order").isNull(), F.lit(NO_ORDER))
-        .when(F.col("_known_customer").isNull(), F.lit(NO_CUSTOMER))
-        .otherwise(F.lit(FACT))
-    )
-    split = fresh.unionByName(released).withColumn("net", net_amount()).select(*FACT_COLUMNS, state.alias(STATE))
-    # An order that names no customer never gets one.
-    split = split.where((F.col(STATE) != NO_CUSTOMER) | F.col("custid").isNotNull())
+    waiting = held.where((F.col(STATE) == NO_ORDER) & _in_buckets_of(arrived)).select(*LINE_COLUMNS, F.lit(True).alias("_held"))
+    lines = new_lines.select(*LINE_COLUMNS, F.lit(False).alias("_held")).unionByName(waiting)
+    fresh = lines.join(with_customers(arrived), "orderid", "left").where("_has_order or not _held")
 
     appeared = broadcast_if_small(appeared_customers(store, earlier[-1:], customers))
     complete = (
@@ -182,12 +182,18 @@ def process_batch(
         .where(F.col("batch") >= F.col("since"))
         .select(*FACT_COLUMNS, F.lit(FACT).alias(STATE))
     )
-    split.unionByName(complete).write.mode("errorifexists").partitionBy(STATE).parquet(store.path("joined", batch, attempt))
+    as_facts(fresh, SOUGHT).unionByName(complete).write.mode("errorifexists").parquet(store.path("joined", batch, attempt))
+
+    sought = store.read("joined", JOINED_DDL, [], current=current).where(F.col(STATE) == SOUGHT).select(*LINE_COLUMNS)
+    orders = store.read("orders", STORED_ORDERS_DDL, earlier).where(_in_buckets_of(sought))
+    named = orders.join(sought.select("orderid").distinct(), "orderid", "left_semi")
+    late = sought.join(with_customers(named), "orderid", "left")
+    as_facts(late, NO_ORDER).write.mode("append").parquet(store.path("joined", batch, attempt))
 
     # Any task above may find lines for any bucket; dealt out anew, each bucket is one file.
     joined = store.read("joined", JOINED_DDL, [], current=current)
     waits_in = F.when(F.col(STATE) == NO_ORDER, _bucket()).otherwise(_bucket("custid"))
-    waits = joined.where(F.col(STATE) != FACT).withColumn("bucket", waits_in).repartition(STATE, "bucket")
+    waits = joined.where(F.col(STATE).isin(NO_ORDER, NO_CUSTOMER)).withColumn("bucket", waits_in).repartition(STATE, "bucket")
     waits.write.mode("errorifexists").partitionBy(STATE, "bucket").parquet(store.path("split", batch, attempt))
 
     still = store.read("waited_for", WAITED_FOR_DDL, earlier[-1:]).join(customers, "custid", "left_anti")

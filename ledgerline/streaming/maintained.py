@@ -165,7 +165,7 @@ def start_maintenance(
     employees, shippers and products are re-read from ``tables_dir`` in every
     micro-batch.  State lives under ``state_root`` (store and checkpoint).
     A micro-batch takes up to ``files_per_batch`` files of each folder, or all
-    that have landed (None): each looks its lines up among all orders so far, so
+    that have landed (None): each may look lines up among all orders so far, so
     a large backlog is best taken in few.
     With ``publish_root``, the reports named in ``publish`` are published as
     a new version after an applied micro-batch (see ``sinks.publish``), but not
@@ -179,18 +179,14 @@ def start_maintenance(
     def apply(batch_df: DataFrame, batch_id: int) -> None:
         nonlocal published_at
         session = batch_df.sparkSession
-        batch_df.persist()
-        try:
-            process_batch(
-                store,
-                batch_id,
-                batch_df.where(F.col("kind") == "order").select(*ORDER_COLUMNS),
-                batch_df.where(F.col("kind") == "line").select(*LINE_COLUMNS),
-                lambda: load_tables(session, tables_dir),
-                compact_every=compact_every,
-            )
-        finally:
-            batch_df.unpersist()
+        process_batch(
+            store,
+            batch_id,
+            batch_df.where(F.col("kind") == "order").select(*ORDER_COLUMNS),
+            batch_df.where(F.col("kind") == "line").select(*LINE_COLUMNS),
+            lambda: load_tables(session, tables_dir),
+            compact_every=compact_every,
+        )
         # Also for a batch that was applied before: a stop may have come before its publish.
         if publish_root and time.monotonic() - published_at >= publish_seconds:
             publish_current(session, state_root, publish_root, publish)

@@ -210,6 +210,23 @@ def test_a_run_opens_only_the_held_lines_its_orders_may_need(spark, edge_dir):
     assert sorted(r["orderid"] for r in maintained.sales_fact(spark, store).collect()) == [7, far]
 
 
+def test_lines_that_arrive_with_their_order_open_no_earlier_orders(spark, edge_dir):
+    from ledgerline.sources.tables import load_tables
+
+    t = load_tables(spark, edge_dir)
+    day = F.when(F.col("orderid") < 105, F.lit("2024-01-01")).otherwise(F.lit("2024-02-01")).cast("timestamp_ntz")
+    tables_dir, store = fresh("tables"), fresh("store")
+    for name, df in t.items():
+        (df.withColumn("loaded_at", day) if "loaded_at" in df.columns else df).write.parquet(f"{tables_dir}/{name}.parquet")
+    maintained.run_increment(spark, tables_dir, store, "2024-01-15T00:00:00")
+    earlier = glob.glob(f"{store}/orders/*/*/bucket=0/*.parquet")
+    assert earlier
+    for file in earlier:  # made unreadable for the test: a run that opened it would fail
+        Path(file).write_bytes(b"not a table")
+    maintained.run_increment(spark, tables_dir, store, "2024-02-15T00:00:00")
+    assert bag(maintained.sales_fact(spark, store)) == bag(facts.sales_lines(t))
+
+
 def test_held_lines_of_a_bucket_are_one_file(spark, data_dir):
     store = fresh("store")
     spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
