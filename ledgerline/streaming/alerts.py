@@ -62,6 +62,8 @@ def update_alerts(store: BatchStore, batch: int, orders: DataFrame, customers: D
     history = store.read("days", DAYS_DDL, commits, (batch, attempt))
     today = history.select(F.max("orderdate")).first()[0]
 
+    # Dealt out by customer once, for the join, the distinct days and the window alike.
+    history = history.repartition("custid")
     now = overdue_alerts(history.join(customers.select("custid"), "custid", "left_semi"), F.lit(today).cast("date"))
     values = ["longest_gap", "alert_date", "returned_on"]
     both = now.select(*_KEY, F.struct(*values).alias("new")).join(
